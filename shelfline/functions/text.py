@@ -24,7 +24,7 @@ _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Special values, compared case-insensitively: NaN and signed infinity.
 _SPECIAL = r"^(nan|[+-]?inf|[+-]?infinity)$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_SURROUNDING_SPACE = r"^\s+|\s+$"
+_SURROUNDING_SPACE = r"(?U)^\s+|\s+$"
 
 
 def strip_bom(text: Column) -> Column:

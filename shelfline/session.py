@@ -52,3 +52,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def unique_name(prefix: str) -> str:
     """A name no earlier run has used (for new table versions and workspaces)."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """Folder for the tables and checkpoints a run writes: the checkpoint
+    folder when the cluster names one, else the catalog's warehouse folder;
+    both are shared by all executors."""
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
