@@ -12,52 +12,60 @@ from pyspark.sql import functions as F
 
 BOM = "﻿"
 
-# One CSV field per match, anchored right after the start of the line or a
-# comma: either a double-quoted field (a doubled quote stands for one quote) or
-# bare text up to the next comma.  The look-behind keeps empty fields, so
-# ",a,,b," yields five fields.
-_CSV_FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field per match in the record prefixed with a comma: each field is
+# the text after a comma, either double-quoted (a doubled quote stands for one
+# quote) or bare up to the next comma.  Every match is at least one character
+# long, so empty fields are kept: ",a,,b," yields five fields.
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 # A decimal number as silver accepts it: optional sign, digits with an optional
 # fraction or a fraction alone, optional exponent.
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Special values, compared case-insensitively: NaN and signed infinity.
-_SPECIAL = r"^(nan|[+-]?inf|[+-]?infinity)$"
+# Special values, compared lower-cased: NaN and signed infinity.
+_SPECIAL = ["nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_SURROUNDING_SPACE = r"(?U)^\s+|\s+$"
+# White space removed around values and header names.
+WHITESPACE = " \t\n\r\f\u000b\u00a0"
 
 
 def strip_bom(text: Column) -> Column:
     """Drop one leading byte-order mark, if present."""
-    return F.regexp_replace(text, "^" + BOM, "")
+    return F.when(text.startswith(BOM), F.substring(text, 2, 1 << 30)).otherwise(text)
+
+
+def csv_raw_fields(text: Column) -> Column:
+    """Split one CSV record into its fields (``array<string>``), quoted fields
+    still in quotes.  Pair with :func:`unquote` or :func:`cell_at`; picking
+    cells first and unquoting only those keeps the per-line work small."""
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_CSV_FIELD), F.lit(1))
+
+
+def unquote(field: Column) -> Column:
+    """A raw CSV field's value: quotes removed and doubled quotes made single."""
+    quoted = field.startswith('"') & (F.length(field) >= 2) & field.endswith('"')
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(quoted, inner).otherwise(field)
 
 
 def csv_fields(text: Column) -> Column:
-    """Split one CSV record into its raw cells (``array<string>``).
+    """Split one CSV record into its cell values (``array<string>``).
 
     Quoted cells lose their quotes and doubled quotes become one quote; bare
-    cells keep their exact text, spaces included.  Empty cells stay ``""``
-    here; callers decide what an empty cell means.
+    cells keep their exact text, spaces included.  Empty cells stay ``""``.
     """
-    raw = F.regexp_extract_all(text, F.lit(_CSV_FIELD), F.lit(1))
-
-    def unquote(cell: Column) -> Column:
-        quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
-        inner = F.regexp_replace(cell.substr(F.lit(2), F.length(cell) - 2), '""', '"')
-        return F.when(quoted, inner).otherwise(cell)
-
-    return F.transform(raw, unquote)
+    return F.transform(csv_raw_fields(text), unquote)
 
 
-def cell_at(cells: Column, position: Column) -> Column:
-    """Cell at a 0-based position; NULL when the position is NULL, past the
-    end of the record, or the cell is empty."""
-    return F.nullif(F.try_element_at(cells, position + F.lit(1)), F.lit(""))
+def cell_at(raw_fields: Column, position: Column) -> Column:
+    """Value of the field at a 0-based position of :func:`csv_raw_fields`;
+    NULL when the position is NULL, past the end of the record, or the cell
+    is empty."""
+    return F.nullif(unquote(F.try_element_at(raw_fields, position + F.lit(1))), F.lit(""))
 
 
 def trim_spaces(text: Column) -> Column:
     """Remove white space around a value (inner spaces are kept)."""
-    return F.regexp_replace(text, _SURROUNDING_SPACE, "")
+    return F.trim(text, F.lit(WHITESPACE))
 
 
 def normalize_header(text: Column) -> Column:
@@ -72,7 +80,7 @@ def parse_number(raw: Column) -> Column:
     NULL; ``NaN`` and (signed) ``inf``/``infinity`` give the special values.
     """
     t = trim_spaces(raw)
-    ok = t.rlike(_DECIMAL) | F.lower(t).rlike(_SPECIAL)
+    ok = t.rlike(_DECIMAL) | F.lower(t).isin(_SPECIAL)
     return F.when(ok, t.try_cast("double"))
 
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from shelfline.contract import MAPPED_COLUMNS, MEASURE_COLUMNS, SILVER_COLUMNS, SILVER_NAMES
 from shelfline.functions.keys import key_month, key_year
-from shelfline.functions.text import cell_at, csv_fields, parse_number, parse_period, parse_period_date
-from shelfline.operators.joins import DEFAULT_BROADCAST_ROWS, maybe_broadcast
+from shelfline.functions.text import cell_at, csv_raw_fields, parse_number, parse_period, parse_period_date
+from shelfline.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 from shelfline.operators.layout import file_headers, is_blank, layout_cells, layout_plans, layout_problems
 
 RAW_PREFIX = "raw_"
@@ -66,11 +66,24 @@ class Conformance:
     lines: DataFrame
     aliases: DataFrame
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    files_probe: DataFrame | None = None
+
+    @cached_property
+    def few_files(self) -> bool:
+        """Whether the per-file tables are small enough to broadcast, judged on
+        ``files_probe`` (any table with at least one row per delivery, such
+        as the raw file listing) or else on the deliveries themselves."""
+        probe = self.files_probe if self.files_probe is not None else self.deliveries
+        return has_at_most(probe, self.max_broadcast_rows)
+
+    def _per_file(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.few_files else df
 
     @cached_property
     def headers(self) -> DataFrame:
         """(file_id, key, header_line) for every delivery with a line 1."""
-        return file_headers(self.deliveries, self.lines, self.max_broadcast_rows)
+        files = self._per_file(self.deliveries.select("file_id", "key"))
+        return file_headers(files, self.lines)
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -80,7 +93,7 @@ class Conformance:
     @cached_property
     def file_plans(self) -> DataFrame:
         """Per file: key, ok, has_period, positions, and the key's year and month."""
-        plans = layout_plans(self.cells)
+        plans = self._per_file(layout_plans(self.cells))
         return self.headers.join(plans, "header_line").select(
             "file_id",
             "key",
@@ -115,8 +128,8 @@ class Conformance:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Data lines of loaded files with their cells split out."""
-        plans = maybe_broadcast(self.loaded_files(), self.deliveries, self.max_broadcast_rows)
+        """Data lines of loaded files with their raw CSV fields split out."""
+        plans = self._per_file(self.loaded_files())
         data = self.lines.where((F.col("line_no") > 1) & ~is_blank(F.col("text")))
         return data.join(plans, "file_id").select(
             "file_id",
@@ -126,7 +139,7 @@ class Conformance:
             "key_year",
             "key_month",
             "positions",
-            csv_fields(F.col("text")).alias("cells"),
+            csv_raw_fields(F.col("text")).alias("cells"),
         )
 
     def raw_cells(self) -> dict[str, F.Column]:

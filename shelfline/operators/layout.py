@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.contract import MAPPED_COLUMNS
-from shelfline.functions.text import csv_fields, normalize_header, strip_bom
+from shelfline.functions.text import csv_fields, normalize_header, strip_bom, trim_spaces
 from shelfline.operators.joins import maybe_broadcast
 
 # The alias table is fixed in size (one row per accepted spelling).
@@ -21,7 +21,7 @@ ALIAS_ROWS_BOUND = 10_000
 
 def is_blank(text) -> F.Column:
     """A line holding nothing but white space."""
-    return text.rlike(r"^\s*$")
+    return trim_spaces(text) == F.lit("")
 
 
 def alias_lookup(aliases: DataFrame) -> DataFrame:
@@ -32,12 +32,11 @@ def alias_lookup(aliases: DataFrame) -> DataFrame:
     return by_alias.unionByName(own_name).groupBy("norm").agg(F.min("target").alias("target"))
 
 
-def file_headers(deliveries: DataFrame, lines: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
-    """(file_id, key, header_line): line 1 of each delivery, byte-order mark removed."""
-    files = deliveries.select("file_id", "key")
-    kwargs = {} if max_broadcast_rows is None else {"max_rows": max_broadcast_rows}
+def file_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """(file_id, key, header_line): line 1 of each file of ``files`` (``file_id,
+    key``, broadcast by the caller when small), byte-order mark removed."""
     first = lines.where(F.col("line_no") == 1).select("file_id", strip_bom(F.col("text")).alias("header_line"))
-    return first.join(maybe_broadcast(files, **kwargs), "file_id").select("file_id", "key", "header_line")
+    return first.join(files.select("file_id", "key"), "file_id").select("file_id", "key", "header_line")
 
 
 def layout_cells(header_lines: DataFrame, aliases: DataFrame) -> DataFrame:

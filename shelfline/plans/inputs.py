@@ -26,7 +26,7 @@ class Inputs:
 
     @cached_property
     def file_lines(self) -> DataFrame:
-        return read_table(self.spark, self.root, "file_lines")
+        return spread_small_input(read_table(self.spark, self.root, "file_lines"))
 
     @cached_property
     def column_aliases(self) -> DataFrame:
@@ -44,12 +44,24 @@ class Inputs:
     @cached_property
     def conformance(self) -> Conformance:
         """Conformance of all winning '.csv' deliveries."""
-        return Conformance(self.winners, self.file_lines, self.column_aliases)
+        return Conformance(self.winners, self.file_lines, self.column_aliases, files_probe=self.landing_files)
 
     @property
     def silver(self) -> DataFrame:
         return self.conformance.silver
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over all cores when its scan has fewer
+    partitions than the cluster has cores (a small table stored as a single
+    row group is otherwise parsed by one task).  Large inputs already split
+    into more partitions than cores are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def load_inputs(spark: SparkSession, source_dir: str) -> Inputs:
     return Inputs(spark, source_dir)

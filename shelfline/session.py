@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime coalescing and skew
-# splitting of shuffles), UTC time, and dynamic partition overwrite so a write
-# replaces only the partitions it produces.
+# splitting of shuffles), UTC time, dynamic partition overwrite so a write
+# replaces only the partitions it produces, and JIT-friendly code generation.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -16,6 +16,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    # Fall back from whole-stage code generation before a generated method
+    # grows past what the JVM's JIT compiles (HotSpot's 8000-byte limit); the
+    # wide conformance projection would otherwise run interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

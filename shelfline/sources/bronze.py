@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfline.functions.text import cell_at, csv_fields, trim_spaces
+from shelfline.functions.text import cell_at, csv_fields, csv_raw_fields, trim_spaces
 from shelfline.operators.conform import typed_columns
-from shelfline.operators.joins import DEFAULT_BROADCAST_ROWS, maybe_broadcast
+from shelfline.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most, maybe_broadcast
 from shelfline.operators.layout import ALIAS_ROWS_BOUND, alias_lookup, file_headers, is_blank, normalize_header
 from shelfline.contract import MAPPED_COLUMNS
 from shelfline.functions.keys import key_month, key_year
@@ -128,12 +128,14 @@ def header_names(cells: F.Column) -> F.Column:
 def data_cells(deliveries: DataFrame, lines: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Non-blank data lines joined to their file's header cells:
     (source_file, line_no, header_cells, cells)."""
-    headers = file_headers(deliveries, lines, max_broadcast_rows).select(
+    few = has_at_most(deliveries, max_broadcast_rows)
+    files = deliveries.select("file_id", "key")
+    headers = file_headers(F.broadcast(files) if few else files, lines).select(
         "file_id", F.col("key").alias("source_file"), csv_fields(F.col("header_line")).alias("header_cells")
     )
     data = lines.where((F.col("line_no") > 1) & ~is_blank(F.col("text")))
-    return data.join(maybe_broadcast(headers, deliveries, max_broadcast_rows), "file_id").select(
-        "source_file", "line_no", "header_cells", csv_fields(F.col("text")).alias("cells")
+    return data.join(F.broadcast(headers) if few else headers, "file_id").select(
+        "source_file", "line_no", "header_cells", csv_raw_fields(F.col("text")).alias("cells")
     )
 
 
