@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.keys import month_index
 from shelfline.functions.text import trim_spaces
+from shelfline.operators.conform import with_silver
 from shelfline.operators.gold import _ratio
 from shelfline.operators.ranking import running_total
 
@@ -207,3 +208,123 @@ def approx_unit_price_quantiles(sales: DataFrame, accuracy: int = 10_000) -> Dat
     return prices.groupBy("brand").agg(F.count(F.lit(1)).alias("prices"), q.alias("q")).select(
         "brand", "prices", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")
     )
+
+
+# Reference SQL (DuckDB) over the landing tables, for the tests.
+_MONTHLY = """(
+    SELECT {who}, year, month, sum(sales_rub) AS total_sales_rub, year * 12 + month - 1 AS idx
+    FROM silver WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY {who}, year, month
+)"""
+
+
+def _growth_sql(who: str, back: int, prev: str, pct: str) -> str:
+    monthly = _MONTHLY.format(who=who)
+    return with_silver(
+        f"""
+SELECT m.{who}, m.year, m.month, m.total_sales_rub, p.total_sales_rub AS {prev},
+       CASE WHEN p.total_sales_rub <> 0 THEN 100 * (m.total_sales_rub - p.total_sales_rub) / p.total_sales_rub END AS {pct}
+FROM {monthly} m LEFT JOIN {monthly} p ON m.{who} IS NOT DISTINCT FROM p.{who} AND p.idx = m.idx - {back}
+"""
+    )
+
+
+BRAND_MONTH_OVER_MONTH_SQL = _growth_sql("brand", 1, "prev_sales_rub", "growth_pct")
+CHAIN_YEAR_OVER_YEAR_SQL = _growth_sql("retail_chain", 12, "last_year_sales_rub", "yoy_pct")
+
+ROLLING_THREE_MONTH_SALES_SQL = with_silver(
+    f"""
+SELECT m.retail_chain, m.year, m.month, any_value(m.total_sales_rub) AS total_sales_rub,
+       sum(p.total_sales_rub) AS rolling_3m_sales_rub
+FROM {_MONTHLY.format(who='retail_chain')} m
+JOIN {_MONTHLY.format(who='retail_chain')} p
+  ON m.retail_chain IS NOT DISTINCT FROM p.retail_chain AND p.idx BETWEEN m.idx - 2 AND m.idx
+GROUP BY m.retail_chain, m.year, m.month
+"""
+)
+
+BRAND_SHARE_BY_CHAIN_SQL = with_silver(
+    """
+SELECT retail_chain, brand, total_sales_rub, chain_sales_rub,
+       CASE WHEN chain_sales_rub <> 0 THEN total_sales_rub / chain_sales_rub END AS share
+FROM (
+    SELECT *, sum(total_sales_rub) OVER (PARTITION BY retail_chain) AS chain_sales_rub
+    FROM (SELECT retail_chain, brand, sum(sales_rub) AS total_sales_rub FROM silver GROUP BY ALL)
+)
+"""
+)
+
+PRODUCT_ABC_CLASSES_SQL = with_silver(
+    """
+SELECT uni_product_name, total_sales_rub, cumulative_share,
+       CASE WHEN cumulative_share <= 0.8 THEN 'A' WHEN cumulative_share <= 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM (
+    SELECT uni_product_name, total_sales_rub,
+           sum(total_sales_rub) OVER (ORDER BY total_sales_rub DESC, uni_product_name ASC ROWS UNBOUNDED PRECEDING)
+             / sum(total_sales_rub) OVER () AS cumulative_share
+    FROM (
+        SELECT uni_product_name, sum(sales_rub) AS total_sales_rub
+        FROM silver WHERE uni_product_name IS NOT NULL GROUP BY 1
+    )
+    WHERE total_sales_rub > 0 AND isfinite(total_sales_rub)
+)
+"""
+)
+
+AVERAGE_UNIT_PRICE_SQL = with_silver(
+    """
+SELECT brand, grammage, year, month, u AS total_sales_units, r AS total_sales_rub,
+       CASE WHEN u <> 0 THEN r / u END AS unit_price
+FROM (
+    SELECT brand, grammage, year, month, sum(sales_units) AS u, sum(sales_rub) AS r
+    FROM silver WHERE sales_units IS NOT NULL AND sales_rub IS NOT NULL GROUP BY ALL
+)
+"""
+)
+
+CHAIN_NAME_VARIANTS_SQL = with_silver(
+    """
+SELECT retail_chain, normalized, rows, count(*) OVER (PARTITION BY normalized) AS variants
+FROM (
+    SELECT retail_chain, replace(lower(regexp_replace(retail_chain, '^[\\s\\x0B\\xA0]+|[\\s\\x0B\\xA0]+$', '', 'g')), 'ё', 'е') AS normalized,
+           count(*) AS rows
+    FROM silver WHERE retail_chain IS NOT NULL GROUP BY retail_chain
+)
+"""
+)
+
+SALES_BY_SUPPLIER_MONTH_SQL = with_silver(
+    """
+SELECT supplier, year, month, sum(sales_units) AS total_sales_units, sum(sales_rub) AS total_sales_rub,
+       sum(cost_rub) AS total_cost_rub, count(*) AS rows
+FROM silver GROUP BY ALL
+"""
+)
+
+CATEGORY_MONTHLY_SALES_SQL = with_silver(
+    """
+SELECT category, year, month, sum(sales_units) AS total_sales_units, sum(sales_rub) AS total_sales_rub,
+       sum(sales_tons) AS total_sales_tons, count(DISTINCT uni_product_name) AS products
+FROM silver GROUP BY ALL
+"""
+)
+
+TRADE_POINT_SALES_SQL = with_silver(
+    """
+SELECT retail_chain, trade_point, sum(sales_units) AS total_sales_units, sum(sales_rub) AS total_sales_rub,
+       count(DISTINCT year * 100 + month) AS active_months,
+       min(year * 100 + month)::INTEGER AS first_month, max(year * 100 + month)::INTEGER AS last_month
+FROM silver WHERE trade_point IS NOT NULL GROUP BY ALL
+"""
+)
+
+DISTRIBUTION_CENTER_MONTHLY_SQL = with_silver(
+    """
+SELECT retail_chain, distribution_center, year, month, sum(sales_units) AS total_sales_units,
+       sum(sales_tons) AS total_sales_tons, count(DISTINCT trade_point) AS trade_points
+FROM silver WHERE distribution_center IS NOT NULL GROUP BY ALL
+"""
+)
+
+PARTITION_SUMMARY_SQL = with_silver(
+    "SELECT retail_chain, year, month, count(*) AS rows, count(DISTINCT source_file) AS files FROM silver GROUP BY ALL"
+)

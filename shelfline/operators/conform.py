@@ -165,3 +165,194 @@ class Conformance:
 def select_silver(df: DataFrame) -> DataFrame:
     """The 24 silver columns, in table order, from any superset."""
     return df.select(*SILVER_NAMES)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the conformance, used by the tests as an
+# independent statement of the same rules over the landing tables
+# (landing_files, file_lines, column_aliases).  It yields the silver columns
+# plus lineage and the raw text of each measure and of period.
+
+_WS = r"[\s\x0B\xA0]"
+_TRIM_SQL = "regexp_replace({x}, '^" + _WS + "+|" + _WS + "+$', '', 'g')"
+_UNQUOTE_SQL = (
+    "CASE WHEN length({x}) >= 2 AND starts_with({x}, '\"') AND ends_with({x}, '\"') "
+    "THEN replace({x}[2:-2], '\"\"', '\"') ELSE {x} END"
+)
+_FIELDS_SQL = "regexp_extract_all(',' || {x}, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1)"
+_NUMBER_SQL = (
+    "CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]+)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    "OR lower({t}) IN ('nan', 'inf', '+inf', '-inf', 'infinity', '+infinity', '-infinity') "
+    "THEN try_cast({t} AS DOUBLE) END"
+)
+_DATE_SQL = "CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast({x} AS DATE) END"
+_NAME_RE = r"^([^_]+)_([^_]+)_([^_]+)\.csv$"
+
+
+def _sql_number(x: str) -> str:
+    return _NUMBER_SQL.format(t=_TRIM_SQL.format(x=x))
+
+
+def _sql_date(x: str) -> str:
+    return _DATE_SQL.format(x=x)
+
+
+# Validly named '.csv' deliveries with their lake key.
+VALID_DELIVERIES_SQL = f"""
+SELECT file_id, file_name, size_bytes, modified_at,
+       regexp_extract(file_name, '{_NAME_RE}', 3) || '/' || regexp_extract(file_name, '{_NAME_RE}', 2)
+           || '/' || regexp_extract(file_name, '{_NAME_RE}', 1) AS key
+FROM landing_files
+WHERE regexp_full_match(file_name, '{_NAME_RE[1:-1]}')
+"""
+
+# The delivery in force per key.
+LANDING_WINNERS_SQL = f"""
+SELECT * FROM ({VALID_DELIVERIES_SQL})
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY modified_at DESC, file_id DESC) = 1
+"""
+
+KEY_YEAR_SQL = "list_filter(string_split({k}, '/'), lambda s: regexp_full_match(s, '[0-9]{{4}}'))[-1]::INTEGER"
+KEY_MONTH_SQL = (
+    "list_filter(list_transform(string_split({k}, '/'), lambda s: CASE lower(s) "
+    "WHEN 'january' THEN 1 WHEN 'february' THEN 2 WHEN 'march' THEN 3 WHEN 'april' THEN 4 "
+    "WHEN 'may' THEN 5 WHEN 'june' THEN 6 WHEN 'july' THEN 7 WHEN 'august' THEN 8 "
+    "WHEN 'september' THEN 9 WHEN 'ceptember' THEN 9 WHEN 'october' THEN 10 "
+    "WHEN 'november' THEN 11 WHEN 'december' THEN 12 END), lambda m: m IS NOT NULL)[-1]::INTEGER"
+)
+
+_positions = ",\n        ".join(f"max(position) FILTER (WHERE target = '{c}') AS p_{c}" for c in MAPPED_COLUMNS)
+_raw_values = ",\n        ".join(
+    f"nullif({_UNQUOTE_SQL.format(x=f'f[p_{c} + 1]')}, '') AS {c}" for c in MAPPED_COLUMNS
+)
+
+
+def _typed_sql(c: str) -> str:
+    if c in MEASURE_COLUMNS:
+        return f"{_sql_number(c)} AS {c}"
+    if c == "period":
+        return f"CASE WHEN {_sql_date('period')} IS NOT NULL THEN period END AS period"
+    if c == "year":
+        return f"CASE WHEN has_period THEN year({_sql_date('period')})::INTEGER ELSE key_year END AS year"
+    if c == "month":
+        return f"CASE WHEN has_period THEN month({_sql_date('period')})::INTEGER ELSE key_month END AS month"
+    if c == "source_file":
+        return "key AS source_file"
+    return c
+
+
+_typed = ",\n    ".join(_typed_sql(c) for c in SILVER_NAMES)
+_raws = ", ".join(f"{c} AS raw_{c}" for c in (*MEASURE_COLUMNS, "period"))
+
+# Header analysis of the winning '.csv' deliveries, as common table
+# expressions: winners, keyed (key year and month), lines, header_cells,
+# aliases, targets (position -> silver column per file) and plans.
+_HEADER_CTES = f"""
+winners AS ({LANDING_WINNERS_SQL}),
+keyed AS (
+    SELECT file_id, key, {KEY_YEAR_SQL.format(k='key')} AS key_year, {KEY_MONTH_SQL.format(k='key')} AS key_month
+    FROM winners
+),
+lines AS (
+    SELECT l.file_id, l.line_no, l.text, k.key, k.key_year, k.key_month
+    FROM file_lines l JOIN keyed k USING (file_id)
+),
+header_cells AS (
+    SELECT file_id, key, unnest(range(len(cells)))::INTEGER AS position, unnest(cells) AS header
+    FROM (
+        SELECT file_id, key,
+               list_transform({_FIELDS_SQL.format(x="CASE WHEN starts_with(text, chr(65279)) THEN substr(text, 2) ELSE text END")},
+                              lambda c: {_UNQUOTE_SQL.format(x='c')}) AS cells
+        FROM lines WHERE line_no = 1
+    )
+),
+aliases AS (
+    SELECT norm, min(target) AS target FROM (
+        SELECT lower({_TRIM_SQL.format(x='alias')}) AS norm, target FROM column_aliases
+        UNION ALL
+        SELECT lower(target) AS norm, target FROM column_aliases
+    ) GROUP BY norm
+),
+targets AS (
+    SELECT h.file_id, h.key, h.position, h.header,
+           CASE WHEN h.position = 0 AND h.norm = '' THEN 'id' ELSE a.target END AS target
+    FROM (SELECT *, lower({_TRIM_SQL.format(x='header')}) AS norm FROM header_cells) h
+    LEFT JOIN aliases a USING (norm)
+),
+plans AS (
+    SELECT file_id,
+        count(*) FILTER (WHERE target IS NULL) = 0 AND count(target) = count(DISTINCT target) AS ok,
+        coalesce(bool_or(target = 'period'), false) AS has_period,
+        {_positions}
+    FROM targets GROUP BY file_id
+)"""
+
+# Silver rows with lineage (file_id, line_no, has_period) and raw_<column>
+# texts; conformance of the winning '.csv' deliveries.
+SILVER_WITH_RAW_SQL = f"""
+WITH {_HEADER_CTES},
+data AS (
+    SELECT l.file_id, l.line_no, l.key, l.key_year, l.key_month, p.*, {_FIELDS_SQL.format(x='l.text')} AS f
+    FROM lines l JOIN plans p USING (file_id)
+    WHERE l.line_no > 1 AND p.ok AND {_TRIM_SQL.format(x='l.text')} <> ''
+),
+raw AS (
+    SELECT file_id, line_no, key, key_year, key_month, has_period,
+        {_raw_values}
+    FROM data
+)
+SELECT
+    {_typed},
+    file_id, line_no, has_period, {_raws}
+FROM raw
+"""
+
+# The 24 silver columns of the conformance above.
+SILVER_SQL = f"SELECT {', '.join(SILVER_NAMES)} FROM ({SILVER_WITH_RAW_SQL})"
+
+
+def sql_number(x: str) -> str:
+    """Reference SQL of :func:`parse_number` applied to the SQL expression ``x``."""
+    return _sql_number(x)
+
+
+def sql_date(x: str) -> str:
+    """Reference SQL of :func:`parse_period_date` applied to ``x``."""
+    return _sql_date(x)
+
+
+def sql_trim(x: str) -> str:
+    return _TRIM_SQL.format(x=x)
+
+
+def sql_unquote(x: str) -> str:
+    return _UNQUOTE_SQL.format(x=x)
+
+
+def sql_fields(x: str) -> str:
+    return _FIELDS_SQL.format(x=x)
+
+
+def with_headers(sql: str) -> str:
+    """``sql`` prefixed with the header analysis common table expressions."""
+    return f"WITH {_HEADER_CTES}\n{sql}"
+
+
+HEADER_TARGETS_SQL = with_headers(
+    "SELECT key AS source_file, position, header, target FROM targets"
+)
+
+HEADER_CHECK_SQL = with_headers(
+    """
+SELECT key AS source_file, position, header, target,
+       CASE WHEN target IS NULL THEN 'unknown' ELSE 'duplicate_target' END AS problem
+FROM (SELECT *, count(*) OVER (PARTITION BY file_id, target) AS n FROM targets)
+WHERE target IS NULL OR n > 1
+"""
+)
+
+
+def with_silver(sql: str) -> str:
+    """``sql`` (reading ``silver`` and ``silver_with_raw``) prefixed with the
+    reference conformance as common table expressions."""
+    return f"WITH silver_with_raw AS ({SILVER_WITH_RAW_SQL}),\nsilver AS (SELECT {', '.join(SILVER_NAMES)} FROM silver_with_raw)\n{sql}"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.keys import key_month, key_year, month_index
+from shelfline.operators.conform import KEY_MONTH_SQL, KEY_YEAR_SQL, LANDING_WINNERS_SQL
 
 
 def _dated_keys(winners: DataFrame) -> DataFrame:
@@ -96,3 +97,49 @@ def load_candidates(load_log: DataFrame, winners: DataFrame) -> DataFrame:
     return marked.select("key", "file_id", "file_name", "size_bytes", "modified_at", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
+
+
+# Reference SQL (DuckDB) over the landing tables, for the tests.
+_DATED_KEYS = f"""(
+    SELECT *, year * 100 + month AS month_number, year * 12 + month - 1 AS idx FROM (
+        SELECT key, file_id, file_name, modified_at, split_part(key, '/', 3) AS sender,
+               {KEY_YEAR_SQL.format(k='key')} AS year, {KEY_MONTH_SQL.format(k='key')} AS month
+        FROM ({LANDING_WINNERS_SQL})
+    ) WHERE year IS NOT NULL AND month IS NOT NULL
+)"""
+
+LATE_DELIVERIES_SQL = f"""
+SELECT key, file_id, modified_at, latest_month_before::INTEGER AS latest_month_before FROM (
+    SELECT w.*, (SELECT max(o.month_number) FROM {_DATED_KEYS} o
+                 WHERE o.sender = w.sender AND o.modified_at < w.modified_at) AS latest_month_before
+    FROM {_DATED_KEYS} w
+) WHERE latest_month_before > month_number
+"""
+
+MISSING_DELIVERIES_SQL = f"""
+SELECT sender, (idx // 12)::INTEGER AS year, (idx % 12 + 1)::INTEGER AS month FROM (
+    SELECT sender, unnest(range(lo, hi + 1)) AS idx
+    FROM (SELECT sender, min(idx) AS lo, max(idx) AS hi FROM {_DATED_KEYS} GROUP BY sender)
+) c
+WHERE NOT EXISTS (SELECT 1 FROM {_DATED_KEYS} k WHERE k.sender = c.sender AND k.idx = c.idx)
+"""
+
+_CURRENT = """EXISTS (SELECT 1 FROM load_log x WHERE x.status = 'ok' AND x.file_name = w.file_name
+                      AND x.size_bytes = w.size_bytes AND x.modified_at = w.modified_at)"""
+
+LEDGER_LATEST_ATTEMPT_SQL = f"""
+SELECT l.file_name, l.entry_id AS last_entry_id, l.status AS last_status, l.loaded_at AS last_loaded_at,
+       ok.ok_attempts,
+       CASE WHEN w.file_name IS NULL THEN 'gone' WHEN {_CURRENT} THEN 'current' ELSE 'stale' END AS state
+FROM (SELECT * FROM load_log QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY entry_id DESC) = 1) l
+JOIN (SELECT file_name, count(*) FILTER (WHERE status = 'ok') AS ok_attempts FROM load_log GROUP BY 1) ok USING (file_name)
+LEFT JOIN ({LANDING_WINNERS_SQL}) w USING (file_name)
+"""
+
+LOAD_CANDIDATES_SQL = f"""
+SELECT key, file_id, file_name,
+       CASE WHEN EXISTS (SELECT 1 FROM load_log x WHERE x.status = 'ok' AND x.file_name = w.file_name)
+            THEN 'changed' ELSE 'new' END AS reason
+FROM ({LANDING_WINNERS_SQL}) w
+WHERE NOT {_CURRENT}
+"""

@@ -14,7 +14,19 @@ from pyspark.sql import functions as F
 from shelfline.contract import MAPPED_COLUMNS, MEASURE_COLUMNS, SILVER_NAMES
 from shelfline.functions.keys import key_month, key_year
 from shelfline.functions.text import parse_number, parse_period, parse_period_date
-from shelfline.operators.conform import RAW_PREFIX, Conformance
+from shelfline.operators.conform import (
+    HEADER_CHECK_SQL,
+    KEY_MONTH_SQL,
+    KEY_YEAR_SQL,
+    LANDING_WINNERS_SQL,
+    RAW_PREFIX,
+    Conformance,
+    sql_date,
+    sql_number,
+    sql_trim,
+    with_headers,
+    with_silver,
+)
 from shelfline.operators.layout import is_blank
 
 LOST_COLUMNS = (*MEASURE_COLUMNS, "period")
@@ -194,3 +206,113 @@ def quality_checks(with_raw: DataFrame, keys: DataFrame) -> DataFrame:
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("violations"),
     )
     return stacked.unionByName(unique).unionByName(relationship)
+
+
+# Reference SQL (DuckDB) over the landing tables, for the tests.
+_LOST_UNION = "\n    UNION ALL\n    ".join(
+    f"SELECT source_file, '{c}' AS column_name, raw_{c} AS raw FROM silver_with_raw WHERE raw_{c} IS NOT NULL AND {c} IS NULL"
+    for c in LOST_COLUMNS
+)
+
+NUMBER_PARSE_SQL = with_silver(
+    f"""
+SELECT raw, {sql_number('raw')} AS value FROM (
+    SELECT DISTINCT raw FROM (
+        SELECT unnest([raw_sales_units, raw_sales_rub, raw_sales_tons, raw_cost_rub]) AS raw FROM silver_with_raw
+    ) WHERE raw IS NOT NULL
+)
+"""
+)
+
+PERIOD_PARSE_SQL = with_silver(
+    f"""
+SELECT raw, CASE WHEN {sql_date('raw')} IS NOT NULL THEN raw END AS period,
+       year({sql_date('raw')})::INTEGER AS year, month({sql_date('raw')})::INTEGER AS month
+FROM (SELECT DISTINCT raw_period AS raw FROM silver_with_raw WHERE raw_period IS NOT NULL)
+"""
+)
+
+LOST_VALUES_BY_FILE_SQL = with_silver(
+    f"""
+SELECT source_file, column_name, count(*) AS lost, min(raw) AS example FROM (
+    {_LOST_UNION}
+) GROUP BY ALL
+"""
+)
+
+MISSING_COLUMNS_SQL = with_headers(
+    f"""
+SELECT k.key AS source_file, c.column_name
+FROM plans p JOIN keyed k USING (file_id)
+CROSS JOIN (SELECT unnest({list(MAPPED_COLUMNS)}) AS column_name) c
+WHERE p.ok AND NOT EXISTS (SELECT 1 FROM targets t WHERE t.file_id = p.file_id AND t.target = c.column_name)
+"""
+)
+
+ROWS_PER_SOURCE_FILE_SQL = with_silver("SELECT source_file, count(*) AS rows FROM silver GROUP BY 1")
+
+PERIOD_RESOLUTION_SQL = with_silver(
+    """
+SELECT source_file, CASE WHEN bool_or(has_period) THEN 'data' ELSE 'path' END AS period_source,
+       count(*) AS rows, count(*) FILTER (WHERE year IS NULL) AS rows_without_year,
+       count(*) FILTER (WHERE month IS NULL) AS rows_without_month
+FROM silver_with_raw GROUP BY 1
+"""
+)
+
+FILE_RECONCILIATION_SQL = with_silver(
+    f"""
+SELECT w.key, w.file_id, coalesce(s.lines, 0) AS lines, coalesce(s.data_lines, 0) AS data_lines,
+       coalesce(r.rows, 0) AS silver_rows,
+       CASE WHEN coalesce(s.non_blank, 0) = 0 THEN 'empty'
+            WHEN q.source_file IS NOT NULL THEN 'quarantined' ELSE 'loaded' END AS status
+FROM ({LANDING_WINNERS_SQL}) w
+LEFT JOIN (
+    SELECT file_id, count(*) AS lines,
+           count(*) FILTER (WHERE {sql_trim('text')} <> '') AS non_blank,
+           count(*) FILTER (WHERE line_no > 1 AND {sql_trim('text')} <> '') AS data_lines
+    FROM file_lines GROUP BY 1
+) s USING (file_id)
+LEFT JOIN (SELECT DISTINCT source_file FROM ({HEADER_CHECK_SQL})) q ON q.source_file = w.key
+LEFT JOIN (SELECT source_file, count(*) AS rows FROM silver GROUP BY 1) r ON r.source_file = w.key
+"""
+)
+
+LATE_ROWS_REPORT_SQL = with_silver(
+    f"""
+SELECT source_file, count(*) FILTER (WHERE late) AS late_rows,
+       min(period) FILTER (WHERE late) AS earliest_period, count(*) AS rows
+FROM (
+    SELECT *, year * 100 + month < {KEY_YEAR_SQL.format(k='source_file')} * 100 + {KEY_MONTH_SQL.format(k='source_file')} AS late
+    FROM silver_with_raw WHERE has_period
+)
+GROUP BY 1 HAVING count(*) FILTER (WHERE late) > 0
+"""
+)
+
+DUPLICATE_ROWS_REPORT_SQL = with_silver("SELECT *, count(*) AS copies FROM silver GROUP BY ALL HAVING count(*) > 1")
+
+_NOT_NULL = "\nUNION ALL ".join(
+    f"SELECT 'not_null', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM silver_with_raw"
+    for c in ("retail_chain", "period", "year", "month", "sales_units", "sales_rub")
+)
+_LOST_NUMBER = "\nUNION ALL ".join(
+    f"SELECT 'lost_number', '{c}', count(*) FILTER (WHERE raw_{c} IS NOT NULL AND {c} IS NULL) FROM silver_with_raw"
+    for c in MEASURE_COLUMNS
+)
+
+QUALITY_CHECKS_SQL = with_silver(
+    f"""
+SELECT * FROM (
+{_NOT_NULL}
+UNION ALL {_LOST_NUMBER}
+UNION ALL SELECT 'lost_period', 'period', count(*) FILTER (WHERE has_period AND raw_period IS NOT NULL AND period IS NULL) FROM silver_with_raw
+UNION ALL SELECT 'accepted_values', 'month', count(*) FILTER (WHERE month IS NOT NULL AND (month < 1 OR month > 12)) FROM silver_with_raw
+UNION ALL SELECT 'unique', 'id', coalesce(sum(n), 0)::BIGINT FROM (
+    SELECT count(*) AS n FROM silver_with_raw WHERE source_file IS NOT NULL AND id IS NOT NULL
+    GROUP BY source_file, id HAVING count(*) > 1)
+UNION ALL SELECT 'relationship', 'source_file', count(*) FROM silver_with_raw
+    WHERE source_file IS NULL OR source_file NOT IN (SELECT key FROM ({LANDING_WINNERS_SQL}))
+) AS report(rule, column_name, violations)
+"""
+)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.keys import month_index, surrogate_key
+from shelfline.operators.conform import with_silver
 from shelfline.operators.joins import maybe_broadcast
 
 PRODUCT_COLUMNS = ("category", "category_2", "brand", "product_name", "uni_product_name", "grammage", "flavor")
@@ -105,3 +106,51 @@ def unresolved_fact_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFra
         part = missing.agg(F.lit(key_name).alias("key_name"), F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"))
         out = part if out is None else out.unionByName(part)
     return out.where(F.col("rows") > 0)
+
+
+# Reference SQL (DuckDB) over the landing tables, for the tests.
+def _key_sql(columns: tuple[str, ...]) -> str:
+    return f"sha256(to_json([{', '.join(columns)}])::VARCHAR)"
+
+
+def _dimension_sql(key_name: str, columns: tuple[str, ...]) -> str:
+    cols = ", ".join(columns)
+    return with_silver(f"SELECT {_key_sql(columns)} AS {key_name}, {cols} FROM (SELECT DISTINCT {cols} FROM silver)")
+
+
+DIM_PRODUCT_SQL = _dimension_sql("product_key", PRODUCT_COLUMNS)
+DIM_RETAIL_SQL = _dimension_sql("retail_key", RETAIL_COLUMNS)
+DIM_SUPPLIER_SQL = _dimension_sql("supplier_key", SUPPLIER_COLUMNS)
+
+DIM_DATE_SQL = with_silver(
+    """
+SELECT ((idx // 12) * 100 + idx % 12 + 1)::INTEGER AS date_key, (idx // 12)::INTEGER AS year,
+       (idx % 12 + 1)::INTEGER AS month, ((idx % 12) // 3 + 1)::INTEGER AS quarter,
+       make_date((idx // 12)::INTEGER, (idx % 12 + 1)::INTEGER, 1) AS month_start
+FROM (
+    SELECT unnest(range(lo, hi + 1)) AS idx FROM (
+        SELECT min(year * 12 + month - 1) AS lo, max(year * 12 + month - 1) AS hi
+        FROM silver WHERE year IS NOT NULL AND month IS NOT NULL
+    ) WHERE lo IS NOT NULL
+)
+UNION ALL SELECT -1, NULL, NULL, NULL, NULL
+"""
+)
+
+FACT_SALES_SQL = with_silver(
+    f"""
+SELECT {_key_sql(PRODUCT_COLUMNS)} AS product_key, {_key_sql(RETAIL_COLUMNS)} AS retail_key,
+       CASE WHEN year IS NOT NULL AND month IS NOT NULL THEN year * 100 + month ELSE -1 END::INTEGER AS date_key,
+       {_key_sql(SUPPLIER_COLUMNS)} AS supplier_key,
+       sales_units, sales_rub, sales_tons, cost_rub, id, period, source_file
+FROM silver
+"""
+)
+
+STAR_QUERY_SQL = with_silver(
+    """
+SELECT category, CASE WHEN year IS NOT NULL AND month IS NOT NULL THEN year END AS year,
+       sum(sales_rub) AS total_sales_rub, sum(sales_units) AS total_sales_units
+FROM silver GROUP BY 1, 2
+"""
+)

@@ -56,3 +56,26 @@ def build_star_schema(store: TableStore, silver: DataFrame, verify: bool = True)
         if bad:
             raise RuntimeError(f"fact keys without a dimension row: {[(r['key_name'], r['rows']) for r in bad]}")
     return store.row_counts(list(STAR_TABLES))
+
+
+# Reference SQL (DuckDB) over the landing tables, for the tests: the row
+# counts each build reports.
+def _counts_sql(tables: dict[str, str]) -> str:
+    return " UNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS rows FROM ({sql})" for name, sql in tables.items())
+
+
+BUILD_MARTS_SQL = _counts_sql(
+    {STAGING_TABLE: marts.STAGE_SALES_SQL, PRODUCT_MART: marts.SALES_BY_PRODUCT_SQL, LOCATION_MART: marts.SALES_BY_LOCATION_SQL}
+)
+BUILD_GOLD_TABLES_SQL = _counts_sql(
+    {"monthly_sales": gold.MONTHLY_SALES_SQL, "top_brands": gold.TOP_BRANDS_SQL, "chain_comparison": gold.CHAIN_COMPARISON_SQL}
+)
+BUILD_STAR_SCHEMA_SQL = _counts_sql(
+    {
+        "dim_product": star.DIM_PRODUCT_SQL,
+        "dim_retail": star.DIM_RETAIL_SQL,
+        "dim_date": star.DIM_DATE_SQL,
+        "dim_supplier": star.DIM_SUPPLIER_SQL,
+        "fact_sales": star.FACT_SALES_SQL,
+    }
+)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.contract import PARTITION_COLUMNS, SILVER_SCHEMA
-from shelfline.operators.conform import Conformance
+from shelfline.operators.conform import SILVER_SQL, Conformance
 from shelfline.operators.deliveries import load_candidates
 from shelfline.plans.store import TableStore
 
@@ -118,3 +118,9 @@ def incremental_load(store: TableStore, winners: DataFrame, lines: DataFrame, al
         raise
     record_attempts(store, batch, "ok")
     return batch.select("key", "file_id", "file_name", "reason")
+
+
+# Reference SQL (DuckDB) over the landing tables, for the tests: a full
+# refresh holds the conformed rows once, an append of every key twice.
+FULL_REFRESH_SQL = SILVER_SQL
+APPEND_ALL_SQL = f"SELECT * FROM ({SILVER_SQL}) UNION ALL SELECT * FROM ({SILVER_SQL})"

@@ -37,7 +37,7 @@ class TableStore:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def current_version(self, name: str) -> str | None:
         """Physical table the view ``name`` points at, or None."""

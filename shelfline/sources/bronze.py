@@ -24,6 +24,7 @@ from shelfline.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most, maybe
 from shelfline.operators.layout import ALIAS_ROWS_BOUND, alias_lookup, file_headers, is_blank, normalize_header
 from shelfline.contract import MAPPED_COLUMNS
 from shelfline.functions.keys import key_month, key_year
+from shelfline.operators.conform import sql_fields, sql_trim, sql_unquote, with_headers
 
 KEY_PARTS = ("year_part", "month_part", "sender_part")
 
@@ -221,3 +222,25 @@ def conform_bronze(
         *typed_columns(raw, F.col("has_period"), F.col("key_year"), F.col("key_month"), F.col("source_file"))
     )
     return silver, problems
+
+
+# Reference SQL (DuckDB) over the landing tables, for the tests.
+CSV_CELLS_SQL = with_headers(
+    f"""
+SELECT l.key AS source_file, l.line_no, h.position, h.header,
+       nullif({sql_unquote('l.f[h.position + 1]')}, '') AS value
+FROM (SELECT *, {sql_fields('text')} AS f FROM lines WHERE line_no > 1 AND {sql_trim('text')} <> '') l
+JOIN header_cells h USING (file_id)
+"""
+)
+
+HEADER_LAYOUTS_SQL = with_headers(
+    f"""
+SELECT header_line, count(*) AS files, sum(data_lines)::BIGINT AS data_lines FROM (
+    SELECT h.file_id, CASE WHEN starts_with(h.text, chr(65279)) THEN substr(h.text, 2) ELSE h.text END AS header_line,
+           (SELECT count(*) FROM file_lines x
+            WHERE x.file_id = h.file_id AND x.line_no > 1 AND {sql_trim('x.text')} <> '') AS data_lines
+    FROM lines h WHERE h.line_no = 1
+) WHERE header_line <> '' GROUP BY 1
+"""
+)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.keys import is_csv_name, key_month, key_year, lake_key, name_parts
+from shelfline.operators.conform import KEY_MONTH_SQL, KEY_YEAR_SQL, LANDING_WINNERS_SQL, VALID_DELIVERIES_SQL
 
 PROJECT_TABLES = ("landing_files", "file_lines", "column_aliases", "load_log")
 
@@ -110,3 +111,41 @@ def redelivery_report(landing_files: DataFrame) -> DataFrame:
             (F.col("w.size_bytes") - F.col("first_size")).alias("size_change"),
         )
     )
+
+
+# Reference SQL (DuckDB) over the landing tables, for the tests.
+LANDING_SCAN_SQL = "SELECT file_id, file_name, size_bytes, modified_at FROM landing_files WHERE ends_with(file_name, '.csv')"
+
+LANDING_NAME_REPORT_SQL = f"""
+SELECT s.file_id, s.file_name, v.key IS NOT NULL AS valid, v.key,
+       CASE WHEN v.key IS NOT NULL THEN s.file_id <> w.file_id END AS superseded
+FROM ({LANDING_SCAN_SQL}) s
+LEFT JOIN ({VALID_DELIVERIES_SQL}) v USING (file_id)
+LEFT JOIN ({LANDING_WINNERS_SQL}) w ON w.key = v.key
+"""
+
+LAND_TO_BRONZE_SQL = f"SELECT key, file_id, file_name, size_bytes, modified_at FROM ({LANDING_WINNERS_SQL})"
+
+LAKE_MANIFEST_SQL = f"""
+SELECT key, size_bytes, split_part(key, '/', 1) AS year_part, split_part(key, '/', 2) AS month_part,
+       split_part(key, '/', 3) AS sender_part
+FROM ({LANDING_WINNERS_SQL})
+"""
+
+KEY_PERIOD_SQL = f"""
+SELECT key, {KEY_YEAR_SQL.format(k='key')} AS year, {KEY_MONTH_SQL.format(k='key')} AS month
+FROM ({LANDING_WINNERS_SQL})
+"""
+
+REDELIVERY_REPORT_SQL = f"""
+SELECT key, count(*) AS deliveries, min(modified_at) AS first_delivered_at, max(modified_at) AS last_delivered_at,
+       max(file_id) FILTER (WHERE last_rank = 1) AS winner_file_id,
+       max(size_bytes) FILTER (WHERE last_rank = 1) - max(size_bytes) FILTER (WHERE first_rank = 1) AS size_change
+FROM (
+    SELECT *,
+           row_number() OVER (PARTITION BY key ORDER BY modified_at DESC, file_id DESC) AS last_rank,
+           row_number() OVER (PARTITION BY key ORDER BY modified_at ASC, file_id ASC) AS first_rank
+    FROM ({VALID_DELIVERIES_SQL})
+)
+GROUP BY key HAVING count(*) >= 2
+"""
