@@ -201,8 +201,9 @@ def approx_unit_price_quantiles(sales: DataFrame, accuracy: int = 10_000) -> Dat
     """Approximate median and 90th percentile of unit price per brand, over
     rows with positive units and finite revenue; the values returned are
     observed prices (mergeable quantile summaries, error 1/accuracy in rank)."""
-    rub = F.col("sales_rub")
-    usable = (F.col("sales_units") > 0) & rub.isNotNull() & ~F.isnan(rub) & (F.abs(rub) < F.lit(float("inf")))
+    rub, units = F.col("sales_rub"), F.col("sales_units")
+    # NaN compares above every number in Spark, so "units > 0" must exclude it explicitly
+    usable = (units > 0) & ~F.isnan(units) & rub.isNotNull() & ~F.isnan(rub) & (F.abs(rub) < F.lit(float("inf")))
     prices = sales.where(usable).select("brand", (rub / F.col("sales_units")).alias("price"))
     q = F.percentile_approx("price", [0.5, 0.9], accuracy)
     return prices.groupBy("brand").agg(F.count(F.lit(1)).alias("prices"), q.alias("q")).select(
