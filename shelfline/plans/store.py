@@ -3,9 +3,11 @@
 Each logical table is a view over a physical, versioned Parquet table.  A
 replacement writes a new version completely and only then repoints the view
 (one catalog operation), so readers see either the old rows or the new ones,
-and a failed write leaves the previous version readable.  Appends go into the
-version the view currently points at.  Old versions are left in place for
-readers that are still using them; clearing them is an operational task.
+and a failed write leaves the previous version readable.  Appends, and
+replacements of the rows of a few files, go into the version the view
+currently points at, rewriting only the partitions they touch.  Old versions
+are left in place for readers that are still using them; clearing them is an
+operational task.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import maybe_broadcast
+from shelfline.operators.joins import has_at_most, maybe_broadcast
 from shelfline.session import unique_name
 
 VERSION_PROPERTY = "shelfline.version"
@@ -90,17 +92,90 @@ class TableStore:
         df.select(*target.columns).write.insertInto(self.qualified(version), overwrite=False)
         return self.read(name)
 
-    def replace_rows_of(self, name: str, column: str, values: DataFrame, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """New version of ``name`` without the rows whose ``column`` is among
-        ``values`` (a one-column DataFrame) and with ``rows`` added.
-
-        Idempotent: applying the same replacement twice gives the same table,
-        so a replayed or resumed load never duplicates rows.
+    def table_location(self, table: str) -> str:
+        """Storage folder of a physical table."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
+        return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
+    def replace_rows_of(
+        self,
+        name: str,
+        column: str,
+        values: DataFrame,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        max_partitions_in_place: int = 1000,
+    ) -> DataFrame:
+        """Replace the rows whose ``column`` is among ``values`` (a one-column
+        DataFrame) with ``rows``.
+
+        On a partitioned table touching at most ``max_partitions_in_place``
+        partitions, only those partitions are rewritten, in place: their new
+        contents (kept rows plus ``rows``) are staged as a scratch table, then
+        written over exactly those partitions with dynamic partition overwrite;
+        partitions left empty are dropped.  The work grows with the change, not
+        the table.  Otherwise a complete new version is written and swapped in.
+
+        Idempotent either way: applying the same replacement again, even after
+        a stop half-way, gives the same table, so a replayed or resumed load
+        never duplicates rows.
         """
-        current = self.read(name)
+        version = self.current_version(name)
+        if version is None:
+            raise ValueError(f"table {self.database}.{name} does not exist")
+        current = self.spark.table(self.qualified(version))
         drop = values.select(F.col(values.columns[0]).alias("_drop_value")).distinct()
-        kept = current.join(maybe_broadcast(drop), current[column] == drop["_drop_value"], "left_anti")
-        return self.replace(name, kept.unionByName(rows.select(*current.columns)), partition_by)
+        drop = maybe_broadcast(drop)
+        rows = rows.select(*current.columns)
+        if partition_by:
+            old_parts = current.join(drop, current[column] == drop["_drop_value"], "left_semi").select(*partition_by)
+            touched = old_parts.unionByName(rows.select(*partition_by)).distinct()
+            if has_at_most(touched, max_partitions_in_place):
+                return self._replace_partitions(name, version, column, drop, rows, partition_by, touched.collect())
+        kept = current.join(drop, current[column] == drop["_drop_value"], "left_anti")
+        return self.replace(name, kept.unionByName(rows), partition_by)
+
+    def _replace_partitions(self, name, version, column, drop, rows, partition_by, touched) -> DataFrame:
+        if not touched:
+            return self.read(name)
+        current = self.spark.table(self.qualified(version))
+
+        def spec_filter(part) -> F.Column:
+            cond = None
+            for c in partition_by:
+                term = F.col(c).eqNullSafe(F.lit(part[c]))
+                cond = term if cond is None else cond & term
+            return cond
+
+        in_touched = None
+        for part in touched:
+            cond = spec_filter(part)
+            in_touched = cond if in_touched is None else in_touched | cond
+        kept = current.where(in_touched).join(drop, current[column] == drop["_drop_value"], "left_anti")
+        stage = unique_name(f"{name}__stage")
+        (
+            kept.unionByName(rows)
+            .hint("rebalance", *partition_by)
+            .write.format("parquet")
+            .partitionBy(*partition_by)
+            .saveAsTable(self.qualified(stage))
+        )
+        staged = self.spark.table(self.qualified(stage))
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(self.table_location(version))
+        )
+        self.spark.sql(f"ALTER TABLE {self.qualified(version)} RECOVER PARTITIONS")
+        present = {tuple(r) for r in staged.select(*partition_by).distinct().collect()}
+        for part in touched:
+            if tuple(part[c] for c in partition_by) not in present:
+                spec = ", ".join(f"`{c}` = {_sql_literal(part[c])}" for c in partition_by)
+                self.spark.sql(f"ALTER TABLE {self.qualified(version)} DROP IF EXISTS PARTITION ({spec})")
+        self.spark.sql(f"REFRESH TABLE {self.qualified(version)}")
+        self.spark.sql(f"DROP TABLE {self.qualified(stage)}")
+        return self.read(name)
 
     def row_counts(self, names: Sequence[str]) -> DataFrame:
         """(table_name, rows) for the given tables, counted after writing."""
@@ -109,3 +184,12 @@ class TableStore:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+
+def _sql_literal(value) -> str:
+    """A partition value as a SQL literal."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)
