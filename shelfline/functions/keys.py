@@ -73,3 +73,18 @@ def surrogate_key(*cols: Column | str) -> Column:
     array text, NULL written as null, so NULL positions stay distinct."""
     values = [F.col(c) if isinstance(c, str) else c for c in cols]
     return F.sha2(F.to_json(F.array(*values)), 256)
+
+
+# The same rules as Spark SQL text (one ``F.expr`` per column when building
+# wide projections).
+def key_year_sql(key: str) -> str:
+    """SQL of :func:`key_year`."""
+    return f"try_cast(try_element_at(filter(split({key}, '/'), s -> s rlike '^[0-9]{{4}}$'), -1) AS INT)"
+
+
+def key_month_sql(key: str) -> str:
+    """SQL of :func:`key_month`."""
+    pairs = ", ".join(f"'{name}', {num}" for name, num in MONTH_NUMBERS.items())
+    lookup = f"map({pairs})"
+    months = f"filter(transform(split({key}, '/'), s -> try_element_at({lookup}, lower(s))), m -> m IS NOT NULL)"
+    return f"CAST(try_element_at({months}, -1) AS INT)"

@@ -93,3 +93,45 @@ def parse_period_date(raw: Column) -> Column:
 def parse_period(raw: Column) -> Column:
     """The period string silver stores: the raw text when it is a valid date."""
     return F.when(parse_period_date(raw).isNotNull(), raw)
+
+
+# The same rules as Spark SQL text, for building wide projections: one
+# ``F.expr`` per output column costs one call into the JVM instead of dozens.
+def _sql_str(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_WS_SQL = _sql_str(WHITESPACE)
+_SPECIAL_SQL = ", ".join(_sql_str(s) for s in _SPECIAL)
+
+
+def trim_sql(x: str) -> str:
+    return f"trim(BOTH {_WS_SQL} FROM {x})"
+
+
+def unquote_sql(x: str) -> str:
+    return (
+        f"CASE WHEN startswith({x}, '\"') AND length({x}) >= 2 AND endswith({x}, '\"') "
+        f"THEN replace(substr({x}, 2, length({x}) - 2), '\"\"', '\"') ELSE {x} END"
+    )
+
+
+def cell_at_sql(fields: str, position: str) -> str:
+    """SQL of :func:`cell_at`."""
+    return f"nullif({unquote_sql(f'try_element_at({fields}, {position} + 1)')}, '')"
+
+
+def number_sql(x: str) -> str:
+    """SQL of :func:`parse_number`."""
+    t = trim_sql(x)
+    return f"CASE WHEN rlike({t}, r'{_DECIMAL}') OR lower({t}) IN ({_SPECIAL_SQL}) THEN try_cast({t} AS DOUBLE) END"
+
+
+def period_date_sql(x: str) -> str:
+    """SQL of :func:`parse_period_date`."""
+    return f"CASE WHEN rlike({x}, r'{_ISO_DATE}') THEN try_to_date({x}, 'yyyy-MM-dd') END"
+
+
+def period_sql(x: str) -> str:
+    """SQL of :func:`parse_period`."""
+    return f"CASE WHEN ({period_date_sql(x)}) IS NOT NULL THEN {x} END"

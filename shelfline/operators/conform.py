@@ -18,8 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.contract import MAPPED_COLUMNS, MEASURE_COLUMNS, SILVER_COLUMNS, SILVER_NAMES
-from shelfline.functions.keys import key_month, key_year
-from shelfline.functions.text import cell_at, csv_raw_fields, parse_number, parse_period, parse_period_date
+from shelfline.functions.keys import key_month_sql, key_year_sql
+from shelfline.functions.text import (
+    cell_at_sql,
+    csv_raw_fields,
+    number_sql,
+    parse_number,
+    parse_period,
+    parse_period_date,
+    period_date_sql,
+    period_sql,
+)
 from shelfline.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 from shelfline.operators.layout import file_headers, is_blank, layout_cells, layout_plans, layout_problems
 
@@ -54,6 +63,29 @@ def typed_columns(raw: dict[str, F.Column], has_period: F.Column, year_from_key:
     return out
 
 
+def typed_sql_columns(raw: dict[str, str], has_period: str, year_from_key: str, month_from_key: str, source_file: str) -> list[F.Column]:
+    """:func:`typed_columns` from Spark SQL text of the raw cells (one
+    expression per column, cheap to build for wide projections)."""
+    period_date = period_date_sql(raw["period"])
+    derived = {
+        "year": f"CASE WHEN {has_period} THEN year({period_date}) ELSE {year_from_key} END",
+        "month": f"CASE WHEN {has_period} THEN month({period_date}) ELSE {month_from_key} END",
+        "source_file": source_file,
+    }
+    out = []
+    for name, dtype in SILVER_COLUMNS:
+        if name in derived:
+            value = derived[name]
+        elif name in MEASURE_COLUMNS:
+            value = number_sql(raw[name])
+        elif name == "period":
+            value = period_sql(raw[name])
+        else:
+            value = raw[name]
+        out.append(F.expr(f"CAST({value} AS {dtype.simpleString()})").alias(name))
+    return out
+
+
 @dataclass
 class Conformance:
     """Lazy results of conforming a set of deliveries.
@@ -101,8 +133,8 @@ class Conformance:
             "ok",
             "has_period",
             "positions",
-            key_year(F.col("key")).alias("key_year"),
-            key_month(F.col("key")).alias("key_month"),
+            F.expr(key_year_sql("key")).alias("key_year"),
+            F.expr(key_month_sql("key")).alias("key_month"),
         )
 
     def header_targets(self) -> DataFrame:
@@ -142,24 +174,26 @@ class Conformance:
             csv_raw_fields(F.col("text")).alias("cells"),
         )
 
-    def raw_cells(self) -> dict[str, F.Column]:
-        return {c: cell_at(F.col("cells"), F.col("positions")[c]) for c in MAPPED_COLUMNS}
+    @staticmethod
+    def raw_cells() -> dict[str, str]:
+        """SQL of each mapped column's raw cell text in a parsed line."""
+        return {c: cell_at_sql("cells", f"positions.{c}") for c in MAPPED_COLUMNS}
+
+    def _typed(self) -> list[F.Column]:
+        return typed_sql_columns(self.raw_cells(), "has_period", "key_year", "key_month", "key")
 
     def silver_with_raw(self) -> DataFrame:
         """Silver columns plus lineage (file_id, line_no, has_period) and the raw
         text of each measure and of period (``raw_<column>``)."""
         raw = self.raw_cells()
-        typed = typed_columns(raw, F.col("has_period"), F.col("key_year"), F.col("key_month"), F.col("key"))
         extras = [F.col("file_id"), F.col("line_no"), F.col("has_period")]
-        extras += [raw[c].alias(RAW_PREFIX + c) for c in (*MEASURE_COLUMNS, "period")]
-        return self.parsed.select(*typed, *extras)
+        extras += [F.expr(raw[c]).alias(RAW_PREFIX + c) for c in (*MEASURE_COLUMNS, "period")]
+        return self.parsed.select(*self._typed(), *extras)
 
     @cached_property
     def silver(self) -> DataFrame:
         """The conformed rows in the 24-column silver contract."""
-        raw = self.raw_cells()
-        typed = typed_columns(raw, F.col("has_period"), F.col("key_year"), F.col("key_month"), F.col("key"))
-        return self.parsed.select(*typed)
+        return self.parsed.select(*self._typed())
 
 
 def select_silver(df: DataFrame) -> DataFrame:

@@ -70,7 +70,8 @@ def layout_plans(cells: DataFrame) -> DataFrame:
     ``positions``, a struct with the position of each silver column (NULL when
     the layout lacks it)."""
     target = F.col("target")
-    positions = F.struct(*[F.max(F.when(target == c, F.col("position"))).alias(c) for c in MAPPED_COLUMNS])
+    fields = ", ".join(f"'{c}', max(CASE WHEN target = '{c}' THEN position END)" for c in MAPPED_COLUMNS)
+    positions = F.expr(f"named_struct({fields})")
     return cells.groupBy("header_line").agg(
         (
             (F.count_if(target.isNull()) == 0) & (F.count(target) == F.size(F.collect_set(target)))
