@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfline.functions.text import cell_at, csv_fields, csv_raw_fields, trim_spaces
-from shelfline.operators.conform import typed_columns
+from shelfline.functions.text import cell_at_sql, csv_fields, csv_raw_fields, trim_spaces
+from shelfline.operators.conform import typed_sql_columns
 from shelfline.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most, maybe_broadcast
 from shelfline.operators.layout import ALIAS_ROWS_BOUND, alias_lookup, file_headers, is_blank, normalize_header
 from shelfline.contract import MAPPED_COLUMNS
-from shelfline.functions.keys import key_month, key_year
+from shelfline.functions.keys import key_month_sql, key_year_sql
 from shelfline.operators.conform import sql_fields, sql_trim, sql_unquote, with_headers
 
 KEY_PARTS = ("year_part", "month_part", "sender_part")
@@ -126,17 +126,39 @@ def header_names(cells: F.Column) -> F.Column:
     )
 
 
-def data_cells(deliveries: DataFrame, lines: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Non-blank data lines joined to their file's header cells:
-    (source_file, line_no, header_cells, cells)."""
+def _header_plans(deliveries: DataFrame, lines: DataFrame, max_broadcast_rows: int) -> tuple[DataFrame, bool]:
+    """Per file: ``source_file``, ``header_cells`` (as written) and, for the
+    bronze map, ``kept_names``/``kept_positions``: every header name with the
+    position of its last occurrence (a later identical name wins)."""
     few = has_at_most(deliveries, max_broadcast_rows)
     files = deliveries.select("file_id", "key")
     headers = file_headers(F.broadcast(files) if few else files, lines).select(
         "file_id", F.col("key").alias("source_file"), csv_fields(F.col("header_line")).alias("header_cells")
     )
+    names = header_names(F.col("header_cells"))
+    size = F.size(names)
+    kept = F.filter(
+        F.sequence(F.lit(0), size - 1),
+        lambda i: ~F.array_contains(F.slice(names, i + 2, F.greatest(size - i - 1, F.lit(0))), F.element_at(names, i + 1)),
+    )
+    plans = headers.select(
+        "file_id",
+        "source_file",
+        "header_cells",
+        F.transform(kept, lambda i: F.element_at(names, i + 1)).alias("kept_names"),
+        kept.alias("kept_positions"),
+    )
+    return plans, few
+
+
+def data_cells(deliveries: DataFrame, lines: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Non-blank data lines joined to their file's header plan: (source_file,
+    line_no, header_cells, kept_names, kept_positions, cells) with ``cells``
+    the line's raw CSV fields."""
+    plans, few = _header_plans(deliveries, lines, max_broadcast_rows)
     data = lines.where((F.col("line_no") > 1) & ~is_blank(F.col("text")))
-    return data.join(F.broadcast(headers) if few else headers, "file_id").select(
-        "source_file", "line_no", "header_cells", csv_raw_fields(F.col("text")).alias("cells")
+    return data.join(F.broadcast(plans) if few else plans, "file_id").select(
+        "source_file", "line_no", "header_cells", "kept_names", "kept_positions", csv_raw_fields(F.col("text")).alias("cells")
     )
 
 
@@ -146,20 +168,21 @@ def csv_cells(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     rows = data_cells(deliveries, lines)
     return rows.select(
         "source_file", "line_no", F.posexplode("header_cells").alias("position", "header"), "cells"
-    ).select("source_file", "line_no", F.col("position").cast("int").alias("position"), "header", cell_at(F.col("cells"), F.col("position")).alias("value"))
+    ).select(
+        "source_file",
+        "line_no",
+        F.col("position").cast("int").alias("position"),
+        "header",
+        F.expr(cell_at_sql("cells", "position")).alias("value"),
+    )
 
 
 def bronze_rows(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     """(source_file, line_no, cells map) per data line; of two identical
     header cells the later one wins; extra cells are dropped."""
     rows = data_cells(deliveries, lines)
-    names = header_names(F.col("header_cells"))
-    pairs = F.transform(names, lambda n, i: F.struct(n.alias("key"), cell_at(F.col("cells"), i).alias("value")))
-    size = F.size(names)
-    last_wins = F.filter(
-        pairs, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.greatest(size - i - 1, F.lit(0))), e["key"])
-    )
-    return rows.select("source_file", "line_no", F.map_from_entries(last_wins).alias("cells"))
+    values = F.expr(f"transform(kept_positions, p -> {cell_at_sql('cells', 'p')})")
+    return rows.select("source_file", "line_no", F.map_from_arrays("kept_names", values).alias("cells"))
 
 
 def bronze_to_parquet(deliveries: DataFrame, lines: DataFrame, bronze_root: str) -> None:
@@ -202,7 +225,9 @@ def conform_bronze(
     plans = checked.groupBy("names").agg(
         F.count_if(F.col("problem").isNotNull()).alias("problems"),
         F.max(F.col("target") == "period").alias("has_period"),
-        F.struct(*[F.max(F.when(F.col("target") == c, F.col("header"))).alias(c) for c in MAPPED_COLUMNS]).alias("sources"),
+        F.expr(
+            "named_struct(" + ", ".join(f"'{c}', max(CASE WHEN target = '{c}' THEN header END)" for c in MAPPED_COLUMNS) + ")"
+        ).alias("sources"),
     )
     file_plans = layouts.join(plans, "names")
     problems = layouts.join(checked.where(F.col("problem").isNotNull()), "names").select(
@@ -212,15 +237,13 @@ def conform_bronze(
         "source_file",
         "has_period",
         "sources",
-        key_year(F.col("source_file")).alias("key_year"),
-        key_month(F.col("source_file")).alias("key_month"),
+        F.expr(key_year_sql("source_file")).alias("key_year"),
+        F.expr(key_month_sql("source_file")).alias("key_month"),
     )
     plan = maybe_broadcast(good, files, max_broadcast_rows) if files is not None else good
     joined = bronze.join(plan, "source_file")
-    raw = {c: F.nullif(F.try_element_at(F.col("cells"), F.col("sources")[c]), F.lit("")) for c in MAPPED_COLUMNS}
-    silver = joined.select(
-        *typed_columns(raw, F.col("has_period"), F.col("key_year"), F.col("key_month"), F.col("source_file"))
-    )
+    raw = {c: f"nullif(try_element_at(cells, sources.{c}), '')" for c in MAPPED_COLUMNS}
+    silver = joined.select(*typed_sql_columns(raw, "has_period", "key_year", "key_month", "source_file"))
     return silver, problems
 
 
