@@ -119,7 +119,7 @@ def average_unit_price(sales: DataFrame) -> DataFrame:
 def chain_name_variants(sales: DataFrame) -> DataFrame:
     """Exact chain values with their normalized form (trimmed, lower-case,
     ё as е) and how many exact values share that form."""
-    normalized = F.translate(F.lower(trim_spaces(F.col("retail_chain"))), "ё", "е")
+    normalized = normalized_chain(F.col("retail_chain"))
     per_value = (
         sales.where(F.col("retail_chain").isNotNull())
         .groupBy("retail_chain")
@@ -211,6 +211,59 @@ def approx_unit_price_quantiles(sales: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
+# Pack weight text as senders write it: a number with '.' or ',' as decimal
+# separator, optionally followed by a unit (grams: г, гр, g; kilograms: кг, kg).
+_PACK_WEIGHT = r"^([0-9]+([.,][0-9]+)?)\s*(г|гр|g|кг|kg)?$"
+
+
+def pack_grams(grammage: F.Column) -> F.Column:
+    """Pack weight in grams ('90', '90 г' and '0,090 кг' all give 90.0), NULL
+    when the text is not a weight."""
+    t = F.lower(trim_spaces(grammage))
+    number = F.replace(F.regexp_extract(t, _PACK_WEIGHT, 1), F.lit(","), F.lit(".")).try_cast("double")
+    unit = F.regexp_extract(t, _PACK_WEIGHT, 3)
+    scale = F.when(unit.isin("кг", "kg"), F.lit(1000.0)).otherwise(F.lit(1.0))
+    return F.when(t.rlike(_PACK_WEIGHT), F.round(number * scale, 3))
+
+
+def product_mart_by_pack_weight(sales: DataFrame) -> DataFrame:
+    """The product mart for every chain with pack weights normalised to grams,
+    so one pack size is one group however a sender wrote it; with the number
+    of distinct spellings merged into each group."""
+    return (
+        sales.select("retail_chain", "brand", pack_grams(F.col("grammage")).alias("pack_grams"), "flavor",
+                     "grammage", "sales_units", "sales_rub")
+        .groupBy("retail_chain", "brand", "pack_grams", "flavor")
+        .agg(
+            F.sum("sales_units").alias("total_sales_units"),
+            F.sum("sales_rub").alias("total_sales_rub"),
+            F.count_distinct("grammage").alias("grammage_spellings"),
+        )
+    )
+
+
+def normalized_chain(chain: F.Column) -> F.Column:
+    """Chain name without surrounding white space, lower-cased, ё as е."""
+    return F.translate(F.lower(trim_spaces(chain)), "ё", "е")
+
+
+def sales_by_normalized_chain(sales: DataFrame) -> DataFrame:
+    """Monthly units, revenue and rows per chain with spelling variants merged
+    (trailing spaces, case, е for ё), and how many exact spellings each group
+    merges; the totals an exact chain filter would miss."""
+    return (
+        sales.select(normalized_chain(F.col("retail_chain")).alias("chain"), "retail_chain", "year", "month",
+                     "sales_units", "sales_rub")
+        .groupBy("chain", "year", "month")
+        .agg(
+            F.sum("sales_units").alias("total_sales_units"),
+            F.sum("sales_rub").alias("total_sales_rub"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("retail_chain").alias("spellings"),
+        )
+    )
+
+
 # Reference SQL (DuckDB) over the landing tables, for the tests.
 _MONTHLY = """(
     SELECT {who}, year, month, sum(sales_rub) AS total_sales_rub, year * 12 + month - 1 AS idx
@@ -329,3 +382,27 @@ FROM silver WHERE distribution_center IS NOT NULL GROUP BY ALL
 PARTITION_SUMMARY_SQL = with_silver(
     "SELECT retail_chain, year, month, count(*) AS rows, count(DISTINCT source_file) AS files FROM silver GROUP BY ALL"
 )
+
+PRODUCT_MART_BY_PACK_WEIGHT_SQL = with_silver(
+    """
+SELECT retail_chain, brand, pack_grams, flavor, sum(sales_units) AS total_sales_units,
+       sum(sales_rub) AS total_sales_rub, count(DISTINCT grammage) AS grammage_spellings
+FROM (
+    SELECT *, CASE WHEN regexp_full_match(g, '([0-9]+([.,][0-9]+)?)\\s*(г|гр|g|кг|kg)?')
+                   THEN round(replace(regexp_extract(g, '^([0-9]+([.,][0-9]+)?)', 1), ',', '.')::DOUBLE
+                              * CASE WHEN regexp_matches(g, '(кг|kg)$') THEN 1000 ELSE 1 END, 3) END AS pack_grams
+    FROM (SELECT *, lower(regexp_replace(grammage, '^[\\s\\x0B\\xA0]+|[\\s\\x0B\\xA0]+$', '', 'g')) AS g FROM silver)
+) GROUP BY retail_chain, brand, pack_grams, flavor
+"""
+)
+
+SALES_BY_NORMALIZED_CHAIN_SQL = with_silver(
+    """
+SELECT chain, year, month, sum(sales_units) AS total_sales_units, sum(sales_rub) AS total_sales_rub,
+       count(*) AS rows, count(DISTINCT retail_chain) AS spellings
+FROM (
+    SELECT *, replace(lower(regexp_replace(retail_chain, '^[\\s\\x0B\\xA0]+|[\\s\\x0B\\xA0]+$', '', 'g')), 'ё', 'е') AS chain
+    FROM silver
+) GROUP BY chain, year, month
+"""
+)

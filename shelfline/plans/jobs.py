@@ -390,3 +390,11 @@ def approx_distinct_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_unit_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_unit_price_quantiles(_silver(spark, source_dir))
+
+
+def product_mart_by_pack_weight(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.product_mart_by_pack_weight(_silver(spark, source_dir))
+
+
+def sales_by_normalized_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.sales_by_normalized_chain(_silver(spark, source_dir))

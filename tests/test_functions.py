@@ -108,3 +108,12 @@ def test_surrogate_key_is_sha256_of_compact_json(spark):
     got = df.select(surrogate_key("a", "b", "c")).first()[0]
     text = json.dumps(list(values), ensure_ascii=False, separators=(",", ":"))
     assert got == hashlib.sha256(text.encode("utf-8")).hexdigest()
+
+
+def test_pack_grams_reads_units_and_decimal_commas(spark):
+    from shelfline.operators.analytics import normalized_chain, pack_grams
+
+    raws = ["90", "90 г", "0,090 кг", "0,070 кг", " 1.5 kg ", "250g", "90 г.", "abc", None]
+    assert one_column(spark, raws, pack_grams) == [90.0, 90.0, 90.0, 70.0, 1500.0, 250.0, None, None, None]
+    chains = ["Пятёрочка", "Пятерочка ", "ПЯТЁРОЧКА", None]
+    assert one_column(spark, chains, normalized_chain) == ["пятерочка", "пятерочка", "пятерочка", None]
