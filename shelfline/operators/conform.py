@@ -196,11 +196,6 @@ class Conformance:
         return self.parsed.select(*self._typed())
 
 
-def select_silver(df: DataFrame) -> DataFrame:
-    """The 24 silver columns, in table order, from any superset."""
-    return df.select(*SILVER_NAMES)
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the conformance, used by the tests as an
 # independent statement of the same rules over the landing tables
@@ -276,6 +271,9 @@ def _typed_sql(c: str) -> str:
 
 
 _typed = ",\n    ".join(_typed_sql(c) for c in SILVER_NAMES)
+# The 24 typed silver columns from raw cell columns named after them plus key,
+# key_year, key_month and has_period.
+TYPED_SELECT_SQL = _typed
 _raws = ", ".join(f"{c} AS raw_{c}" for c in (*MEASURE_COLUMNS, "period"))
 
 # Header analysis of the winning '.csv' deliveries, as common table

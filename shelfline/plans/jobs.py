@@ -49,10 +49,12 @@ def landing_name_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def land_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store winning deliveries in a new lake; returns the winners and the
-    invalid '.csv' names are available from :func:`landing_name_report`."""
+    """Store each key's winning delivery in a new lake and the '.csv' names
+    that give no key in the ``invalid_names`` report table; returns the
+    stored deliveries, read back from the lake."""
     inputs = load_inputs(spark, source_dir)
     ws = new_workspace(spark)
+    ws.store.replace("invalid_names", landing.invalid_csv_names(inputs.landing_files))
     bronze.land_to_bronze(inputs.winners, inputs.file_lines, ws.lake_root)
     stored = bronze.lake_deliveries(bronze.read_lake(spark, ws.lake_root))
     return stored.select("key", "file_id", "file_name", "size_bytes", "modified_at")
@@ -160,6 +162,7 @@ def weekly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     inputs = load_inputs(spark, source_dir)
     ws = new_workspace(spark)
     store = ws.store
+    store.replace("invalid_names", landing.invalid_csv_names(inputs.landing_files))
     bronze.land_to_bronze(inputs.winners, inputs.file_lines, ws.lake_root)
     lake = bronze.read_lake(spark, ws.lake_root)
     stored = Conformance(bronze.lake_deliveries(lake), bronze.lake_lines(lake), inputs.column_aliases)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfline.contract import MAPPED_COLUMNS
 from shelfline.functions.keys import key_month, key_year
-from shelfline.operators.conform import typed_columns
+from shelfline.operators.conform import KEY_MONTH_SQL, KEY_YEAR_SQL, TYPED_SELECT_SQL, sql_trim, typed_columns
 from shelfline.operators.joins import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 from shelfline.operators.layout import ALIAS_ROWS_BOUND, alias_lookup, is_blank
 from shelfline.functions.text import normalize_header
@@ -65,3 +65,49 @@ def json_to_silver(winners: DataFrame, file_lines: DataFrame, aliases: DataFrame
     return targeted.select(
         *typed_columns(raw, has_period, key_year(F.col("key")), key_month(F.col("key")), F.col("key"))
     )
+
+
+# Reference SQL (DuckDB) over the landing tables, for the tests.
+_JSON_NAME = r"^([^_]+)_([^_]+)_([^_]+)\.json$"
+_JSON_RAW = ",\n        ".join(
+    f"nullif(first(value ORDER BY idx) FILTER (WHERE target = '{c}'), '') AS {c}" for c in MAPPED_COLUMNS
+)
+
+JSON_TO_SILVER_SQL = f"""
+WITH winners AS (
+    SELECT * FROM (
+        SELECT file_id, modified_at,
+               regexp_extract(file_name, '{_JSON_NAME}', 3) || '/' || regexp_extract(file_name, '{_JSON_NAME}', 2)
+                   || '/' || regexp_extract(file_name, '{_JSON_NAME}', 1) AS key
+        FROM landing_files WHERE regexp_full_match(file_name, '{_JSON_NAME[1:-1]}')
+    )
+    QUALIFY row_number() OVER (PARTITION BY key ORDER BY modified_at DESC, file_id DESC) = 1
+),
+objects AS (
+    SELECT l.file_id, l.line_no, w.key, l.text::JSON AS j
+    FROM file_lines l JOIN winners w USING (file_id)
+    WHERE {sql_trim('l.text')} <> '' AND json_valid(l.text) AND json_type(l.text::JSON) = 'OBJECT'
+),
+entries AS (
+    SELECT file_id, line_no, unnest(json_keys(j)) AS name, unnest(range(len(json_keys(j)))) AS idx, j FROM objects
+),
+aliases AS (
+    SELECT norm, min(target) AS target FROM (
+        SELECT lower({sql_trim('alias')}) AS norm, target FROM column_aliases
+        UNION ALL SELECT lower(target), target FROM column_aliases
+    ) GROUP BY norm
+),
+mapped AS (
+    SELECT e.file_id, e.line_no, e.idx, a.target, e.j ->> ('$."' || e.name || '"') AS value
+    FROM entries e JOIN aliases a ON a.norm = lower({sql_trim('e.name')})
+),
+raw AS (
+    SELECT o.key, {KEY_YEAR_SQL.format(k='o.key')} AS key_year, {KEY_MONTH_SQL.format(k='o.key')} AS key_month,
+        coalesce(bool_or(m.target = 'period'), false) AS has_period,
+        {_JSON_RAW}
+    FROM objects o LEFT JOIN mapped m USING (file_id, line_no)
+    GROUP BY o.file_id, o.line_no, o.key
+)
+SELECT {TYPED_SELECT_SQL}
+FROM raw
+"""

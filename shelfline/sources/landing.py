@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from shelfline.functions.keys import is_csv_name, key_month, key_year, lake_key, name_parts
 from shelfline.operators.conform import KEY_MONTH_SQL, KEY_YEAR_SQL, LANDING_WINNERS_SQL, VALID_DELIVERIES_SQL
 
-PROJECT_TABLES = ("landing_files", "file_lines", "column_aliases", "load_log")
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One of the Parquet tables stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
