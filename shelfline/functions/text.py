@@ -106,10 +106,12 @@ _SPECIAL_SQL = ", ".join(_sql_str(s) for s in _SPECIAL)
 
 
 def trim_sql(x: str) -> str:
+    """SQL of :func:`trim_spaces`."""
     return f"trim(BOTH {_WS_SQL} FROM {x})"
 
 
 def unquote_sql(x: str) -> str:
+    """SQL of :func:`unquote`."""
     return (
         f"CASE WHEN startswith({x}, '\"') AND length({x}) >= 2 AND endswith({x}, '\"') "
         f"THEN replace(substr({x}, 2, length({x}) - 2), '\"\"', '\"') ELSE {x} END"

@@ -354,14 +354,17 @@ def sql_date(x: str) -> str:
 
 
 def sql_trim(x: str) -> str:
+    """Reference SQL that trims white space around ``x``."""
     return _TRIM_SQL.format(x=x)
 
 
 def sql_unquote(x: str) -> str:
+    """Reference SQL of a raw CSV field's value."""
     return _UNQUOTE_SQL.format(x=x)
 
 
 def sql_fields(x: str) -> str:
+    """Reference SQL splitting a CSV record into raw fields."""
     return _FIELDS_SQL.format(x=x)
 
 

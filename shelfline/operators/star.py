@@ -28,18 +28,22 @@ def _dimension(sales: DataFrame, key_name: str, columns: tuple[str, ...]) -> Dat
 
 
 def dim_product(sales: DataFrame) -> DataFrame:
+    """One row per distinct product description with its ``product_key``."""
     return _dimension(sales, "product_key", PRODUCT_COLUMNS)
 
 
 def dim_retail(sales: DataFrame) -> DataFrame:
+    """One row per distinct chain and store location with its ``retail_key``."""
     return _dimension(sales, "retail_key", RETAIL_COLUMNS)
 
 
 def dim_supplier(sales: DataFrame) -> DataFrame:
+    """One row per distinct supplier (NULL included) with its ``supplier_key``."""
     return _dimension(sales, "supplier_key", SUPPLIER_COLUMNS)
 
 
 def date_key(year: F.Column, month: F.Column) -> F.Column:
+    """``year * 100 + month``, or -1 when either is unknown."""
     return F.when(year.isNotNull() & month.isNotNull(), year * 100 + month).otherwise(F.lit(UNKNOWN_DATE_KEY)).cast("int")
 
 

@@ -64,4 +64,5 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
 
 def load_inputs(spark: SparkSession, source_dir: str) -> Inputs:
+    """The landing tables stored under ``source_dir``."""
     return Inputs(spark, source_dir)

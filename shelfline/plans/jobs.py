@@ -41,10 +41,12 @@ def _refreshed(spark: SparkSession, source_dir: str, ws: Workspace | None = None
 
 
 def landing_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files waiting in the landing folder whose name ends exactly in '.csv', every delivery listed."""
     return landing.landing_scan(load_inputs(spark, source_dir).landing_files)
 
 
 def landing_name_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each '.csv' delivery with its lake key, whether its name is valid and whether a later delivery supersedes it."""
     return landing.landing_name_report(load_inputs(spark, source_dir).landing_files)
 
 
@@ -61,6 +63,7 @@ def land_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lake_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the winning deliveries, then list every stored object with its key, size and key segments."""
     inputs = load_inputs(spark, source_dir)
     ws = new_workspace(spark)
     bronze.land_to_bronze(inputs.winners, inputs.file_lines, ws.lake_root)
@@ -68,22 +71,27 @@ def lake_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def key_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year and month each lake key's path segments give, used for files without a period column."""
     return landing.key_period(load_inputs(spark, source_dir).winners)
 
 
 def redelivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys delivered more than once, with the delivery in force and its size change."""
     return landing.redelivery_report(load_inputs(spark, source_dir).landing_files)
 
 
 def late_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries that arrived after the same sender had already delivered a later month."""
     return deliveries.late_deliveries(load_inputs(spark, source_dir).winners)
 
 
 def missing_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months between a sender's first and last delivery for which it delivered nothing."""
     return deliveries.missing_deliveries(load_inputs(spark, source_dir).winners)
 
 
 def ledger_latest_attempt(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ledger file name: latest attempt, successful attempts, and whether today's delivery is loaded."""
     inputs = load_inputs(spark, source_dir)
     return deliveries.ledger_latest_attempt(inputs.load_log, inputs.winners)
 
@@ -92,24 +100,29 @@ def ledger_latest_attempt(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every cell of every data line in long form (file, line, position, header, text), any layout."""
     inputs = load_inputs(spark, source_dir)
     return bronze.csv_cells(inputs.winners, inputs.file_lines)
 
 
 def header_layouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct header lines with the number of files and data lines using each."""
     inputs = load_inputs(spark, source_dir)
     return layouts_of(inputs.conformance.headers, inputs.file_lines)
 
 
 def header_targets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each header cell of each delivery with the silver column it maps to."""
     return load_inputs(spark, source_dir).conformance.header_targets()
 
 
 def header_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Header cells that stop a file from loading: unknown names and two names for one column."""
     return load_inputs(spark, source_dir).conformance.header_problems()
 
 
 def bronze_to_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the columnar bronze copy (header name to raw cell text per line) and read it back."""
     inputs = load_inputs(spark, source_dir)
     ws = new_workspace(spark)
     bronze.bronze_to_parquet(inputs.winners, inputs.file_lines, ws.bronze_root)
@@ -130,12 +143,14 @@ def conform_from_bronze_parquet(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def json_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conform JSON-line deliveries into the silver columns."""
     inputs = load_inputs(spark, source_dir)
     winners = jsonlines.json_winners(inputs.landing_files)
     return jsonlines.json_to_silver(winners, inputs.file_lines, inputs.column_aliases)
 
 
 def raw_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Example analyst SQL over temporary views of the raw deliveries: data lines, headers and empty cells per sender and month."""
     inputs = load_inputs(spark, source_dir)
     raw.register_raw_views(spark, inputs.landing_files, inputs.file_lines, inputs.winners)
     return raw.raw_query(spark, raw.LINES_PER_SENDER_SQL)
@@ -145,6 +160,7 @@ def raw_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conform_silver_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check all headers, then replace silver with the conformed rows of every winning delivery."""
     _, silver = _refreshed(spark, source_dir)
     return silver
 
@@ -175,47 +191,57 @@ def weekly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def chain_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One chain's silver rows, matched exactly."""
     return marts.chain_filter(_silver(spark, source_dir))
 
 
 def distinct_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct chain values in silver, NULL included."""
     return marts.distinct_chains(_silver(spark, source_dir))
 
 
 def preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A handful of silver rows for a quick look."""
     return marts.preview(_silver(spark, source_dir))
 
 
 def stage_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the staging table: one chain's first 1,000 rows in the order of all columns."""
     store = new_workspace(spark).store
     return store.replace(builds.STAGING_TABLE, marts.stage_sales(_silver(spark, source_dir)))
 
 
 def sales_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the staging table and both marts; return the product mart (units and revenue by brand, pack weight, flavour)."""
     store = new_workspace(spark).store
     builds.build_marts(store, _silver(spark, source_dir))
     return store.read(builds.PRODUCT_MART)
 
 
 def sales_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the staging table and both marts; return the location mart (units and revenue by branch, region, city, address)."""
     store = new_workspace(spark).store
     builds.build_marts(store, _silver(spark, source_dir))
     return store.read(builds.LOCATION_MART)
 
 
 def sales_by_product_uncapped(spark: SparkSession, source_dir: str) -> DataFrame:
+    """True product totals for one chain over all its silver rows."""
     return marts.sales_by_product(marts.stage_sales(_silver(spark, source_dir), limit=None))
 
 
 def sales_by_location_uncapped(spark: SparkSession, source_dir: str) -> DataFrame:
+    """True location totals for one chain over all its silver rows."""
     return marts.sales_by_location(marts.stage_sales(_silver(spark, source_dir), limit=None))
 
 
 def product_mart_all_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue by chain, brand, pack weight and flavour over all silver rows."""
     return marts.product_mart_all_chains(_silver(spark, source_dir))
 
 
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh silver, then rebuild the staging table and both marts; row counts of the written tables."""
     ws, silver = _refreshed(spark, source_dir)
     return builds.build_marts(ws.store, silver)
 
@@ -224,26 +250,32 @@ def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sums of every measure, mean revenue and row count per calendar month."""
     return gold.monthly_sales(_silver(spark, source_dir))
 
 
 def chain_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each chain's monthly totals, share of the month's revenue and revenue rank."""
     return gold.chain_comparison(_silver(spark, source_dir))
 
 
 def margin_pct(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross margin percentage per chain over rows with both revenue and cost."""
     return gold.margin_pct(_silver(spark, source_dir))
 
 
 def top_brands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten brands with the highest revenue in each chain."""
     return gold.top_brands(_silver(spark, source_dir))
 
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the highest revenue over all chains."""
     return gold.top_products(_silver(spark, source_dir))
 
 
 def build_gold_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh silver, then rebuild the monthly sales, top brands and chain comparison tables; their row counts."""
     ws, silver = _refreshed(spark, source_dir)
     return builds.build_gold_tables(ws.store, silver)
 
@@ -257,26 +289,32 @@ def _stored_dimension(spark: SparkSession, source_dir: str, name: str, build) ->
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the product dimension with content-hash keys."""
     return _stored_dimension(spark, source_dir, "dim_product", star.dim_product)
 
 
 def dim_retail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the chain and store-location dimension with content-hash keys."""
     return _stored_dimension(spark, source_dir, "dim_retail", star.dim_retail)
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the gap-free monthly calendar covering silver plus the unknown-month row."""
     return _stored_dimension(spark, source_dir, "dim_date", star.dim_date)
 
 
 def dim_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the supplier dimension with content-hash keys."""
     return _stored_dimension(spark, source_dir, "dim_supplier", star.dim_supplier)
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the fact table: one row per silver row with its four dimension keys, measures and lineage."""
     return _stored_dimension(spark, source_dir, "fact_sales", star.fact_sales)
 
 
 def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh silver, then write the four dimensions and the fact table and check every key resolves; their row counts."""
     ws, silver = _refreshed(spark, source_dir)
     return builds.build_star_schema(ws.store, silver)
 
@@ -293,43 +331,53 @@ def star_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def number_parse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw measure text with the double silver makes of it."""
     return quality.number_parse(_with_raw(spark, source_dir))
 
 
 def period_parse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw period text with the period, year and month silver makes of it."""
     return quality.period_parse(_with_raw(spark, source_dir))
 
 
 def lost_values_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per file and column, non-empty measure or period cells that became NULL, with an example."""
     return quality.lost_values_by_file(_with_raw(spark, source_dir))
 
 
 def missing_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver columns each loaded file lacks, which are therefore NULL in all its rows."""
     return quality.missing_columns(load_inputs(spark, source_dir).conformance)
 
 
 def rows_per_source_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver rows per source file."""
     return quality.rows_per_source_file(_silver(spark, source_dir))
 
 
 def period_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per file, whether year and month came from its data or its path, and rows lacking them."""
     return quality.period_resolution(_with_raw(spark, source_dir))
 
 
 def file_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every delivered key: its lines, data lines and silver rows, and whether it loaded, was quarantined or is empty."""
     inputs = load_inputs(spark, source_dir)
     return quality.file_reconciliation(inputs.conformance, inputs.silver)
 
 
 def late_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per file, rows whose own period falls before the month the file is filed under."""
     return quality.late_rows_report(_with_raw(spark, source_dir))
 
 
 def duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver rows occurring more than once, with their number of copies."""
     return quality.duplicate_rows_report(_silver(spark, source_dir))
 
 
 def partition_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and source files per silver partition (chain, year, month)."""
     return analytics.partition_summary(_silver(spark, source_dir))
 
 
@@ -344,60 +392,75 @@ def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def brand_share_by_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each brand's share of its chain's revenue."""
     return analytics.brand_share_by_chain(_silver(spark, source_dir))
 
 
 def brand_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brand revenue against the brand's previous calendar month."""
     return analytics.brand_month_over_month(_silver(spark, source_dir))
 
 
 def chain_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chain revenue against the same month a year earlier."""
     return analytics.chain_year_over_year(_silver(spark, source_dir))
 
 
 def rolling_three_month_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chain revenue over each calendar month and the two before it."""
     return analytics.rolling_three_month_sales(_silver(spark, source_dir))
 
 
 def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ABC classes of products by cumulative share of revenue."""
     return analytics.product_abc_classes(_silver(spark, source_dir))
 
 
 def average_unit_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per unit by brand, pack weight and month."""
     return analytics.average_unit_price(_silver(spark, source_dir))
 
 
 def chain_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spelling variants of chain names that an exact filter would miss."""
     return analytics.chain_name_variants(_silver(spark, source_dir))
 
 
 def sales_by_supplier_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly units, revenue, cost and rows per supplier."""
     return analytics.sales_by_supplier_month(_silver(spark, source_dir))
 
 
 def category_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly units, revenue, tonnage and distinct products per category."""
     return analytics.category_monthly_sales(_silver(spark, source_dir))
 
 
 def trade_point_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals and active months per store."""
     return analytics.trade_point_sales(_silver(spark, source_dir))
 
 
 def distribution_center_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly units and tonnage per distribution centre and the stores it served."""
     return analytics.distribution_center_monthly(_silver(spark, source_dir))
 
 
 def approx_distinct_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct products per chain and month (HyperLogLog), with exact row counts."""
     return analytics.approx_distinct_products(_silver(spark, source_dir))
 
 
 def approx_unit_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile unit price per brand."""
     return analytics.approx_unit_price_quantiles(_silver(spark, source_dir))
 
 
 def product_mart_by_pack_weight(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product mart per chain, brand, pack weight in grams and flavour."""
     return analytics.product_mart_by_pack_weight(_silver(spark, source_dir))
 
 
 def sales_by_normalized_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly totals per chain name with spelling variants merged."""
     return analytics.sales_by_normalized_chain(_silver(spark, source_dir))

@@ -25,6 +25,8 @@ BATCH_TABLE = "load_batch"
 
 @dataclass
 class LoadResult:
+    """The silver table and the quarantine report after a load."""
+
     silver: DataFrame
     quarantine: DataFrame
 

@@ -19,6 +19,8 @@ from shelfline.session import shared_root, unique_name
 
 @dataclass
 class Workspace:
+    """A catalog database plus lake, bronze and checkpoint folders under ``root``."""
+
     spark: SparkSession
     root: str
     database: str

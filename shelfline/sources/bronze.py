@@ -193,6 +193,7 @@ def bronze_to_parquet(deliveries: DataFrame, lines: DataFrame, bronze_root: str)
 
 
 def read_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
+    """The columnar bronze rows (source_file, line_no, cells) stored under ``bronze_root``."""
     return spark.read.schema(BRONZE_SCHEMA).parquet(bronze_root).select("source_file", "line_no", "cells")
 
 
