@@ -52,7 +52,7 @@ def full_refresh(store: TableStore, conformance: Conformance) -> LoadResult:
     """
     create_silver(store)
     quarantine = check_headers(store, conformance)
-    silver = store.replace(SILVER_TABLE, conformance.silver, PARTITION_COLUMNS)
+    silver = store.replace(SILVER_TABLE, conformance.silver, PARTITION_COLUMNS, cluster_by=("source_file",))
     return LoadResult(silver, quarantine)
 
 

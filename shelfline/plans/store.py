@@ -21,6 +21,8 @@ from shelfline.operators.joins import has_at_most, maybe_broadcast
 from shelfline.session import unique_name
 
 VERSION_PROPERTY = "shelfline.version"
+# Up to this many values to replace are matched with a literal IN list.
+MAX_LITERAL_VALUES = 10_000
 
 
 class TableStore:
@@ -59,18 +61,29 @@ class TableStore:
         if self.current_version(name) is None:
             self.replace(name, schema_df.limit(0), partition_by)
 
-    def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        rebalance: bool = True,
+        cluster_by: Sequence[str] = (),
+    ) -> DataFrame:
         """Write ``df`` as a new version of ``name`` and repoint the view at it.
 
         With ``partition_by``, rows are rebalanced on the partition columns
         first: adaptive execution then splits hot partitions (a chain holding
         a third of the rows) and merges small ones, instead of each task writing
-        one small file per partition value it happens to hold.
+        one small file per partition value it happens to hold.  ``cluster_by``
+        columns are sorted within each task after the partition columns, so the
+        Parquet statistics of each file let filters on them skip row groups.
         """
         self.ensure_database()
         version = unique_name(f"{name}__v")
         columns = df.columns
         out = df.hint("rebalance", *partition_by) if (partition_by and rebalance) else df
+        if cluster_by:
+            out = out.sortWithinPartitions(*partition_by, *cluster_by)
         writer = out.write.format("parquet").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -124,18 +137,28 @@ class TableStore:
         if version is None:
             raise ValueError(f"table {self.database}.{name} does not exist")
         current = self.spark.table(self.qualified(version))
-        drop = values.select(F.col(values.columns[0]).alias("_drop_value")).distinct()
-        drop = maybe_broadcast(drop)
+        drop = values.select(F.col(values.columns[0]).alias("_drop_value")).where(F.col("_drop_value").isNotNull()).distinct()
         rows = rows.select(*current.columns)
+        if has_at_most(drop, MAX_LITERAL_VALUES):
+            # a literal IN list reaches the Parquet scan, so row groups without
+            # these values are skipped by their statistics and dictionaries
+            listed = [r[0] for r in drop.collect()]
+            matches = F.col(column).isin(listed) if listed else F.lit(False)
+        else:
+            matches = None
+        drop = maybe_broadcast(drop)
         if partition_by:
-            old_parts = current.join(drop, current[column] == drop["_drop_value"], "left_semi").select(*partition_by)
+            if matches is not None:
+                old_parts = current.where(matches).select(*partition_by)
+            else:
+                old_parts = current.join(drop, current[column] == drop["_drop_value"], "left_semi").select(*partition_by)
             touched = old_parts.unionByName(rows.select(*partition_by)).distinct()
             if has_at_most(touched, max_partitions_in_place):
-                return self._replace_partitions(name, version, column, drop, rows, partition_by, touched.collect())
+                return self._replace_partitions(name, version, column, drop, matches, rows, partition_by, touched.collect())
         kept = current.join(drop, current[column] == drop["_drop_value"], "left_anti")
-        return self.replace(name, kept.unionByName(rows), partition_by)
+        return self.replace(name, kept.unionByName(rows), partition_by, cluster_by=(column,))
 
-    def _replace_partitions(self, name, version, column, drop, rows, partition_by, touched) -> DataFrame:
+    def _replace_partitions(self, name, version, column, drop, matches, rows, partition_by, touched) -> DataFrame:
         if not touched:
             return self.read(name)
         current = self.spark.table(self.qualified(version))
@@ -151,18 +174,24 @@ class TableStore:
         for part in touched:
             cond = spec_filter(part)
             in_touched = cond if in_touched is None else in_touched | cond
-        kept = current.where(in_touched).join(drop, current[column] == drop["_drop_value"], "left_anti")
+        in_touched = current.where(in_touched)
+        if matches is not None:
+            kept = in_touched.where(~F.coalesce(matches, F.lit(False)))
+        else:
+            kept = in_touched.join(drop, current[column] == drop["_drop_value"], "left_anti")
         stage = unique_name(f"{name}__stage")
         (
             kept.unionByName(rows)
             .hint("rebalance", *partition_by)
+            .sortWithinPartitions(*partition_by, column)
             .write.format("parquet")
             .partitionBy(*partition_by)
             .saveAsTable(self.qualified(stage))
         )
         staged = self.spark.table(self.qualified(stage))
         (
-            staged.write.mode("overwrite")
+            staged.sortWithinPartitions(*partition_by, column)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.table_location(version))
