@@ -384,8 +384,11 @@ def partition_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the report and store it as this run's quality table."""
     inputs = load_inputs(spark, source_dir)
-    report = quality.quality_checks(inputs.conformance.silver_with_raw(), inputs.winners)
-    return new_workspace(spark).store.replace("quality_report", report)
+    store = new_workspace(spark).store
+    # the report reads the conformed rows three ways; parse the lines once
+    with_raw = store.replace("silver_with_raw", inputs.conformance.silver_with_raw())
+    report = quality.quality_checks(with_raw, inputs.winners)
+    return store.replace("quality_report", report)
 
 
 # --- analyses -------------------------------------------------------------------
