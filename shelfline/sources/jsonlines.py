@@ -48,22 +48,22 @@ def json_to_silver(winners: DataFrame, file_lines: DataFrame, aliases: DataFrame
     parsed = lines.select("key", obj.alias("obj")).where(F.col("obj").isNotNull())
 
     lookup = alias_map(aliases)
+    entries = F.map_entries("obj")
     targeted = parsed.select(
         "key",
-        F.transform(
-            F.map_entries("obj"),
-            lambda e: F.struct(F.try_element_at(lookup, normalize_header(e["key"])).alias("target"), e["value"].alias("value")),
-        ).alias("entries"),
+        F.transform(entries, lambda e: F.try_element_at(lookup, normalize_header(e["key"]))).alias("targets"),
+        F.transform(entries, lambda e: e["value"]).alias("values"),
     )
 
     def first_value(column: str) -> F.Column:
-        hits = F.filter(F.col("entries"), lambda e: e["target"] == F.lit(column))
-        return F.nullif(F.try_element_at(hits, F.lit(1))["value"], F.lit(""))
+        # the first key (in object order) that maps to the column wins
+        pos = F.array_position(F.col("targets"), F.lit(column))
+        return F.when(pos > 0, F.nullif(F.element_at(F.col("values"), pos.cast("int")), F.lit("")))
 
-    has_period = F.exists(F.col("entries"), lambda e: e["target"] == F.lit("period"))
+    has_period = F.array_contains(F.col("targets"), F.lit("period"))
     raw = {c: first_value(c) for c in MAPPED_COLUMNS}
     return targeted.select(
-        *typed_columns(raw, has_period, key_year(F.col("key")), key_month(F.col("key")), F.col("key"))
+        *typed_columns(raw, F.coalesce(has_period, F.lit(False)), key_year(F.col("key")), key_month(F.col("key")), F.col("key"))
     )
 
 
