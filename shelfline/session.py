@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime coalescing and skew
 # splitting of shuffles), UTC time, dynamic partition overwrite so a write
@@ -42,27 +43,33 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and scratch tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    there is deliberately no fallback to a machine-local folder.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder.
+    Where neither is set, a local session gets a temporary folder of its own;
+    on a cluster that folder would be on one machine only, so this fails.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not context.master.startswith("local[") and context.master != "local":
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="shelfline-checkpoints-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the shared checkpoint folder, so that
+    later steps neither repeat its work nor lose it with an executor."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def unique_name(prefix: str) -> str:
     """A name no earlier run has used (for new table versions and workspaces)."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Folder for the tables and checkpoints a run writes: the checkpoint
-    folder when the cluster names one, else the catalog's warehouse folder;
-    both are shared by all executors."""
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """Folder for the tables a run writes; shared by all executors."""
+    return checkpoint_root(spark)
