@@ -20,7 +20,9 @@ MIN_PASSAGE_WORDS = 25
 MIN_UNIT_WORDS = 4  # shorter units neither start nor end a passage
 LAST_ID = 2**63 - 1
 
-UNIT = r"(?s).+?(?:[.!?]+\s+|\n+|$)"  # one after the other they make up the text
+# One after the other the units make up the text.  A run of marks such as "!!"
+# ends no sentence.
+UNIT = r"(?s).+?(?:(?<![.!?])[.!?]\s+|\n+|$)"
 
 
 def units_of(text: Column) -> Column:
