@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"  # stands for a blank inside pieces
 MODEL_FILE = "piece_bpe_32k.model"
 WINDOW = 4096  # positions between attempts to commit
-MAX_CACHED = 200_000
+MAX_CACHED = 250_000
+HEAD = 6  # characters by which the pieces at a position are remembered
 
 
 class PieceModel:
@@ -42,6 +44,14 @@ class PieceModel:
         self.plain = [kind == "normal" for _, _, kind in pieces]
         self.unigram, self.dummy_prefix = unigram, dummy_prefix
         self.longest = max(map(len, self.ids), default=1)
+        # Pieces as a tree: by character, the id of the piece that ends there
+        # (or None) and the branches that go on.
+        self.tree: dict = {}
+        for text, piece in self.ids.items():
+            branch = self.tree
+            for char in text[:-1]:
+                branch = branch.setdefault(char, [None, {}])[1]
+            branch.setdefault(text[-1], [None, {}])[0] = piece
         self.unknown_score = min((self.scores[i] for i in self.ids.values()), default=0.0) - 10.0
         # No piece runs over these boundaries, so what lies between can be
         # encoded by itself, and what recurs needs to be encoded only once.
@@ -50,7 +60,8 @@ class PieceModel:
             self.part = re.compile(r"(?s).+")
         else:
             self.part = re.compile(f"[{breaks}]|{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+" if breaks else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.follows: dict[int, bool] = {}
+        self.openings: dict[str, tuple[tuple[int, int], ...]] = {}
         self.encoded: dict[str, bytes] = {}
 
     @classmethod
@@ -88,70 +99,100 @@ class PieceModel:
     def may_follow(self, left: int, right: int) -> bool:
         """Whether merging leaves these two pieces apart and whole.  ``left``
         is -1 at the start of a text and after an unknown character."""
-        known = self.follows.get((left, right))
-        if known is None:
-            if len(self.follows) > 10 * MAX_CACHED:
-                self.follows.clear()
-            pair = [self.texts[right]] if left < 0 else [self.texts[left], self.texts[right]]
-            known = self.follows[left, right] = self.merge("".join(pair)) == pair
+        if len(self.follows) > 2 * MAX_CACHED:
+            self.follows.clear()
+        pair = [self.texts[right]] if left < 0 else [self.texts[left], self.texts[right]]
+        known = self.follows[left << 32 | right] = self.merge("".join(pair)) == pair
         return known
 
-    def search(self, text: str) -> Iterator[tuple[int, str]]:
-        """Pieces of a text as ids with their texts; unknown characters have
-        the id -1.  Holds a window of the text's positions, not all of them."""
-        # By position from the last commit on: id, start and score.
-        base, nodes = 0, [(-1, 0, 0.0)]
-        for end in range(1, len(text) + 1):
-            best = None
-            for start in range(max(base, end - self.longest), end):
-                piece = self.ids.get(text[start:end])
-                if piece is None:
-                    continue
-                before, _, score = nodes[start - base]
-                if self.unigram:
-                    score += self.scores[piece]
-                    if best is None or score > best[2]:
-                        best = piece, start, score
-                elif self.may_follow(before, piece):
-                    best = piece, start, 0.0
-                    break
-            nodes.append(best or (-1, end - 1, nodes[end - 1 - base][2] + self.unknown_score))
-            if end == len(text):
-                yield from self.path(text, nodes, base, end)
-            elif len(nodes) > WINDOW + self.longest:
-                boundary = self.convergence(nodes, base, end)
-                if boundary > base:
-                    yield from self.path(text, nodes, base, boundary)
-                    nodes, base = nodes[boundary - base :], boundary
-
-    def convergence(self, nodes: list[tuple[int, int, float]], base: int, end: int) -> int:
-        """The last boundary that the ways to all open positions share."""
-        open_positions = set(range(max(base, end - self.longest + 1), end + 1))
-        while len(open_positions) > 1:
-            last = max(open_positions)
-            open_positions.remove(last)
-            open_positions.add(nodes[last - base][1])
-        return open_positions.pop()
+    def opening(self, text: str, start: int, head: str) -> tuple[tuple[int, int], ...]:
+        """Lengths and ids of the pieces that begin at ``start``.  They are
+        remembered by the next few characters where these decide them all."""
+        found, branch, at = [], self.tree, start
+        while at < len(text) and text[at] in branch:
+            piece, branch = branch[text[at]]
+            at += 1
+            if piece is not None:
+                found.append((at - start, piece))
+        # A text that ends inside the head, or a way that does, decides them.
+        if at - start < HEAD:
+            if len(self.openings) > MAX_CACHED:
+                self.openings.clear()
+            self.openings[head] = tuple(found)
+        return tuple(found)
+
+    def search(self, text: str) -> list[tuple[int, int, int]]:
+        """Pieces of a text: id, start and end, the id -1 for an unknown
+        character.  Only a window of positions is held besides the pieces."""
+        follows, openings, unigram, scores, n = self.follows, self.openings, self.unigram, self.scores, len(text)
+        # By position from the last commit on: last piece, its start, score.
+        base, done = 0, []
+        piece_at: list = [-1] + [None] * min(n, WINDOW + 2 * self.longest)
+        start_at, score_at = [0] * len(piece_at), [0.0] * len(piece_at)
+        for start in range(n):
+            here = start - base
+            if here >= WINDOW + self.longest:
+                boundary = self.convergence(piece_at, start_at, base, start)
+                done += self.path(piece_at, start_at, base, boundary)
+                cut = boundary - base
+                for column, empty in ((piece_at, None), (start_at, 0), (score_at, 0.0)):
+                    del column[:cut]
+                    column += [empty] * cut
+                base, here = boundary, start - boundary
+                if here + self.longest >= len(piece_at):
+                    grow = WINDOW + self.longest
+                    piece_at, start_at, score_at = piece_at + [None] * grow, start_at + [0] * grow, score_at + [0.0] * grow
+            before, head = piece_at[here], text[start : start + HEAD]
+            for length, piece in openings.get(head) or self.opening(text, start, head):
+                end = here + length
+                if unigram:
+                    score = score_at[here] + scores[piece]
+                    if piece_at[end] is None or score > score_at[end]:
+                        piece_at[end], start_at[end], score_at[end] = piece, start, score
+                elif piece_at[end] is None:
+                    fits = follows.get(before << 32 | piece)
+                    if fits is None:
+                        fits = self.may_follow(before, piece)
+                    if fits:
+                        piece_at[end], start_at[end] = piece, start
+            if piece_at[here + 1] is None:
+                piece_at[here + 1], start_at[here + 1], score_at[here + 1] = -1, start, score_at[here] + self.unknown_score
+        return done + self.path(piece_at, start_at, base, n)
+
+    def convergence(self, piece_at: list, start_at: list[int], base: int, here: int) -> int:
+        """The last boundary that the ways to all open positions share.  Open
+        are ``here`` and those after it that a piece has reached."""
+        ends = range(here, here + self.longest)
+        ways = {end for end in ends if piece_at[end - base] is not None}
+        while len(ways) > 1:
+            last = max(ways)
+            ways.remove(last)
+            ways.add(start_at[last - base])
+        return ways.pop()
 
     @staticmethod
-    def path(text: str, nodes: list[tuple[int, int, float]], base: int, end: int) -> list[tuple[int, str]]:
+    def path(piece_at: list, start_at: list[int], base: int, end: int) -> list[tuple[int, int, int]]:
         found = []
         while end > base:
-            piece, start, _ = nodes[end - base]
-            found.append((piece, text[start:end]))
+            start = start_at[end - base]
+            found.append((piece_at[end - base], start, end))
             end = start
-        return found[::-1]
+        found.reverse()
+        return found
 
     def encode_part(self, text: str) -> bytes:
-        ids: list[int] = []
-        for piece, piece_text in self.search(text):
-            if piece >= 0:
-                ids.append(piece)
-            elif self.bytes:
-                ids.extend(self.bytes[b] for b in piece_text.encode("utf-8", "replace"))
-            else:
-                ids.append(0)
-        return np.array(ids, dtype=np.int32).tobytes()
+        found = self.search(text)
+        ids = [piece for piece, _, _ in found]
+        if -1 in ids:
+            ids = []
+            for piece, start, end in found:
+                if piece >= 0:
+                    ids.append(piece)
+                elif self.bytes:
+                    ids.extend(self.bytes[b] for b in text[start:end].encode("utf-8", "replace"))
+                else:
+                    ids.append(0)
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
@@ -179,7 +220,7 @@ class PieceModel:
         return text[1:] if self.dummy_prefix and text.startswith(" ") else text
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "pieces"} | {"follows": {}, "encoded": {}}
+        return {k: v for k, v in self.__dict__.items() if k != "pieces"} | {"follows": {}, "openings": {}, "encoded": {}}
 
 
 def encode_texts(text: Column, model: PieceModel) -> Column:
@@ -223,7 +264,13 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document, their number, and whether decoding them
     gives the text back."""
     model = default_model()
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    encoded = docs.withColumn("ids", encode_texts(F.coalesce("text", F.lit("")), model))
-    same = decode_ids(F.col("ids"), model) == F.replace(F.coalesce("text", F.lit("")), F.lit(SPACE), F.lit(" "))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", same.alias("restored"))
+
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def checked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            ids = [model.encode(t) for t in texts]
+            same = [model.decode(i) == t.replace(SPACE, " ") for i, t in zip(ids, texts)]
+            yield pd.DataFrame({"ids": ids, "restored": same})
+
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return docs.select("doc_id", checked("text").alias("_p")).select("doc_id", F.size("_p.ids").cast("long").alias("n_ids"), "_p.*")
