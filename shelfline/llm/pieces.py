@@ -10,7 +10,8 @@ window.
 What "best" means depends on the model.  In a unigram model it is the highest
 sum of piece scores.  In a byte-pair model it is the result of its merges; there
 a piece may follow another exactly if merging the two texts joined would leave
-the same two pieces, and one way to reach each position satisfies that.
+the same two pieces, and one way to reach each position satisfies that.  Short
+words of such a model take a shortcut, see ``PieceModel.walk``.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ SPACE = "▁"  # stands for a blank inside pieces
 MODEL_FILE = "piece_bpe_32k.model"
 WINDOW = 4096  # positions between attempts to commit
 MAX_CACHED = 250_000
+SHORT = 64  # characters up to which a part counts as short
 HEAD = 6  # characters by which the pieces at a position are remembered
 
 
@@ -159,6 +161,39 @@ class PieceModel:
                 piece_at[here + 1], start_at[here + 1], score_at[here + 1] = -1, start, score_at[here] + self.unknown_score
         return done + self.path(piece_at, start_at, base, n)
 
+    def walk(self, text: str) -> list[int] | None:
+        """Ids of a short text under a byte-pair model; None if it holds an
+        unknown character.
+
+        One way leads to each position, so none has to be kept for comparison:
+        the longest piece that may follow is taken, and where no piece may,
+        the last one is given back and its end is closed.
+        """
+        follows, openings, n = self.follows, self.openings, len(text)
+        ids, starts, closed, at, before = [], [], None, 0, -1
+        while at < n:
+            head = text[at : at + HEAD]
+            options = openings.get(head) or self.opening(text, at, head)
+            if not options:
+                return None
+            for length, piece in reversed(options):
+                if closed is not None and at + length in closed:
+                    continue
+                fits = follows.get(before << 32 | piece)
+                if fits is None:
+                    fits = self.may_follow(before, piece)
+                if fits:
+                    ids.append(piece)
+                    starts.append(at)
+                    at, before = at + length, piece
+                    break
+            else:
+                closed = closed or set()
+                closed.add(at)
+                ids.pop()
+                at, before = starts.pop(), ids[-1] if ids else -1
+        return ids
+
     def convergence(self, piece_at: list, start_at: list[int], base: int, here: int) -> int:
         """The last boundary that the ways to all open positions share.  Open
         are ``here`` and those after it that a piece has reached."""
@@ -181,6 +216,9 @@ class PieceModel:
         return found
 
     def encode_part(self, text: str) -> bytes:
+        ids = None if self.unigram or len(text) > SHORT else self.walk(text)
+        if ids is not None:
+            return array("i", ids).tobytes()
         found = self.search(text)
         ids = [piece for piece, _, _ in found]
         if -1 in ids:
@@ -202,7 +240,7 @@ class PieceModel:
             ids = encoded.get(part)
             if ids is None:
                 ids = self.encode_part(part)
-                if len(part) <= 64:
+                if len(part) <= SHORT:
                     if len(encoded) >= MAX_CACHED:
                         encoded.clear()
                     encoded[part] = ids
