@@ -118,8 +118,12 @@ def sign(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", signed("text").alias("_s")).select("doc_id", "_s.*")
 
 
-def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) with their distance and whether they are linked."""
+def distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) with their distance and whether they are linked.  Only the
+    texts in a pair are cut into shingles and shuffled."""
+    pairs = checkpointed(pairs)
+    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
+    sets = shingle_table(texts.join(maybe_broadcast(checkpointed(wanted)), "doc_id"))
     ends = [sets.select(F.col("id").alias(c), F.col("shingles").alias(f"_{c}")) for c in ("a", "b")]
     common = F.size(F.array_intersect("_a", "_b"))
     either = F.size("_a") + F.size("_b") - F.col("_common")
@@ -130,6 +134,16 @@ def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def least_shared(size_a: Column, size_b: Column) -> Column:
+    """How many of their first shingles two linked sets of these sizes share.
+
+    All they have in common beyond those lies in the rest of one of the sets,
+    and that rest is 80 % of it.
+    """
+    common = F.ceil(MIN_PERCENT * (size_a + size_b) / (100 + MIN_PERCENT) - ROUNDING)
+    return common - F.ceil(F.greatest(size_a, size_b) * MIN_PERCENT / 100 - ROUNDING) + 1
+
+
 def may_be_within(size_a: Column, size_b: Column, distance: Column | float) -> Column:
     """Whether sets of these sizes can be as near as that."""
     return 1 - F.least(size_a, size_b) / F.greatest(size_a, size_b) <= distance + F.lit(ROUNDING)
@@ -145,15 +159,13 @@ def link_texts(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     pivots = entries.groupBy("region").agg(F.min(F.struct("id", "size")).alias("pivot"), F.count("*").alias("n")).where("n > 1")
     regions = checkpointed(entries.join(pivots.drop("n"), "region"))
 
-    candidates = regions.select("id").distinct().withColumnRenamed("id", "doc_id")
-    sets = shingle_table(texts.join(maybe_broadcast(checkpointed(candidates)), "doc_id"))
-
     nearest = (
         regions.where((F.col("id") != F.col("pivot.id")) & may_be_within(F.col("size"), F.col("pivot.size"), MAX_DISTANCE))
-        .groupBy(F.col("id").alias("a"), F.col("pivot.id").alias("b")).count()
+        .groupBy(F.col("id").alias("a"), F.col("pivot.id").alias("b"))
+        .agg(F.count("*").alias("count"), F.first(least_shared(F.col("size"), F.col("pivot.size"))).alias("least")).where("count >= least")
         .groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
     )
-    to_pivot = checkpointed(distances(nearest, sets).where("linked"))
+    to_pivot = checkpointed(distances(nearest, texts).where("linked"))
     links = to_pivot.select("a", "b")
     groups = connected_components(links)
 
@@ -174,8 +186,13 @@ def link_texts(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     by_cell = cells.groupBy("region", "cell", "group").agg(F.max("radius").alias("radius"), F.min("size").alias("least"), F.max("size").alias("most"))
     apart = F.greatest("least_a", "least_b") / F.least("most_a", "most_b")
     meets = pairs_in_regions(by_cell, (F.col("cell_a") < F.col("cell_b")) & (1 - 1 / apart <= MAX_DISTANCE + ROUNDING))
-    meets = meets.groupBy(F.col("cell_a").alias("a"), F.col("cell_b").alias("b")).agg(F.max(F.col("radius_a") + F.col("radius_b")).alias("room"))
-    between = checkpointed(distances(meets, sets).where(F.col("linked") | ((F.col("room") > 0) & (F.col("distance") <= F.col("room") + MAX_DISTANCE + ROUNDING))))
+    meets = meets.groupBy(F.col("cell_a").alias("a"), F.col("cell_b").alias("b")).agg(
+        F.max(F.col("radius_a") + F.col("radius_b")).alias("room"), F.count("*").alias("shared"),
+        F.max("most_a").alias("size_a"), F.max("most_b").alias("size_b"),
+    )
+    # A cell without radius is one text, so what two of them share is known.
+    meets = meets.where((F.col("room") > 0) | (F.col("shared") >= least_shared(F.col("size_a"), F.col("size_b")))).select("a", "b", "room")
+    between = checkpointed(distances(meets, texts).where(F.col("linked") | ((F.col("room") > 0) & (F.col("distance") <= F.col("room") + MAX_DISTANCE + ROUNDING))))
     links = links.union(between.where("linked").select("a", "b"))
     open_cells = between.where(~F.col("linked")).select(F.col("a").alias("cell_a"), F.col("b").alias("cell_b"), "distance")
     if not open_cells.isEmpty():
@@ -187,7 +204,7 @@ def link_texts(texts: DataFrame, signatures: DataFrame) -> DataFrame:
             .join(open_cells, ["cell_a", "cell_b"]).where(F.col("distance") <= room)
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
         )
-        links = links.union(distances(boundary, sets).where("linked").select("a", "b"))
+        links = links.union(distances(boundary, texts).where("linked").select("a", "b"))
     return connected_components(links)
 
 
