@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.components import connected_components
+from shelfline.llm.text import in_small_batches
 from shelfline.operators.joins import maybe_broadcast
 from shelfline.session import checkpointed
 
@@ -41,6 +42,7 @@ MAX_DISTANCE = 1 - MIN_PERCENT / 100
 # How many frequent shingles are put last.  Results are the same for any
 # number; more of them make smaller regions and a larger table in each task.
 FREQUENT_SHINGLES = 200_000
+COUNTED_AT_ONCE = 4_000_000  # shingles that a task counts together
 ROUNDING = 1e-9
 
 
@@ -48,7 +50,7 @@ class WordHashes(dict):
     """64-bit hash of each word, remembered for the words seen last."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
+        if len(self) > 200_000:
             self.clear()
         value = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
         return value
@@ -78,17 +80,26 @@ def set_key(shingles: np.ndarray) -> bytes:
 
 
 def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that recur within batches of texts all over the corpus, sorted,
-    and how often they do.  Equal sets in a batch count once."""
+    """Shingles that recur among neighbouring texts all over the corpus, sorted,
+    and how often they do.  Equal sets among neighbours count once."""
 
-    def recurring(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for frame in frames:
-            sets = {set_key(s): s for s in (shingle_set(t, hashes) for t in frame["text"])}
-            found, times = np.unique(np.concatenate([*sets.values(), np.empty(0, np.int64)]), return_counts=True)
-            yield pd.DataFrame({"shingle": found[times > 2], "times": times[times > 2]})
+    def recurring(sets: dict[bytes, np.ndarray]) -> pd.DataFrame:
+        found, times = np.unique(np.concatenate([*sets.values(), np.empty(0, np.int64)]), return_counts=True)
+        return pd.DataFrame({"shingle": found[times > 2], "times": times[times > 2]})
 
-    totals = texts.select("text").mapInPandas(recurring, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
+    def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, sets, held = WordHashes(), {}, 0
+        for frame in frames:
+            for text in frame["text"]:
+                shingles = shingle_set(text, hashes)
+                held += len(shingles)
+                sets[set_key(shingles)] = shingles
+            if held >= COUNTED_AT_ONCE:
+                yield recurring(sets)
+                sets, held = {}, 0
+        yield recurring(sets)
+
+    totals = texts.select("text").mapInPandas(counted, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
     found = totals.orderBy(F.desc("times"), "shingle").limit(FREQUENT_SHINGLES).toPandas().sort_values("shingle")
     return found["shingle"].to_numpy(np.int64), found["times"].to_numpy(np.int64)
 
@@ -227,7 +238,7 @@ def near_duplicate_texts(docs: DataFrame) -> DataFrame:
     null texts are linked with nothing.  Rows without an id take no part and
     have a null component; rows that share an id count as one document.
     """
-    texts = docs.select("doc_id", "text")
+    texts = in_small_batches(docs.select("doc_id", "text"))
     signatures = checkpointed(sign(texts))
     groups = link_texts(texts, signatures)
     copies = signatures.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))

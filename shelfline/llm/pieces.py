@@ -26,12 +26,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.llm.text import in_small_batches
+
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 SPACE = "▁"  # stands for a blank inside pieces
 MODEL_FILE = "piece_bpe_32k.model"
 WINDOW = 4096  # positions between attempts to commit
-MAX_CACHED = 250_000
+MAX_CACHED = 150_000
 SHORT = 64  # characters up to which a part counts as short
-HEAD = 6  # characters by which the pieces at a position are remembered
+HEAD = 5  # characters by which the pieces at a position are remembered
 
 
 class PieceModel:
@@ -58,11 +61,15 @@ class PieceModel:
         # No piece runs over these boundaries, so what lies between can be
         # encoded by itself, and what recurs needs to be encoded only once.
         breaks = "".join(c for c in "\n\t\r" if not any(c in text for text in self.ids))
+        after_letter = {c for text in self.ids for c in re.findall(f"(?<=[{LETTERS}]).", text)}
+        marks = "".join(re.escape(c) for c in ".,;:!?%&$*#|" if c not in after_letter)
         if any(SPACE in text.lstrip(SPACE) for text in self.ids):
             self.part = re.compile(r"(?s).+")
         else:
-            self.part = re.compile(f"[{breaks}]|{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+" if breaks else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.follows: dict[int, bool] = {}
+            word = f"{SPACE}*[{LETTERS}]+(?=[{marks}])|" if marks else ""
+            self.part = re.compile(f"{word}{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+" + (f"|[{breaks}]" if breaks else ""))
+        # By piece, which pieces may follow it; the last row is for no piece.
+        self.follows: list[dict[int, bool]] = [{} for _ in range(len(pieces) + 1)]
         self.openings: dict[str, tuple[tuple[int, int], ...]] = {}
         self.encoded: dict[str, bytes] = {}
 
@@ -101,21 +108,19 @@ class PieceModel:
     def may_follow(self, left: int, right: int) -> bool:
         """Whether merging leaves these two pieces apart and whole.  ``left``
         is -1 at the start of a text and after an unknown character."""
-        if len(self.follows) > 2 * MAX_CACHED:
-            self.follows.clear()
         pair = [self.texts[right]] if left < 0 else [self.texts[left], self.texts[right]]
-        known = self.follows[left << 32 | right] = self.merge("".join(pair)) == pair
+        known = self.follows[left][right] = self.merge("".join(pair)) == pair
         return known
 
     def opening(self, text: str, start: int, head: str) -> tuple[tuple[int, int], ...]:
-        """Lengths and ids of the pieces that begin at ``start``.  They are
+        """Lengths and ids of the pieces that begin at ``start``, longest first.  They are
         remembered by the next few characters where these decide them all."""
         found, branch, at = [], self.tree, start
         while at < len(text) and text[at] in branch:
             piece, branch = branch[text[at]]
             at += 1
             if piece is not None:
-                found.append((at - start, piece))
+                found.insert(0, (at - start, piece))
         # A text that ends inside the head, or a way that does, decides them.
         if at - start < HEAD:
             if len(self.openings) > MAX_CACHED:
@@ -152,7 +157,7 @@ class PieceModel:
                     if piece_at[end] is None or score > score_at[end]:
                         piece_at[end], start_at[end], score_at[end] = piece, start, score
                 elif piece_at[end] is None:
-                    fits = follows.get(before << 32 | piece)
+                    fits = follows[before].get(piece)
                     if fits is None:
                         fits = self.may_follow(before, piece)
                     if fits:
@@ -176,10 +181,11 @@ class PieceModel:
             options = openings.get(head) or self.opening(text, at, head)
             if not options:
                 return None
-            for length, piece in reversed(options):
+            next_to = follows[before]
+            for length, piece in options:
                 if closed is not None and at + length in closed:
                     continue
-                fits = follows.get(before << 32 | piece)
+                fits = next_to.get(piece)
                 if fits is None:
                     fits = self.may_follow(before, piece)
                 if fits:
@@ -258,7 +264,7 @@ class PieceModel:
         return text[1:] if self.dummy_prefix and text.startswith(" ") else text
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "pieces"} | {"follows": {}, "openings": {}, "encoded": {}}
+        return {k: v for k, v in self.__dict__.items() if k != "pieces"} | {"follows": [{} for _ in self.follows], "openings": {}, "encoded": {}}
 
 
 def encode_texts(text: Column, model: PieceModel) -> Column:
@@ -295,7 +301,7 @@ def encode_documents(docs: DataFrame, model: PieceModel | None = None) -> DataFr
     and all rows stay.  A column named ``ids`` is replaced."""
     model = model or default_model()
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "ids")]
-    return docs.select(*kept, encode_texts(F.col("text"), model).alias("ids"))
+    return in_small_batches(docs).select(*kept, encode_texts(F.col("text"), model).alias("ids"))
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,4 +317,4 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
             yield pd.DataFrame({"ids": ids, "restored": same})
 
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return docs.select("doc_id", checked("text").alias("_p")).select("doc_id", F.size("_p.ids").cast("long").alias("n_ids"), "_p.*")
+    return in_small_batches(docs).select("doc_id", checked("text").alias("_p")).select("doc_id", F.size("_p.ids").cast("long").alias("n_ids"), "_p.*")

@@ -8,13 +8,28 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+# Rows and bytes of text that a Python function gets at once.  Spark's own
+# default of 10,000 rows can be gigabytes of long texts.
+BATCH_ROWS, BATCH_BYTES = 2_000, "16m"
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts`` as it is, after making the session hand long texts to Python
+    functions in batches of bounded size."""
+    conf = texts.sparkSession.conf
+    if int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) not in range(1, BATCH_ROWS + 1):
+        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return texts
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` applied to ``value``, which is computed once per row even if
     ``body`` uses it inside a lambda over an array."""

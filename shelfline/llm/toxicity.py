@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.llm.text import in_small_batches
 from shelfline.session import checkpointed
 
 # The fit sees about this many labelled documents, drawn by a hash of their id.
@@ -266,7 +267,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document.  A quarter of the labelled documents,
     chosen by their id, stays out of the fit for measuring it."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    docs = in_small_batches(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
     scored = docs.select("doc_id", held_out.alias("held_out"), fit_toxicity(docs, labels).score(F.col("text")).alias("score"))
