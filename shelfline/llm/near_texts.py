@@ -163,17 +163,21 @@ def may_be_within(size_a: Column, size_b: Column, distance: Column | float) -> C
 def link_texts(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     """Groups of linked texts: node and component, for texts that have a link.
     Of texts with equal sets only the lowest id takes part."""
-    sole = signatures.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("first").alias("first")
+    signed = signatures.where("n_shingles > 0 and doc_id is not null")
+    lowest = signed.groupBy("set_key").agg(F.min("doc_id").alias("_low"), F.max("doc_id").alias("_high")).where("_low != _high")
+    copies = checkpointed(signed.select("doc_id", "set_key").join(lowest, "set_key").where("doc_id != _low").select("doc_id", "set_key"))
+    sole = signed.join(maybe_broadcast(copies), ["doc_id", "set_key"], "left_anti")
+    entries = sole.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.explode("first").alias("region"))
+    # Plain numbers, so that the many regions with one text cost little.
+    pivots = entries.groupBy("region").agg(
+        F.min("id").alias("pivot"), F.min_by("size", "id").alias("pivot_size"), F.max("id").alias("_high")
     )
-    entries = sole.select("id", "size", F.explode("first").alias("region"))
-    pivots = entries.groupBy("region").agg(F.min(F.struct("id", "size")).alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    regions = checkpointed(entries.join(pivots.drop("n"), "region"))
+    regions = checkpointed(entries.join(maybe_broadcast(checkpointed(pivots.where("pivot != _high").drop("_high"))), "region"))
 
     nearest = (
-        regions.where((F.col("id") != F.col("pivot.id")) & may_be_within(F.col("size"), F.col("pivot.size"), MAX_DISTANCE))
-        .groupBy(F.col("id").alias("a"), F.col("pivot.id").alias("b"))
-        .agg(F.count("*").alias("count"), F.first(least_shared(F.col("size"), F.col("pivot.size"))).alias("least")).where("count >= least")
+        regions.where((F.col("id") != F.col("pivot")) & may_be_within(F.col("size"), F.col("pivot_size"), MAX_DISTANCE))
+        .groupBy(F.col("id").alias("a"), F.col("pivot").alias("b"))
+        .agg(F.count("*").alias("count"), F.first(least_shared(F.col("size"), F.col("pivot_size"))).alias("least")).where("count >= least")
         .groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
     )
     to_pivot = checkpointed(distances(nearest, texts).where("linked"))
@@ -182,8 +186,8 @@ def link_texts(texts: DataFrame, signatures: DataFrame) -> DataFrame:
 
     cells = (
         regions.select("region", "id", "size")
-        .join(to_pivot.select(F.col("a").alias("id"), F.col("b").alias("cell"), F.col("distance").alias("radius")), "id", "left")
-        .join(groups.withColumnRenamed("node", "id"), "id", "left")
+        .join(maybe_broadcast(to_pivot.select(F.col("a").alias("id"), F.col("b").alias("cell"), F.col("distance").alias("radius"))), "id", "left")
+        .join(maybe_broadcast(groups.withColumnRenamed("node", "id")), "id", "left")
         .select("region", "id", "size", F.coalesce("cell", "id").alias("cell"), F.coalesce("radius", F.lit(0.0)).alias("radius"), F.coalesce("component", "id").alias("group"))
     )
     # Only regions where different groups meet can hold further links.
