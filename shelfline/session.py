@@ -59,10 +59,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed now and kept in the shared checkpoint folder, so that
-    later steps neither repeat its work nor lose it with an executor."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed now and kept as Parquet in the shared checkpoint folder,
+    so that later steps neither repeat its work nor lose it with an executor,
+    and plan with its true size.  The files go when the application ends."""
+    spark = df.sparkSession
+    folder = f"{checkpoint_root(spark)}/shelfline-{spark.sparkContext.applicationId}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    table = f"{folder}/{unique_name('table')}"
+    df.write.parquet(table)
+    return spark.read.schema(df.schema).parquet(table)
 
 
 def unique_name(prefix: str) -> str:
