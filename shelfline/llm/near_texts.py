@@ -202,22 +202,27 @@ def link_texts(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     apart = F.greatest("least_a", "least_b") / F.least("most_a", "most_b")
     meets = pairs_in_regions(by_cell, (F.col("cell_a") < F.col("cell_b")) & (1 - 1 / apart <= MAX_DISTANCE + ROUNDING))
     meets = meets.groupBy(F.col("cell_a").alias("a"), F.col("cell_b").alias("b")).agg(
-        F.max(F.col("radius_a") + F.col("radius_b")).alias("room"), F.count("*").alias("shared"),
+        F.max(F.col("radius_a") + F.col("radius_b")).alias("room"), F.max("radius_b").alias("room_b"), F.count("*").alias("shared"),
         F.max("most_a").alias("size_a"), F.max("most_b").alias("size_b"),
     )
     # A cell without radius is one text, so what two of them share is known.
-    meets = meets.where((F.col("room") > 0) | (F.col("shared") >= least_shared(F.col("size_a"), F.col("size_b")))).select("a", "b", "room")
+    meets = meets.where((F.col("room") > 0) | (F.col("shared") >= least_shared(F.col("size_a"), F.col("size_b")))).select("a", "b", "room", "room_b")
     between = checkpointed(distances(meets, texts).where(F.col("linked") | ((F.col("room") > 0) & (F.col("distance") <= F.col("room") + MAX_DISTANCE + ROUNDING))))
     links = links.union(between.where("linked").select("a", "b"))
-    open_cells = between.where(~F.col("linked")).select(F.col("a").alias("cell_a"), F.col("b").alias("cell_b"), "distance")
+    open_cells = between.where(~F.col("linked")).select(F.col("a").alias("cell_a"), F.col("b").alias("cell_b"), "distance", F.col("room_b").alias("room"))
     if not open_cells.isEmpty():
         groups = connected_components(links).withColumnRenamed("node", "id")
-        rows = cells.drop("group").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
-        room = MAX_DISTANCE + F.col("radius_a") + F.col("radius_b") + ROUNDING
+        members = cells.groupBy("id", "size", "cell", "radius").agg(F.collect_set("region").alias("regions"))
+        members = checkpointed(members.join(maybe_broadcast(groups), "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"))
+        sides = [members.select(*(F.col(c).alias(f"{c}_{side}") for c in members.columns)) for side in "ab"]
+        # One row for each pair of texts, however many regions they share.
         boundary = (
-            pairs_in_regions(rows, (F.col("cell_a") < F.col("cell_b")) & may_be_within(F.col("size_a"), F.col("size_b"), MAX_DISTANCE))
-            .join(open_cells, ["cell_a", "cell_b"]).where(F.col("distance") <= room)
-            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+            open_cells.join(sides[0], "cell_a").where(F.col("radius_a") + F.col("room") + MAX_DISTANCE + ROUNDING >= F.col("distance"))
+            .join(sides[1], "cell_b")
+            .where((F.col("group_a") != F.col("group_b")) & may_be_within(F.col("size_a"), F.col("size_b"), MAX_DISTANCE))
+            .where(F.col("distance") <= MAX_DISTANCE + F.col("radius_a") + F.col("radius_b") + ROUNDING)
+            .where(F.size(F.array_intersect("regions_a", "regions_b")) >= F.greatest(F.lit(1), least_shared(F.col("size_a"), F.col("size_b"))))
+            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
         )
         links = links.union(distances(boundary, texts).where("linked").select("a", "b"))
     return connected_components(links)
