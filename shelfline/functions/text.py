@@ -14,9 +14,11 @@ BOM = "﻿"
 
 # One CSV field per match in the record prefixed with a comma: each field is
 # the text after a comma, either double-quoted (a doubled quote stands for one
-# quote) or bare up to the next comma.  Every match is at least one character
-# long, so empty fields are kept: ",a,,b," yields five fields.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# quote) or bare up to the next comma.  Text after a closing quote belongs to the
+# field, which then keeps its quotes.  Every match is at least one character
+# long, so empty fields are kept: ",a,,b," yields five fields.  The possessive
+# repetition (*+) keeps long quoted cells off the call stack.
+_CSV_FIELD = r',("(?:[^"]|"")*+"[^,]*|[^,]*)'
 
 # A decimal number as silver accepts it: optional sign, digits with an optional
 # fraction or a fraction alone, optional exponent.

@@ -208,7 +208,7 @@ _UNQUOTE_SQL = (
     "CASE WHEN length({x}) >= 2 AND starts_with({x}, '\"') AND ends_with({x}, '\"') "
     "THEN replace({x}[2:-2], '\"\"', '\"') ELSE {x} END"
 )
-_FIELDS_SQL = "regexp_extract_all(',' || {x}, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1)"
+_FIELDS_SQL = "regexp_extract_all(',' || {x}, ',(\"(?:[^\"]|\"\")*\"[^,]*|[^,]*)', 1)"
 _NUMBER_SQL = (
     "CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]+)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
     "OR lower({t}) IN ('nan', 'inf', '+inf', '-inf', 'infinity', '+infinity', '-infinity') "

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfline.session import checkpointed
+
 _PART = "_part"
 
 
@@ -49,9 +51,10 @@ def running_total(df: DataFrame, order: Sequence[Column], value: str, out: str,
             pdf[out] = sums
             yield pdf
 
-    local = ranged.mapInPandas(local_sums, T.StructType([*ranged.schema.fields, T.StructField(out, T.DoubleType())]))
+    # Kept, because a second run of the range partitioning may cut elsewhere.
+    local = checkpointed(ranged.mapInPandas(local_sums, T.StructType([*ranged.schema.fields, T.StructField(out, T.DoubleType())])))
 
-    per_part = ranged.groupBy(_PART).agg(F.sum(F.coalesce(F.col(value), F.lit(0.0))).alias("_part_total"))
+    per_part = local.groupBy(_PART).agg(F.sum(F.coalesce(F.col(value), F.lit(0.0))).alias("_part_total"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = per_part.select(

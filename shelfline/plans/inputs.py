@@ -26,7 +26,7 @@ class Inputs:
 
     @cached_property
     def file_lines(self) -> DataFrame:
-        return spread_small_input(read_table(self.spark, self.root, "file_lines"))
+        return spread_single_split(read_table(self.spark, self.root, "file_lines"))
 
     @cached_property
     def column_aliases(self) -> DataFrame:
@@ -51,16 +51,13 @@ class Inputs:
         return self.conformance.silver
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over all cores when its scan has fewer
-    partitions than the cluster has cores (a small table stored as a single
-    row group is otherwise parsed by one task).  Large inputs already split
-    into more partitions than cores are returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+def spread_single_split(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores if its scan is a single split, which one
+    task would otherwise parse alone.  A split has a bounded size, so the
+    shuffle has too, however large the cluster."""
+    if df.rdd.getNumPartitions() > 1:
         return df
-    return df.repartition(cores)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def load_inputs(spark: SparkSession, source_dir: str) -> Inputs:

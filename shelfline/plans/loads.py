@@ -43,6 +43,17 @@ def check_headers(store: TableStore, conformance: Conformance) -> DataFrame:
     return store.replace(QUARANTINE_TABLE, conformance.header_problems())
 
 
+def merge_quarantine(store: TableStore, conformance: Conformance) -> DataFrame:
+    """Run the header check for the given files and bring the report up to
+    date for them; what it says about other files stays."""
+    problems = conformance.header_problems()
+    if store.current_version(QUARANTINE_TABLE) is None:
+        return store.replace(QUARANTINE_TABLE, problems)
+    checked = conformance.deliveries.select(F.col("key").alias("source_file"))
+    others = store.read(QUARANTINE_TABLE).join(checked, "source_file", "left_anti")
+    return store.replace(QUARANTINE_TABLE, others.unionByName(problems))
+
+
 def full_refresh(store: TableStore, conformance: Conformance) -> LoadResult:
     """Replace silver with the conformed rows of all given deliveries.
 
@@ -60,7 +71,7 @@ def append(store: TableStore, conformance: Conformance) -> LoadResult:
     """Append the conformed rows of the given deliveries, without removing
     anything: appending the same files twice doubles their rows."""
     create_silver(store)
-    quarantine = check_headers(store, conformance)
+    quarantine = merge_quarantine(store, conformance)
     silver = store.append(SILVER_TABLE, conformance.silver)
     return LoadResult(silver, quarantine)
 
@@ -69,7 +80,7 @@ def replace_files(store: TableStore, conformance: Conformance) -> LoadResult:
     """Replace all silver rows of the given deliveries' keys with their newly
     conformed rows (none for a quarantined file); other rows stay."""
     create_silver(store)
-    quarantine = check_headers(store, conformance)
+    quarantine = merge_quarantine(store, conformance)
     keys = conformance.deliveries.select("key")
     silver = store.replace_rows_of(SILVER_TABLE, "source_file", keys, conformance.silver, PARTITION_COLUMNS)
     return LoadResult(silver, quarantine)
@@ -85,17 +96,15 @@ def ensure_ledger(store: TableStore, initial: DataFrame) -> None:
 
 
 def record_attempts(store: TableStore, files: DataFrame, status: str) -> None:
-    """Append one ledger entry per file with the given status; 'started'
-    entries have no ``loaded_at``."""
+    """Append one ledger entry per file with the given status."""
     ledger = store.read(LEDGER_TABLE)
     base = ledger.agg(F.coalesce(F.max("entry_id"), F.lit(0)).alias("base")).first()["base"] + 1
-    finished = F.current_timestamp() if status != "started" else F.lit(None).cast("timestamp")
     entries = files.select(
         (F.lit(base) + F.monotonically_increasing_id()).alias("entry_id"),
         "file_name",
         "size_bytes",
         "modified_at",
-        finished.alias("loaded_at"),
+        F.current_timestamp().alias("loaded_at"),
         F.lit(status).alias("status"),
     )
     store.append(LEDGER_TABLE, entries)
@@ -106,19 +115,21 @@ def incremental_load(store: TableStore, winners: DataFrame, lines: DataFrame, al
 
     Candidates are fixed first (stored as the ``load_batch`` table, so the
     returned rows do not change once the ledger is updated).  Their keys'
-    silver rows are replaced, so a stopped run can simply be run again: its
-    'started' entries are not 'ok', the same files are candidates again, and
-    replacing their rows a second time duplicates nothing.
+    silver rows are replaced, so a stopped run can simply be run again: without
+    an 'ok' entry the same files are candidates again, and replacing their rows
+    a second time duplicates nothing.  A quarantined file counts as failed, so
+    it is tried again and loaded once its header is known.
     """
     ledger = store.read(LEDGER_TABLE)
     batch = store.replace(BATCH_TABLE, load_candidates(ledger, winners))
-    record_attempts(store, batch, "started")
     try:
-        replace_files(store, Conformance(batch, lines, aliases))
+        loaded = replace_files(store, Conformance(batch, lines, aliases))
     except Exception:
         record_attempts(store, batch, "failed")
         raise
-    record_attempts(store, batch, "ok")
+    rejected = loaded.quarantine.select(F.col("source_file").alias("key")).distinct()
+    record_attempts(store, batch.join(rejected, "key", "left_anti"), "ok")
+    record_attempts(store, batch.join(rejected, "key", "left_semi"), "failed")
     return batch.select("key", "file_id", "file_name", "reason")
 
 

@@ -82,8 +82,9 @@ def land_to_bronze(winners: DataFrame, file_lines: DataFrame, lake_root: str, ma
     lines = file_lines.join(maybe_broadcast(meta, max_rows=max_broadcast_rows), "file_id").select(
         "file_id", "file_name", "size_bytes", "modified_at", "line_no", "text", *_key_parts(F.col("key"))
     )
-    # an empty file has no lines; keep one marker row so the lake lists it
-    empty = meta.where(F.col("size_bytes") == 0).select(
+    # a delivery without lines gets one marker row, so that the lake lists it
+    with_lines = maybe_broadcast(file_lines.join(maybe_broadcast(meta, max_rows=max_broadcast_rows), "file_id", "left_semi").select("file_id").distinct())
+    empty = meta.join(with_lines, "file_id", "left_anti").select(
         "file_id",
         "file_name",
         "size_bytes",

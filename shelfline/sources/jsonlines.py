@@ -17,7 +17,7 @@ from shelfline.functions.keys import key_month, key_year
 from shelfline.operators.conform import KEY_MONTH_SQL, KEY_YEAR_SQL, TYPED_SELECT_SQL, sql_trim, typed_columns
 from shelfline.operators.joins import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 from shelfline.operators.layout import ALIAS_ROWS_BOUND, alias_lookup, is_blank
-from shelfline.functions.text import normalize_header
+from shelfline.functions.text import normalize_header, strip_bom, trim_spaces
 from shelfline.sources.landing import valid_deliveries, winners_of
 
 
@@ -35,6 +35,15 @@ def alias_map(aliases: DataFrame) -> F.Column:
     return F.create_map(*pairs)
 
 
+def plain_number(value: F.Column, text: F.Column) -> F.Column:
+    """A JSON number that the parser wrote with an exponent (``1.0E7``), as plain
+    decimal text; strings that look like that stay as written."""
+    is_number = value.rlike(r"^-?[0-9]\.[0-9]+E-?[0-9]+$") & ~F.contains(text, F.concat(F.lit('"'), value, F.lit('"')))
+    digits = value.cast("double").cast("decimal(38,12)").cast("string")
+    short = F.regexp_replace(F.regexp_replace(digits, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    return F.when(is_number & (value.cast("double") == short.cast("double")), short).otherwise(value)
+
+
 def json_to_silver(winners: DataFrame, file_lines: DataFrame, aliases: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Silver rows of the given JSON deliveries (``key, file_id``).
 
@@ -44,15 +53,20 @@ def json_to_silver(winners: DataFrame, file_lines: DataFrame, aliases: DataFrame
     """
     files = winners.select("file_id", "key")
     lines = file_lines.where(~is_blank(F.col("text"))).join(maybe_broadcast(files, max_rows=max_broadcast_rows), "file_id")
-    obj = F.from_json(F.col("text"), "map<string,string>", {"mode": "PERMISSIVE"})
-    parsed = lines.select("key", obj.alias("obj")).where(F.col("obj").isNotNull())
+    text = trim_spaces(strip_bom(F.col("text")))
+    parsed = (
+        lines.select("key", text.alias("text"))
+        .where(F.col("text").startswith("{") & F.col("text").endswith("}"))
+        .select("key", "text", F.from_json("text", "map<string,string>", {"mode": "PERMISSIVE"}).alias("obj"))
+        .where(F.col("obj").isNotNull())
+    )
 
     lookup = alias_map(aliases)
     entries = F.map_entries("obj")
     targeted = parsed.select(
         "key",
         F.transform(entries, lambda e: F.try_element_at(lookup, normalize_header(e["key"]))).alias("targets"),
-        F.transform(entries, lambda e: e["value"]).alias("values"),
+        F.transform(entries, lambda e: plain_number(e["value"], F.col("text"))).alias("values"),
     )
 
     def first_value(column: str) -> F.Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import bag, data_dir, table_rows
+from table_helpers import bag, data_dir, table_rows
 from bruteforce import conform as brute_conform
 from shelfline.plans.inputs import load_inputs
 

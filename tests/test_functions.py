@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.functions.keys import key_month, key_year, lake_key, surrogate_key
+from shelfline.operators.ranking import running_total
 from shelfline.functions.text import cell_at, csv_fields, csv_raw_fields, parse_number, parse_period, strip_bom
 
 
@@ -117,3 +118,21 @@ def test_pack_grams_reads_units_and_decimal_commas(spark):
     assert one_column(spark, raws, pack_grams) == [90.0, 90.0, 90.0, 70.0, 1500.0, 250.0, None, None, None]
     chains = ["Пятёрочка", "Пятерочка ", "ПЯТЁРОЧКА", None]
     assert one_column(spark, chains, normalized_chain) == ["пятерочка", "пятерочка", "пятерочка", None]
+
+
+def test_long_quoted_cells_and_text_after_a_closing_quote(spark):
+    long_cell = "x" * 100_000
+    texts = [f'a,"{long_cell}",b', '"' + '""' * 50_000 + '",b', '"ab"cd,e', '"a ""b"" c",']
+    rows = [spark.createDataFrame([(t,)], "t string").select(csv_fields(F.col("t"))).first()[0] for t in texts]
+    assert rows == [["a", long_cell, "b"], ['"' * 50_000, "b"], ['"ab"cd', "e"], ['a "b" c', ""]]
+
+
+def test_running_total_does_not_need_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(0, 200_000, 1, 8).select("id", F.lit(1.0).alias("v"), F.hash("id").alias("extra"))
+        got = running_total(df, [F.col("extra"), F.col("id")], "v", "total")
+        place = got.orderBy("extra", "id").select("total").toPandas()["total"]
+        assert (place == range(1, 200_001)).all()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

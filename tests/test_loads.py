@@ -11,7 +11,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import bag, data_dir
+from table_helpers import bag, data_dir
 from shelfline.contract import SILVER_NAMES
 from shelfline.operators.conform import Conformance
 from shelfline.plans import loads
@@ -119,12 +119,44 @@ def test_incremental_load_replaces_changed_files_and_is_idempotent(spark):
     assert batch["2024/september/okey"] == "changed" and batch["2024/ceptember/lenta"] == "new"
     full = bag(conformance(spark).silver.collect())
     assert bag(store.read(loads.SILVER_TABLE).collect()) == full
+    # one entry per attempt; files with a bad header count as failed
+    rejected = {"2024/september/bad", "2024/september/dup"}
     statuses = [r["status"] for r in store.read(loads.LEDGER_TABLE).collect()]
-    assert statuses.count("started") == len(batch) and statuses.count("ok") == len(batch) + 1
+    assert sorted(statuses) == ["failed"] * len(rejected) + ["ok"] * (len(batch) - len(rejected) + 1)
 
-    assert loads.incremental_load(store, land_winners(lf), fl, aliases(spark)).count() == 0
+    again = loads.incremental_load(store, land_winners(lf), fl, aliases(spark)).collect()
+    assert {r["key"] for r in again} == rejected
     assert bag(store.read(loads.SILVER_TABLE).collect()) == full
 
+    # once its header is known, a rejected file is loaded; the other stays listed
+    known = aliases(spark).union(spark.createDataFrame([("Скидка", "city", "string")]))
+    loads.incremental_load(store, land_winners(lf), fl, known)
+    assert store.read(loads.SILVER_TABLE).where(F.col("source_file") == "2024/september/bad").count() == 1
+    assert {r["source_file"] for r in store.read(loads.QUARANTINE_TABLE).collect()} == {"2024/september/dup"}
+
+
+def test_quarantine_report_keeps_files_outside_the_batch(spark):
+    store = new_workspace(spark).store
+    loads.full_refresh(store, conformance(spark))
+    loads.append(store, conformance(spark, {2: FILES[2]}))
+    assert {r["source_file"] for r in store.read(loads.QUARANTINE_TABLE).collect()} == {"2024/september/bad", "2024/september/dup"}
+
+
+def test_delivery_without_lines_stays_in_the_lake(spark, tmp_path):
+    lf, fl = landing(spark)
+    bronze.land_to_bronze(land_winners(lf), fl.where("file_id != 1"), str(tmp_path / "lake"))
+    manifest = {r["key"]: r["size_bytes"] for r in bronze.lake_manifest(bronze.read_lake(spark, str(tmp_path / "lake"))).collect()}
+    assert manifest["2024/september/okey"] > 0 and manifest["2024/may/empty"] == 0
+
+
+def test_json_numbers_are_plain_text_in_string_columns(spark):
+    lf, fl = landing(spark, {1: ("okey_may_2024.json", T0, [
+        '\ufeff{"Brand": 12345678.5, "Sales Units": 1e7}', '{"Brand": "1.0E7"}', '{"Brand": "A"} x', '[1]', 'text',
+    ])})
+    rows = jsonlines.json_to_silver(jsonlines.json_winners(lf), fl, aliases(spark)).collect()
+    assert sorted((r["brand"], r["sales_units"]) for r in rows if r["sales_units"]) == [("12345678.5", 1e7)]
+    assert sorted(r["brand"] for r in rows) == ["1.0E7", "12345678.5"]
+
 
 def _deliveries(spark, files):
     rows = []

@@ -6,7 +6,7 @@ import csv
 from collections import Counter
 
 from bruteforce import SILVER, conform, winners
-from conftest import bag, data_dir, table_rows
+from table_helpers import bag, data_dir, table_rows
 from shelfline.plans import jobs
 
 
