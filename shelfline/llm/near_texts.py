@@ -212,6 +212,11 @@ def link_texts(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     open_cells = between.where(~F.col("linked")).select(F.col("a").alias("cell_a"), F.col("b").alias("cell_b"), "distance", F.col("room_b").alias("room"))
     if not open_cells.isEmpty():
         groups = connected_components(links).withColumnRenamed("node", "id")
+        # All texts of a cell are in the group of its pivot.
+        for side in ("cell_a", "cell_b"):
+            known = maybe_broadcast(groups.select(F.col("id").alias(side), F.col("component").alias(f"_{side}")))
+            open_cells = open_cells.join(known, side, "left").withColumn(f"_{side}", F.coalesce(f"_{side}", side))
+        open_cells = open_cells.where("_cell_a != _cell_b").drop("_cell_a", "_cell_b")
         members = cells.groupBy("id", "size", "cell", "radius").agg(F.collect_set("region").alias("regions"))
         members = checkpointed(members.join(maybe_broadcast(groups), "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"))
         sides = [members.select(*(F.col(c).alias(f"{c}_{side}") for c in members.columns)) for side in "ab"]
