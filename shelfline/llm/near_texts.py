@@ -220,9 +220,16 @@ def link_texts(texts: DataFrame, signatures: DataFrame) -> DataFrame:
         members = cells.groupBy("id", "size", "cell", "radius").agg(F.collect_set("region").alias("regions"))
         members = checkpointed(members.join(maybe_broadcast(groups), "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"))
         sides = [members.select(*(F.col(c).alias(f"{c}_{side}") for c in members.columns)) for side in "ab"]
+        # Start from the smaller cell of each pair, so that a large one is only
+        # joined where its texts can be near.
+        counts = checkpointed(members.groupBy("cell").agg(F.count("*").alias("n")))
+        for side in "ab":
+            open_cells = open_cells.join(maybe_broadcast(counts.select(F.col("cell").alias(f"cell_{side}"), F.col("n").alias(f"n_{side}"))), f"cell_{side}")
+        first, second = (F.when(F.col("n_a") <= F.col("n_b"), F.col(x)).otherwise(F.col(y)) for x, y in (("cell_a", "cell_b"), ("cell_b", "cell_a")))
+        open_cells = open_cells.select(first.alias("cell_a"), second.alias("cell_b"), "distance")
         # One row for each pair of texts, however many regions they share.
         boundary = (
-            open_cells.join(sides[0], "cell_a").where(F.col("radius_a") + F.col("room") + MAX_DISTANCE + ROUNDING >= F.col("distance"))
+            open_cells.join(sides[0], "cell_a")
             .join(sides[1], "cell_b")
             .where((F.col("group_a") != F.col("group_b")) & may_be_within(F.col("size_a"), F.col("size_b"), MAX_DISTANCE))
             .where(F.col("distance") <= MAX_DISTANCE + F.col("radius_a") + F.col("radius_b") + ROUNDING)
