@@ -2,11 +2,11 @@
 
 Each document is measured on its own: too few words, too much repetition, too
 many symbols, too many repeated lines.  Failures are then added up per source,
-and each source's failure rate is shrunk towards the corpus with a beta prior
-fitted to the rates of all sources, so that a source with three documents is
-not judged by three coin tosses.  Documents that fail a hard rule go; those
-that only fail a soft rule go if their source is a bad one.  A document that
-fails no rule always stays, whatever its source.
+and each source's failure rates are shrunk towards the corpus with a beta prior,
+so that a source with three documents is not judged by three coin tosses.
+Documents that fail a hard rule go.  Those that fail a soft rule go too, unless
+that failure is normal for their source, as symbols are in source code.  A
+document that fails no rule always stays, whatever its source.
 
 Everything runs as DataFrame functions; only per-source counts are shuffled.
 """
@@ -25,7 +25,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_SYMBOL_PERCENT = 10
 MAX_DUPLICATE_LINE_PERCENT = 30
-BAD_HOST_RATE = 0.5
+NORMAL_RATE = 0.5  # a soft rule that more of a source's documents fail does not count there
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -87,23 +87,36 @@ def judge_by_host(measured: DataFrame, host: str = "source") -> DataFrame:
 
     ``host_rate`` is the source's share of documents that fail any rule,
     shrunk with a beta prior whose mean and spread are those of all sources'
-    rates.  A null source is a source of its own.
+    rates.  The verdict uses the source's rate for each soft rule by itself.
+    A null source is a source of its own.
     """
     hard = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    soft = (100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * F.col("word_chars")) | (
-        100 * F.col("n_dup_lines") > MAX_DUPLICATE_LINE_PERCENT * F.col("n_lines")
-    )
-    rated = measured.withColumns({"base_failed": hard, "_soft": soft})
-    hosts = (
-        rated.groupBy(F.col(host).alias("_host"))
-        .agg(F.count("*").alias("_n"), F.sum((F.col("base_failed") | F.col("_soft")).cast("long")).alias("_failed"))
+    soft = {
+        "_symbols": 100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * F.col("word_chars"),
+        "_dup_lines": 100 * F.col("n_dup_lines") > MAX_DUPLICATE_LINE_PERCENT * F.col("n_lines"),
+    }
+    rated = measured.withColumns({"base_failed": hard, **soft})
+    any_failed = F.col("base_failed") | F.col("_symbols") | F.col("_dup_lines")
+    hosts = rated.groupBy(F.col(host).alias("_host")).agg(
+        F.count("*").alias("_n"),
+        F.sum(any_failed.cast("long")).alias("_failed"),
+        *(F.sum(F.col(rule).cast("long")).alias(f"{rule}_failed") for rule in soft),
     )
     hosts = checkpointed(hosts)
-    a, b = beta_prior(hosts, F.col("_failed") / F.col("_n"))
-    rates = hosts.select("_host", ((F.col("_failed") + a) / (F.col("_n") + a + b)).alias("host_rate"))
+
+    def shrunk(failed: str, prior: tuple[float, float]) -> Column:
+        return (F.col(failed) + prior[0]) / (F.col("_n") + prior[0] + prior[1])
+
+    rates = hosts.select(
+        "_host",
+        shrunk("_failed", beta_prior(hosts, F.col("_failed") / F.col("_n"))).alias("host_rate"),
+        *((shrunk(f"{rule}_failed", rule_prior(hosts, f"{rule}_failed")) > NORMAL_RATE).alias(f"{rule}_normal") for rule in soft),
+    )
     joined = rated.join(maybe_broadcast(rates), rated[host].eqNullSafe(rates["_host"]), "left")
-    kept = ~F.col("base_failed") & ~(F.col("_soft") & (F.col("host_rate") > BAD_HOST_RATE))
-    return joined.withColumn("kept", kept).drop("_soft", "_host")
+    kept = ~F.col("base_failed")
+    for rule in soft:
+        kept = kept & (~F.col(rule) | F.col(f"{rule}_normal"))
+    return joined.withColumn("kept", kept).drop("_host", *soft, *(f"{rule}_normal" for rule in soft))
 
 
 def beta_prior(hosts: DataFrame, rate: Column) -> tuple[float, float]:
@@ -118,6 +131,29 @@ def beta_prior(hosts: DataFrame, rate: Column) -> tuple[float, float]:
     return mean * weight, (1 - mean) * weight
 
 
+def rule_prior(hosts: DataFrame, failed: str) -> tuple[float, float]:
+    """Parameters of the beta distribution of the sources' rates for one rule.
+
+    Its mean is the corpus's rate.  Its weight comes from the spread between
+    sources less the spread that chance alone gives sources of their sizes;
+    otherwise, among many small sources, each failure would look normal for its
+    own.  The prior counts as two documents at least, and as the whole corpus
+    where sources differ by no more than chance.
+    """
+    n, k = F.col("_n").cast("double"), F.col(failed)
+    sources, total, failures, squares, spread = hosts.agg(F.count("*"), F.sum(n), F.sum(k), F.sum(n * n), F.sum(k * k / n)).first()
+    if not failures or failures == total:
+        return (2.0, 0.0) if failures else (0.0, 2.0)
+    mean = failures / total
+    by_chance = sources - 1
+    comparable = total - squares / total - by_chance
+    weight = 2.0
+    if comparable > 1e-9 * total:
+        likeness = ((spread - total * mean * mean) / (mean * (1 - mean)) - by_chance) / comparable
+        weight = min(max(1 / likeness - 1, 2.0), total) if likeness > 0 else total
+    return mean * weight, (1 - mean) * weight
+
+
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that the rules keep, with their columns as they were.
 
