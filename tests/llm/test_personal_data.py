@@ -48,6 +48,12 @@ def test_checksums_and_context_decide(spark):
     assert [text[s.start : s.end] for s in row.ssn_spans] == ["123-45-6789"]
 
 
+def test_account_numbers_end_before_following_capitals(spark):
+    texts = ["IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "DE89370400440532013000 I will", "FR14 2004 1010 0505 0001 3M02 606 2024"]
+    got = personal_data.mask_personal_data(spark.createDataFrame(list(enumerate(texts)), "id long, text string")).orderBy("id")
+    assert [r.text for r in got.collect()] == ["IBAN <IBAN> BIC COBADEFFXXX", "<IBAN> I will", "<IBAN> 2024"]
+
+
 def test_masking_leaves_other_text_alone(spark):
     rows = [("write a@b.cc or +1 (555) 555-0100, not 4111111111111112", 1), (None, 2), ("", None), ("plain", 3)]
     got = personal_data.mask_personal_data(spark.createDataFrame(rows, "text string, email_spans long"))
