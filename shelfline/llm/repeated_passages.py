@@ -6,7 +6,8 @@ its lower-case words and reduced to a 128-bit digest.  Digests are grouped over
 the whole corpus; the occurrence with the lowest document id, and within it the
 lowest offset, stays and all others go.  Neighbouring units that repeat make
 one passage, and only passages of some length count, because short sentences
-repeat by chance.
+repeat by chance.  Short text between two such units belongs to the passage only
+if it repeats together with the unit before it.
 """
 
 from __future__ import annotations
@@ -26,20 +27,49 @@ UNIT = r"(?s).+?(?:(?<![.!?])[.!?]\s+|\n+|$)"
 
 
 def units_of(text: Column) -> Column:
-    """The units of a text that have enough words: place among them, start, end
-    (code points, end exclusive, without white space after it), words, digest."""
+    """The units of a text that have enough words, and the gaps of shorter units
+    between them.
+
+    Each has its place among all units, width in places, start, end (code
+    points, end exclusive, without white space after it), words and digest.  A
+    gap has no end; its start and digest include the unit before it.
+    """
 
     def located(found: Column) -> Column:
         def unit(value: Column, start: Column) -> Column:
+            bare = F.rtrim(F.regexp_replace(value, r"\s+$", ""))
             words = F.trim(F.regexp_replace(F.lower(value), r"[^\p{L}\p{N}]+", " "))
+            content = F.when(words == "", F.trim(bare)).otherwise(words)
             return F.struct(
-                start.alias("start"), (start + F.length(F.rtrim(F.regexp_replace(value, r"\s+$", "")))).alias("end"),
+                start.alias("start"), (start + F.length(bare)).alias("end"),
                 (F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1).cast("int").alias("n_words"),
-                F.xxhash64(words).alias("digest"), F.xxhash64(F.lit(1), words).alias("digest2"),
+                F.xxhash64(content).alias("digest"), F.xxhash64(F.lit(1), content).alias("digest2"),
             )
 
         starts = running_starts(F.transform(found, lambda u: F.length(u)))
-        return F.filter(F.zip_with(found, starts, unit), lambda u: u["n_words"] >= MIN_UNIT_WORDS)
+        return bind(F.filter(F.zip_with(found, starts, unit), lambda u: u["end"] > u["start"]), numbered)
+
+    def numbered(units: Column) -> Column:
+        def placed(u: Column, i: Column) -> Column:
+            return F.struct(i.alias("place"), F.lit(1).alias("width"), *(u[c].alias(c) for c in ("start", "end", "n_words", "digest", "digest2")))
+
+        long = F.filter(F.transform(units, placed), lambda u: u["n_words"] >= MIN_UNIT_WORDS)
+        digests = F.transform(units, lambda u: F.struct(u["digest"], u["digest2"]))
+        return bind(F.struct(long.alias("long"), digests.alias("digests")), with_gaps)
+
+    def with_gaps(parts: Column) -> Column:
+        def after(u: Column, i: Column) -> Column:
+            return F.struct(u["place"].alias("place"), u["start"].alias("start"), (F.get(parts["long"], i + 1)["place"] - u["place"] - 1).alias("width"))
+
+        def gap(g: Column) -> Column:
+            repeating = F.slice(parts["digests"], g["place"] + 1, g["width"] + 1)
+            return F.struct(
+                (g["place"] + 1).alias("place"), g["width"].alias("width"), g["start"].alias("start"), F.lit(None).cast("long").alias("end"),
+                F.lit(0).alias("n_words"), F.xxhash64(F.lit(2), repeating).alias("digest"), F.xxhash64(F.lit(3), repeating).alias("digest2"),
+            )
+
+        gaps = F.filter(F.transform(parts["long"], after), lambda g: g["width"] > 0)
+        return F.concat(parts["long"], F.transform(gaps, gap))
 
     return bind(F.regexp_extract_all(text, F.lit(UNIT), F.lit(0)), located)
 
@@ -53,21 +83,22 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     document in which the passage's first unit stays.
     """
     key = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
-    units = docs.where("text is not null").select(*key, F.posexplode(units_of(F.col("text"))).alias("place", "unit")).select(
-        "doc_id", "text_hash", "place", "unit.*"
+    units = docs.where("text is not null").select(*key, F.explode(units_of(F.col("text"))).alias("unit")).select(
+        "doc_id", "text_hash", "unit.*"
     )
-    rank = F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), "start", "text_hash")
+    rank = F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), "text_hash", "start")
     firsts = units.groupBy("digest", "digest2").agg(F.min(rank).alias("first"), F.max(rank).alias("last"))
     repeated = units.join(firsts.where("first != last"), ["digest", "digest2"]).where(rank != F.col("first"))
-    # Neighbouring places have the same difference to their number.
+    # Neighbours have the same difference between their place and the places
+    # that repeat up to it.
     document = ["doc_id", "text_hash"]
-    one_each = repeated.groupBy(*document, "place").agg(
+    one_each = repeated.groupBy(*document, "place", "width").agg(
         F.first("start").alias("start"), F.first("end").alias("end"), F.first("n_words").alias("n_words"),
         F.first("first.doc_id").alias("first_doc_id"),
     )
-    number = F.row_number().over(Window.partitionBy(*document).orderBy("place"))
+    places = F.sum("width").over(Window.partitionBy(*document).orderBy("place"))
     return (
-        one_each.withColumn("_run", F.col("place") - number)
+        one_each.withColumn("_run", F.col("place") + F.col("width") - places)
         .groupBy(*document, "_run")
         .agg(
             F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"),

@@ -40,5 +40,16 @@ def test_short_sentences_may_repeat(spark):
     assert repeated_passages.find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
 
 
+def test_own_short_text_between_repeats_stays(spark):
+    draw = random.Random(3)
+    header, footer = sentence(draw, 15).strip(), sentence(draw, 15).strip()
+    pages = [f"{header}\n{own}\n{footer}" for own in ("Red 1\nBlue 2", "Red 1\nBlue 3", "東京都は日本の首都です", "Red 1\nBlue 2")]
+    cleaned = repeated_passages.remove_repeats(spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string"))
+    texts = {r.doc_id: r.text for r in cleaned.collect()}
+    assert texts[0] == pages[0]
+    assert "Red 1\nBlue 3" in texts[1] and "東京都は日本の首都です" in texts[2]
+    assert texts[3] == ""
+
+
 def test_no_documents(spark):
     assert repeated_passages.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
