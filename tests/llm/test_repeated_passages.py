@@ -51,5 +51,16 @@ def test_own_short_text_between_repeats_stays(spark):
     assert texts[3] == ""
 
 
+def test_short_whole_lines_go_but_sentences_inside_lines_stay(spark):
+    notice, pair = "Read our terms of use", "Call us any time today. We are here. Ask for more help now."
+    rows = [(i, f"Own text number{i} stands here.\n{notice}\nMore of text{i} follows here. {notice}. And goes{i} on from there.\n{pair}") for i in range(3)]
+    cleaned = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    for row in cleaned.collect():
+        kept = rows[row.doc_id][1]
+        assert row.text == (kept if row.doc_id == 0 else kept.replace(f"\n{notice}\n", "\n\n").replace(pair, ""))
+    found = repeated_passages.find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_words) for r in found) == [(1, 5), (1, 13), (2, 5), (2, 13)]
+
+
 def test_no_documents(spark):
     assert repeated_passages.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
