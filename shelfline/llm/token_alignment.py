@@ -21,8 +21,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -62,36 +62,48 @@ def vocabulary_bytes(vocabulary: bytes) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in text): i for text, i in content["model"]["vocab"].items() if text not in special}
 
 
+class Numbers(dict):
+    """Numbers keys in the order in which they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class Aligner:
-    """Aligned words: counts, groups and links of each word seen so far.
+    """Aligned words: counts, links and groups of each word seen so far.
 
     A word is what stands between two lone blanks, with the blank before it.
     """
 
-    def __init__(self, vocabulary: bytes, model: bytes):
+    def __init__(self, vocabulary: bytes, model: bytes, with_groups: bool = True):
         import sentencepiece
         import tiktoken
 
         ranks = vocabulary_bytes(vocabulary)
         self.first = tiktoken.Encoding("first", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={})
-        self.first_sizes = {i: len(text) for text, i in ranks.items()}
+        self.first_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.first_sizes[list(ranks.values())] = [len(text) for text in ranks]
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.second_bytes = [
             bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(BLANK, " ").encode() for i, p in enumerate(pieces)
         ]
+        self.second_sizes = np.array([len(text) for text in self.second_bytes])
         self.cuts_at_blanks = not any(BLANK in p.lstrip(BLANK) for p in pieces)
+        self.with_groups = with_groups
         self.forget()
 
     def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
+        self.numbers = Numbers()
         self.characters = 0
-        self.groups: list[str | None] = []  # None: the tokens do not give the text back
-        self.sizes = array("q")  # by word: n_a, n_b, n_groups, n_links
-        self.pairs = array("q")
+        self.sizes = np.zeros((0, 4), np.int64)  # by word: n_a, n_b, n_groups, n_links
+        self.lost = np.zeros(0, bool)  # by word: whether its tokens do not give it back
+        self.pairs = np.zeros(0, np.int64)  # linked ids of all words
+        self.groups: list[str] = []
 
     def is_full(self) -> bool:
-        return len(self.groups) > MAX_WORDS or self.characters > MAX_CHARACTERS
+        return len(self.lost) > MAX_WORDS or self.characters > MAX_CHARACTERS
 
     def words(self, text: str) -> list[str]:
         if not self.cuts_at_blanks:
@@ -100,45 +112,50 @@ class Aligner:
 
     def number_words(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the words of all texts, and where each text ends in them."""
-        numbers, found, ends = self.numbers, [], np.zeros(len(texts), dtype=np.int64)
+        found, sizes = [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
             if text:
                 words = self.words(text)
-                for word in set(words) - numbers.keys():
-                    numbers[word] = len(numbers)
-                found.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-                ends[i] = len(words)
-        self.align(list(numbers)[len(self.groups) :] if len(numbers) > len(self.groups) else [])
-        return np.concatenate(found) if found else np.zeros(0, np.int64), np.cumsum(ends)
+                found.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
+                sizes[i] = len(words)
+        self.align(list(islice(self.numbers, len(self.lost), None)))
+        return np.concatenate(found) if found else np.zeros(0, np.int64), np.cumsum(sizes)
 
     def align(self, words: list[str]) -> None:
-        """Encode new words with both tokenizers and align their tokens."""
-        encode, size_of, bytes_of = self.first.encode_ordinary, self.first_sizes, self.second_bytes
-        for word, b in zip(words, self.second.encode(words, num_threads=1) if words else ()):
-            self.characters += len(word)
-            a, parts = encode(" " + word), [bytes_of[t] for t in b]
-            if b"".join(parts) != b" " + word.encode():
-                self.groups.append(None)
-                self.sizes.extend((0, 0, 0, 0))
-                continue
-            i = j = first_i = first_j = n_links = 0
-            end_a, end_b, groups = size_of[a[0]], len(parts[0]), []
-            while True:
-                self.pairs.append(a[i] << 32 | b[j])
-                n_links += 1
-                step_a, step_b = end_a <= end_b, end_b <= end_a
-                i, j = i + step_a, j + step_b
-                if step_a and step_b:
-                    groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-                    first_i, first_j = i, j
-                    if i == len(a):
-                        break
-                if step_a:
-                    end_a += size_of[a[i]]
-                if step_b:
-                    end_b += len(parts[j])
-            self.groups.append(";".join(groups))
-            self.sizes.extend((len(a), len(b), len(groups), n_links))
+        """Encode new words with both tokenizers and align their tokens.
+
+        All words are laid end to end.  Each place where a token ends ends one
+        link as well, that of the two tokens before it.
+        """
+        if not words:
+            return
+        bytes_of = self.second_bytes
+        tokens = [(self.first.encode_ordinary(" " + w), b) for w, b in zip(words, self.second.encode(words, num_threads=1))]
+        lost = np.array([b"".join([bytes_of[t] for t in b]) != b" " + w.encode() for w, (_, b) in zip(words, tokens)])
+        for i in np.flatnonzero(lost).tolist():
+            tokens[i] = (), ()
+        a, b = (np.fromiter(chain.from_iterable(ids[k] for ids in tokens), np.int64) for k in (0, 1))
+        n_a, n_b = (np.array([len(ids[k]) for ids in tokens]) for k in (0, 1))
+        word_of = np.repeat(np.arange(len(words)), n_a)
+        ends_a, ends_b = np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b])
+        ends, group_ends = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b, assume_unique=True)
+        left, right = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+        n_groups, n_links = (np.bincount(word_of[at], minlength=len(words)) for at in (np.searchsorted(ends_a, group_ends), left))
+        self.characters += sum(map(len, words))
+        self.lost = np.r_[self.lost, lost]
+        self.sizes = np.r_[self.sizes, np.c_[n_a, n_b, n_groups, n_links]]
+        self.pairs = np.r_[self.pairs, a[left] << 32 | b[right]]
+        if self.with_groups:
+            # Each id is written with the mark after it: , in a group, | between
+            # its sides, ; between groups, and a line break after a word.
+            last_a, last_b = np.isin(ends_a, group_ends), np.isin(ends_b, group_ends).astype(np.int64) * 2
+            last_b[np.cumsum(n_b)[n_b > 0] - 1] = 3
+            group = np.r_[np.searchsorted(group_ends, ends_a) * 2, np.searchsorted(group_ends, ends_b) * 2 + 1]
+            marked = np.r_[a * 4 + last_a, b * 4 + last_b][np.argsort(group, kind="stable")]
+            kinds, at = np.unique(marked, return_inverse=True)
+            written = np.array([f"{kind >> 2}{',|;\n'[kind & 3]}" for kind in kinds.tolist()], object)
+            lines = iter("".join(written[at].tolist()).split("\n"))
+            self.groups.extend("" if gone else next(lines) for gone in lost.tolist())
 
 
 def sums_between(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -148,8 +165,7 @@ def sums_between(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def has_tokens(aligner: Aligner, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Whether each text has words and all of them can be given back."""
-    lost = np.fromiter((g is None for g in aligner.groups), np.int64, len(aligner.groups))
-    return (np.diff(ends, prepend=0) > 0) & (sums_between(lost[numbers], ends) == 0)
+    return (np.diff(ends, prepend=0) > 0) & (sums_between(aligner.lost[numbers], ends) == 0)
 
 
 class PerfectHash:
@@ -197,13 +213,12 @@ def count_links(docs: DataFrame, files) -> DataFrame:
     """Linked pairs of ids with their counts, as each task found them."""
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner, times = Aligner(*files.value), np.zeros(0, np.int64)
+        aligner, times = Aligner(*files.value, with_groups=False), np.zeros(0, np.int64)
 
         def found() -> Iterator[pd.DataFrame]:
-            n_links = np.frombuffer(aligner.sizes, np.int64).reshape(-1, 4)[:, 3]
-            pairs, place = np.unique(np.frombuffer(aligner.pairs, np.int64), return_inverse=True)
+            pairs, place = np.unique(aligner.pairs, return_inverse=True)
             counts = np.zeros(len(pairs), np.int64)
-            np.add.at(counts, place, np.repeat(times, n_links))
+            np.add.at(counts, place, np.repeat(times, aligner.sizes[:, 3]))
             pairs, counts = pairs[counts > 0], counts[counts > 0]
             for at in range(0, len(pairs), SEGMENT):
                 yield pd.DataFrame({"pairs": [pairs[at : at + SEGMENT]], "counts": [counts[at : at + SEGMENT]]})
@@ -211,7 +226,7 @@ def count_links(docs: DataFrame, files) -> DataFrame:
         for frame in frames:
             numbers, ends = aligner.number_words(frame["text"])
             counting = np.repeat(has_tokens(aligner, numbers, ends), np.diff(ends, prepend=0))
-            new = np.bincount(numbers[counting], minlength=len(aligner.groups))
+            new = np.bincount(numbers[counting], minlength=len(aligner.lost))
             new[: len(times)] += times
             times = new
             if aligner.is_full():
@@ -317,16 +332,15 @@ def look_up(docs: DataFrame, files, table, first: bool) -> DataFrame:
 
     @F.pandas_udf(f"struct<{fields}>".replace(" long", ":long").replace(" string", ":string"))
     def aligned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        aligner, (perfect, keys, counts, best) = Aligner(*files.value), table.value
+        aligner, (perfect, keys, counts, best) = Aligner(*files.value, with_groups=first), table.value
         of_word = np.zeros((0, 2), np.int64)  # links that are best, and sum of counts
         for texts in batches:
             if aligner.is_full():
                 aligner.forget()
                 of_word = of_word[:0]
-            n_known, seen_pairs = len(aligner.groups), len(aligner.pairs)
+            n_known, seen_pairs = len(aligner.lost), len(aligner.pairs)
             numbers, ends = aligner.number_words(texts)
-            sizes = np.array(aligner.sizes, np.int64).reshape(-1, 4)
-            new = np.array(aligner.pairs[seen_pairs:], np.int64)
+            sizes, new = aligner.sizes, aligner.pairs[seen_pairs:]
             at = perfect.number(new)
             known = at >= 0
             known[known] = keys[at[known]] == new[known]
