@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.text import bind, running_starts
+from shelfline.llm.text import SPACES, bind, running_starts
+from shelfline.session import checkpointed
 
 MIN_PASSAGE_WORDS = 25  # for sentences inside lines
 MIN_UNIT_WORDS = 4  # shorter lines stay; shorter sentences neither start nor end a passage
@@ -40,7 +41,7 @@ def units_of(text: Column) -> Column:
 
     def located(found: Column) -> Column:
         def unit(value: Column, start: Column) -> Column:
-            bare = F.rtrim(F.regexp_replace(value, r"\s+$", ""))
+            bare = F.rtrim(value, F.lit(SPACES))
             words = F.trim(F.regexp_replace(F.lower(value), r"[^\p{L}\p{N}]+", " "))
             content = F.when(words == "", F.trim(bare)).otherwise(words)
             return F.struct(
@@ -114,8 +115,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     document in which the passage's first unit stays.
     """
     key = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
-    units = docs.where("text is not null").select(*key, F.explode(units_of(F.col("text"))).alias("unit")).select(
-        "doc_id", "text_hash", "unit.*"
+    # Cutting texts is most of the work, and the units are read twice.
+    units = checkpointed(
+        docs.where("text is not null").select(*key, F.explode(units_of(F.col("text"))).alias("unit")).select("doc_id", "text_hash", "unit.*")
     )
     rank = F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), "text_hash", "start")
     firsts = units.groupBy("digest", "digest2").agg(F.min(rank).alias("first"), F.max(rank).alias("last"))

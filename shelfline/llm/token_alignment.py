@@ -42,7 +42,7 @@ FAN_IN = 16  # vectors that one task adds
 # How byte-level vocabularies cut a text before merging bytes.
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONE_BLANK = re.compile(r"(?<=\S) (?=\S)")
-OTHER_BLANKS = re.compile(r"\s | \s|^\s|\s$")
+BLANK_BY_BLANK = re.compile(r" (?:(?=\s)|(?<=\s ))")
 BLANK = "▁"  # a blank inside pieces
 
 COLUMNS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
@@ -108,7 +108,8 @@ class Aligner:
     def words(self, text: str) -> list[str]:
         if not self.cuts_at_blanks:
             return [text]
-        return LONE_BLANK.split(text) if OTHER_BLANKS.search(text) else text.split(" ")
+        odd = text[0].isspace() or text[-1].isspace() or BLANK_BY_BLANK.search(text)
+        return LONE_BLANK.split(text) if odd else text.split(" ")
 
     def number_words(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the words of all texts, and where each text ends in them."""
