@@ -21,8 +21,8 @@ BOM = "﻿"
 _CSV_FIELD = r',("(?:[^"]|"")*+"[^,]*|[^,]*)'
 
 # A decimal number as silver accepts it: optional sign, digits with an optional
-# fraction or a fraction alone, optional exponent.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# point that digits may follow, or a fraction alone; optional exponent.
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Special values, compared lower-cased: NaN and signed infinity.
 _SPECIAL = ["nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"

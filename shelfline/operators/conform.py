@@ -1,7 +1,7 @@
 """Conformance: delivered CSV lines of any header layout -> typed silver rows.
 
-The job reads the lines table twice: once for line 1 of every file (the
-header) and once for the data lines.  Headers are resolved per distinct layout
+The job reads the lines table twice: once for every file's header, its first
+non-blank line, and once for the data lines.  Headers are resolved per distinct layout
 into a per-file plan, and the data lines are joined to that plan (broadcast
 when the number of files is proven small).  Each line is split into cells once,
 and every silver column is a cell picked by position and typed with built-in
@@ -11,11 +11,13 @@ shuffle of the lines when the plan is broadcast.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfline.contract import MAPPED_COLUMNS, MEASURE_COLUMNS, SILVER_COLUMNS, SILVER_NAMES
 from shelfline.functions.keys import key_month_sql, key_year_sql
@@ -63,9 +65,12 @@ def typed_columns(raw: dict[str, F.Column], has_period: F.Column, year_from_key:
     return out
 
 
-def typed_sql_columns(raw: dict[str, str], has_period: str, year_from_key: str, month_from_key: str, source_file: str) -> list[F.Column]:
+def typed_sql_columns(
+    raw: dict[str, str], has_period: str, year_from_key: str, month_from_key: str, source_file: str, more: Mapping[str, T.DataType] = {}
+) -> list[F.Column]:
     """:func:`typed_columns` from Spark SQL text of the raw cells (one
-    expression per column, cheap to build for wide projections)."""
+    expression per column, cheap to build for wide projections), followed by the
+    columns ``more``."""
     period_date = period_date_sql(raw["period"])
     derived = {
         "year": f"CASE WHEN {has_period} THEN year({period_date}) ELSE {year_from_key} END",
@@ -73,10 +78,10 @@ def typed_sql_columns(raw: dict[str, str], has_period: str, year_from_key: str,
         "source_file": source_file,
     }
     out = []
-    for name, dtype in SILVER_COLUMNS:
+    for name, dtype in (*SILVER_COLUMNS, *more.items()):
         if name in derived:
             value = derived[name]
-        elif name in MEASURE_COLUMNS:
+        elif isinstance(dtype, T.DoubleType):
             value = number_sql(raw[name])
         elif name == "period":
             value = period_sql(raw[name])
@@ -92,6 +97,8 @@ class Conformance:
 
     ``deliveries`` has one row per file (``key, file_id``); ``lines`` holds
     ``file_id, line_no, text`` and may contain other files, which are ignored.
+    ``more`` has columns beyond silver's own, text or numbers, which the aliases
+    can map headers to.
     """
 
     deliveries: DataFrame
@@ -99,6 +106,7 @@ class Conformance:
     aliases: DataFrame
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
     files_probe: DataFrame | None = None
+    more: Mapping[str, T.DataType] = field(default_factory=dict)
 
     @cached_property
     def few_files(self) -> bool:
@@ -113,9 +121,8 @@ class Conformance:
 
     @cached_property
     def headers(self) -> DataFrame:
-        """(file_id, key, header_line) for every delivery with a line 1."""
-        files = self._per_file(self.deliveries.select("file_id", "key"))
-        return file_headers(files, self.lines)
+        """(file_id, key, header_no, header_line) for every delivery that is not blank."""
+        return file_headers(self.deliveries, self.lines, self.few_files)
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -125,10 +132,11 @@ class Conformance:
     @cached_property
     def file_plans(self) -> DataFrame:
         """Per file: key, ok, has_period, positions, and the key's year and month."""
-        plans = self._per_file(layout_plans(self.cells))
+        plans = self._per_file(layout_plans(self.cells, [*MAPPED_COLUMNS, *self.more]))
         return self.headers.join(plans, "header_line").select(
             "file_id",
             "key",
+            "header_no",
             "header_line",
             "ok",
             "has_period",
@@ -163,7 +171,7 @@ class Conformance:
         """Data lines of loaded files with their raw CSV fields split out."""
         plans = self._per_file(self.loaded_files())
         data = self.lines.where((F.col("line_no") > 1) & ~is_blank(F.col("text")))
-        return data.join(plans, "file_id").select(
+        return data.join(plans, "file_id").where("line_no > header_no").select(
             "file_id",
             "line_no",
             "key",
@@ -174,13 +182,12 @@ class Conformance:
             csv_raw_fields(F.col("text")).alias("cells"),
         )
 
-    @staticmethod
-    def raw_cells() -> dict[str, str]:
+    def raw_cells(self) -> dict[str, str]:
         """SQL of each mapped column's raw cell text in a parsed line."""
-        return {c: cell_at_sql("cells", f"positions.{c}") for c in MAPPED_COLUMNS}
+        return {c: cell_at_sql("cells", f"positions.{c}") for c in (*MAPPED_COLUMNS, *self.more)}
 
     def _typed(self) -> list[F.Column]:
-        return typed_sql_columns(self.raw_cells(), "has_period", "key_year", "key_month", "key")
+        return typed_sql_columns(self.raw_cells(), "has_period", "key_year", "key_month", "key", self.more)
 
     def silver_with_raw(self) -> DataFrame:
         """Silver columns plus lineage (file_id, line_no, has_period) and the raw
@@ -210,7 +217,7 @@ _UNQUOTE_SQL = (
 )
 _FIELDS_SQL = "regexp_extract_all(',' || {x}, ',(\"(?:[^\"]|\"\")*\"[^,]*|[^,]*)', 1)"
 _NUMBER_SQL = (
-    "CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]+)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    "CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
     "OR lower({t}) IN ('nan', 'inf', '+inf', '-inf', 'infinity', '+infinity', '-infinity') "
     "THEN try_cast({t} AS DOUBLE) END"
 )
@@ -286,7 +293,8 @@ keyed AS (
     FROM winners
 ),
 lines AS (
-    SELECT l.file_id, l.line_no, l.text, k.key, k.key_year, k.key_month
+    SELECT l.file_id, l.line_no, l.text, k.key, k.key_year, k.key_month,
+           min(l.line_no) FILTER (WHERE {_TRIM_SQL.format(x='l.text')} <> '') OVER (PARTITION BY l.file_id) AS header_no
     FROM file_lines l JOIN keyed k USING (file_id)
 ),
 header_cells AS (
@@ -295,7 +303,7 @@ header_cells AS (
         SELECT file_id, key,
                list_transform({_FIELDS_SQL.format(x="CASE WHEN starts_with(text, chr(65279)) THEN substr(text, 2) ELSE text END")},
                               lambda c: {_UNQUOTE_SQL.format(x='c')}) AS cells
-        FROM lines WHERE line_no = 1
+        FROM lines WHERE line_no = header_no
     )
 ),
 aliases AS (
@@ -326,7 +334,7 @@ WITH {_HEADER_CTES},
 data AS (
     SELECT l.file_id, l.line_no, l.key, l.key_year, l.key_month, p.*, {_FIELDS_SQL.format(x='l.text')} AS f
     FROM lines l JOIN plans p USING (file_id)
-    WHERE l.line_no > 1 AND p.ok AND {_TRIM_SQL.format(x='l.text')} <> ''
+    WHERE l.line_no > l.header_no AND p.ok AND {_TRIM_SQL.format(x='l.text')} <> ''
 ),
 raw AS (
     SELECT file_id, line_no, key, key_year, key_month, has_period,

@@ -5,6 +5,8 @@ All of these read metadata only (one row per delivery or ledger entry)."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +101,37 @@ def load_candidates(load_log: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
+def identical_deliveries(folders: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Deliveries with the same lines in the same order as an earlier one.
+
+    ``folders`` maps each folder's name to its files and their lines; of
+    deliveries made at the same time, those of the folder named first come first.
+    A line counts with two hashes of its number and exact text.  Their sums and
+    the number of lines stand for a delivery's content, so that a large file is
+    read by many tasks.
+    """
+    parts = []
+    for rank, (folder, (files, lines)) in enumerate(folders.items()):
+        hashes = [F.sum(F.xxhash64(F.lit(seed), "line_no", "text").cast("decimal(20,0)")).alias(f"_sum{seed}") for seed in (1, 2)]
+        content = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"), *hashes)
+        named = files.select("file_id", "file_name", "modified_at", F.lit(folder).alias("folder"), F.lit(rank).alias("_rank"))
+        parts.append(named.join(content, "file_id"))
+    found, content = reduce(DataFrame.unionByName, parts), ["lines", "_sum1", "_sum2"]
+    order = F.struct("modified_at", "_rank", "file_id")
+    first = found.groupBy(*content).agg(F.min_by(F.struct("folder", "file_id", "file_name"), order).alias("_first"))
+    later = found.join(first, content).where(F.struct("folder", "file_id") != F.struct("_first.folder", "_first.file_id"))
+    return later.select(
+        "folder",
+        "file_id",
+        "file_name",
+        F.col("_first.folder").alias("first_folder"),
+        F.col("_first.file_id").alias("first_file_id"),
+        F.col("_first.file_name").alias("first_file_name"),
+        (F.col("file_name") == F.col("_first.file_name")).alias("same_name"),
+        "lines",
+    )
+
+
 # Reference SQL (DuckDB) over the landing tables, for the tests.
 _DATED_KEYS = f"""(
     SELECT *, year * 100 + month AS month_number, year * 12 + month - 1 AS idx FROM (
@@ -143,3 +176,21 @@ SELECT key, file_id, file_name,
 FROM ({LANDING_WINNERS_SQL}) w
 WHERE NOT {_CURRENT}
 """
+
+IDENTICAL_DELIVERIES_SQL = """
+WITH files AS (
+    SELECT 'landing' AS folder, 0 AS rank, * FROM landing_files UNION ALL SELECT 'feed', 1, * FROM feed_files
+),
+contents AS (
+    SELECT folder, file_id, count(*) AS lines, list(text ORDER BY line_no) AS content
+    FROM (SELECT 'landing' AS folder, * FROM file_lines UNION ALL SELECT 'feed', * FROM feed_lines) GROUP BY ALL
+),
+ranked AS (
+    SELECT *, row_number() OVER same AS n, first_value(folder) OVER same AS first_folder,
+           first_value(file_id) OVER same AS first_file_id, first_value(file_name) OVER same AS first_file_name
+    FROM files JOIN contents USING (folder, file_id)
+    WINDOW same AS (PARTITION BY content ORDER BY modified_at, rank, file_id)
+)
+SELECT folder, file_id, file_name, first_folder, first_file_id, first_file_name, file_name = first_file_name AS same_name, lines
+FROM ranked WHERE n > 1
+"""

@@ -8,11 +8,13 @@ column in that file's records.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.contract import MAPPED_COLUMNS
-from shelfline.functions.text import csv_fields, normalize_header, strip_bom, trim_spaces
+from shelfline.functions.text import BOM, WHITESPACE, csv_fields, normalize_header, strip_bom
 from shelfline.operators.joins import maybe_broadcast
 
 # The alias table is fixed in size (one row per accepted spelling).
@@ -20,8 +22,8 @@ ALIAS_ROWS_BOUND = 10_000
 
 
 def is_blank(text) -> F.Column:
-    """A line holding nothing but white space."""
-    return trim_spaces(text) == F.lit("")
+    """A line holding nothing but white space (or a byte-order mark)."""
+    return F.trim(text, F.lit(WHITESPACE + BOM)) == F.lit("")
 
 
 def alias_lookup(aliases: DataFrame) -> DataFrame:
@@ -32,11 +34,28 @@ def alias_lookup(aliases: DataFrame) -> DataFrame:
     return by_alias.unionByName(own_name).groupBy("norm").agg(F.min("target").alias("target"))
 
 
-def file_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """(file_id, key, header_line): line 1 of each file of ``files`` (``file_id,
-    key``, broadcast by the caller when small), byte-order mark removed."""
-    first = lines.where(F.col("line_no") == 1).select("file_id", strip_bom(F.col("text")).alias("header_line"))
-    return first.join(files.select("file_id", "key"), "file_id").select("file_id", "key", "header_line")
+def file_headers(files: DataFrame, lines: DataFrame, few_files: bool = False) -> DataFrame:
+    """(file_id, key, header_no, header_line): the first non-blank line of each
+    file of ``files`` (``file_id, key``), byte-order mark removed.
+
+    That is line 1 for nearly all files.  The others' lines are searched only if
+    there are such files: with ``few_files`` the list of them is broadcast, and
+    adaptive execution leaves the search out when the list is empty.
+    """
+
+    def per_file(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if few_files else df
+
+    files, text = files.select("file_id", "key"), strip_bom(F.col("text"))
+    first = lines.where(F.col("line_no") == 1)
+    late = first.where(is_blank(F.col("text"))).join(per_file(files), "file_id", "left_semi").select("file_id")
+    rest = lines.where((F.col("line_no") > 1) & ~is_blank(F.col("text"))).join(per_file(late), "file_id", "left_semi")
+    headers = (
+        first.where(~is_blank(F.col("text")))
+        .select("file_id", F.col("line_no").alias("header_no"), text.alias("header_line"))
+        .unionByName(rest.groupBy("file_id").agg(F.min("line_no").alias("header_no"), F.min_by(text, "line_no").alias("header_line")))
+    )
+    return headers.join(per_file(files), "file_id").select("file_id", "key", "header_no", "header_line")
 
 
 def layout_cells(header_lines: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -65,12 +84,12 @@ def layout_problems(cells: DataFrame) -> DataFrame:
     )
 
 
-def layout_plans(cells: DataFrame) -> DataFrame:
+def layout_plans(cells: DataFrame, columns: Sequence[str] = MAPPED_COLUMNS) -> DataFrame:
     """Per distinct header line: ``ok`` (passes the check), ``has_period``, and
     ``positions``, a struct with the position of each silver column (NULL when
     the layout lacks it)."""
     target = F.col("target")
-    fields = ", ".join(f"'{c}', max(CASE WHEN target = '{c}' THEN position END)" for c in MAPPED_COLUMNS)
+    fields = ", ".join(f"'{c}', max(CASE WHEN target = '{c}' THEN position END)" for c in columns)
     positions = F.expr(f"named_struct({fields})")
     return cells.groupBy("header_line").agg(
         (
@@ -83,13 +102,9 @@ def layout_plans(cells: DataFrame) -> DataFrame:
 
 def header_layouts(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct header lines with how many files use each and their data lines."""
-    files = headers.where(F.col("header_line") != "")
-    data = (
-        lines.where((F.col("line_no") > 1) & ~is_blank(F.col("text")))
-        .groupBy("file_id")
-        .agg(F.count(F.lit(1)).alias("data_lines"))
-    )
-    per_file = files.join(data, "file_id", "left").fillna(0, ["data_lines"])
+    # one of a file's non-blank lines is its header
+    data = lines.where(~is_blank(F.col("text"))).groupBy("file_id").agg((F.count(F.lit(1)) - 1).alias("data_lines"))
+    per_file = headers.join(data, "file_id")
     return per_file.groupBy("header_line").agg(
         F.count(F.lit(1)).alias("files"), F.sum("data_lines").cast("long").alias("data_lines")
     )

@@ -99,12 +99,13 @@ def period_resolution(with_raw: DataFrame) -> DataFrame:
 
 
 def file_line_stats(lines: DataFrame) -> DataFrame:
-    """Per file: all lines, non-blank lines, and non-blank lines after line 1."""
-    blank = is_blank(F.col("text"))
+    """Per file: all lines, non-blank lines, and those of them after the header,
+    which is the first."""
+    non_blank = F.count_if(~is_blank(F.col("text")))
     return lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(~blank).alias("non_blank"),
-        F.count_if((F.col("line_no") > 1) & ~blank).alias("data_lines"),
+        non_blank.alias("non_blank"),
+        F.greatest(non_blank - 1, F.lit(0)).alias("data_lines"),
     )
 
 
@@ -270,7 +271,7 @@ FROM ({LANDING_WINNERS_SQL}) w
 LEFT JOIN (
     SELECT file_id, count(*) AS lines,
            count(*) FILTER (WHERE {sql_trim('text')} <> '') AS non_blank,
-           count(*) FILTER (WHERE line_no > 1 AND {sql_trim('text')} <> '') AS data_lines
+           greatest(count(*) FILTER (WHERE {sql_trim('text')} <> '') - 1, 0) AS data_lines
     FROM file_lines GROUP BY 1
 ) s USING (file_id)
 LEFT JOIN (SELECT DISTINCT source_file FROM ({HEADER_CHECK_SQL})) q ON q.source_file = w.key

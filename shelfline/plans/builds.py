@@ -7,8 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfline.contract import DEFAULT_CHAIN, DEFAULT_STAGE_LIMIT
+from shelfline.contract import DEFAULT_CHAIN, DEFAULT_STAGE_LIMIT, PARTITION_COLUMNS
 from shelfline.operators import gold, marts, star
+from shelfline.operators.conform import Conformance
+from shelfline.plans.loads import QUARANTINE_TABLE, SILVER_TABLE
 from shelfline.plans.store import TableStore
 
 STAGING_TABLE = "stg_sales"
@@ -18,14 +20,37 @@ LOCATION_MART = "mart_location"
 
 def build_marts(store: TableStore, silver: DataFrame, chain: str = DEFAULT_CHAIN, limit: int | None = DEFAULT_STAGE_LIMIT) -> DataFrame:
     """Staging table for one chain, then both marts from that stored table,
-    so they always describe the same staged rows."""
-    store.replace(STAGING_TABLE, marts.stage_sales(silver, chain, limit))
-    staged = store.read(STAGING_TABLE)
-    store.replace(PRODUCT_MART, marts.sales_by_product(staged))
-    store.replace(LOCATION_MART, marts.sales_by_location(staged))
+    so they always describe the same staged rows.  All three are replaced
+    together."""
+    store.publish(stage_marts(store, silver, chain, limit))
     return store.row_counts([STAGING_TABLE, PRODUCT_MART, LOCATION_MART])
 
 
+def stage_marts(store: TableStore, silver: DataFrame, chain: str = DEFAULT_CHAIN, limit: int | None = DEFAULT_STAGE_LIMIT) -> dict:
+    """Write new versions of the staging table and both marts, to be published."""
+    sales = marts.stage_sales(silver, chain, limit)
+    versions = {STAGING_TABLE: (store.stage(STAGING_TABLE, sales), sales.columns)}
+    rows = store.staged(*versions[STAGING_TABLE])
+    for name, build in ((PRODUCT_MART, marts.sales_by_product), (LOCATION_MART, marts.sales_by_location)):
+        mart = build(rows)
+        versions[name] = store.stage(name, mart), mart.columns
+    return versions
+
+
+def refresh_tables(store: TableStore, conformance: Conformance, reports: dict[str, DataFrame] | None = None) -> None:
+    """Rebuild silver, its quarantine report, the staging table and both marts,
+    and ``reports`` with them.
+
+    Everything is written before any of the tables changes for its readers; a
+    failure on the way leaves all of them as they were.
+    """
+    problems = conformance.header_problems()
+    versions = {name: (store.stage(name, report), report.columns) for name, report in {QUARANTINE_TABLE: problems, **(reports or {})}.items()}
+    silver = conformance.silver
+    versions[SILVER_TABLE] = store.stage(SILVER_TABLE, silver, PARTITION_COLUMNS, cluster_by=("source_file",)), silver.columns
+    store.publish(versions | stage_marts(store, store.staged(*versions[SILVER_TABLE])))
+
+
 def build_gold_tables(store: TableStore, silver: DataFrame, k: int = 10) -> DataFrame:
     """monthly_sales, top_brands (k per chain) and chain_comparison."""
     store.replace("monthly_sales", gold.monthly_sales(silver))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.operators.conform import Conformance
 from shelfline.sources.landing import land_winners, read_table
@@ -13,9 +14,9 @@ from shelfline.sources.landing import land_winners, read_table
 
 @dataclass
 class Inputs:
-    """The four tables of a landing area stored as Parquet under ``root``:
-    the file listing, the lines of the files, the header aliases and the
-    ledger of earlier loads."""
+    """The tables of a landing area stored as Parquet under ``root``: the file
+    listing, the lines of the files, the header aliases, the ledger of earlier
+    loads, and the files and lines of a second folder, the JSON feed."""
 
     spark: SparkSession
     root: str
@@ -36,6 +37,26 @@ class Inputs:
     def load_log(self) -> DataFrame:
         return read_table(self.spark, self.root, "load_log")
 
+    @cached_property
+    def feed_files(self) -> DataFrame:
+        return read_table(self.spark, self.root, "feed_files")
+
+    @cached_property
+    def feed_lines(self) -> DataFrame:
+        return spread_single_split(read_table(self.spark, self.root, "feed_lines"))
+
+    @property
+    def both_folders(self) -> tuple[DataFrame, DataFrame]:
+        """Files and lines of the landing folder and the JSON feed.  Ids are
+        only unique in one folder, so they become pairs of a folder's number and
+        an id; of deliveries made at the same time, the feed's comes later."""
+
+        def numbered(df: DataFrame, folder: int) -> DataFrame:
+            return df.withColumn("file_id", F.struct(F.lit(folder).alias("folder"), F.col("file_id").alias("id")))
+
+        files = numbered(self.landing_files, 0).unionByName(numbered(self.feed_files, 1))
+        return files, numbered(self.file_lines, 0).unionByName(numbered(self.feed_lines, 1))
+
     @cached_property
     def winners(self) -> DataFrame:
         """The delivery in force for every lake key."""

@@ -11,11 +11,13 @@ wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfline.operators import analytics, deliveries, gold, marts, quality, star
+from shelfline.contract import SILVER_NAMES
+from shelfline.operators import analytics, deliveries, gold, marts, quality, restatements, star
 from shelfline.operators.conform import Conformance
 from shelfline.operators.layout import header_layouts as layouts_of
-from shelfline.plans import builds, loads
+from shelfline.plans import builds, formats, loads
 from shelfline.plans.inputs import load_inputs
 from shelfline.plans.workspace import Workspace, new_workspace
 from shelfline.sources import bronze, jsonlines, landing, raw
@@ -80,6 +82,12 @@ def redelivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.redelivery_report(load_inputs(spark, source_dir).landing_files)
 
 
+def identical_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries of either landing folder whose lines repeat an earlier delivery's."""
+    inputs = load_inputs(spark, source_dir)
+    return deliveries.identical_deliveries({"landing": (inputs.landing_files, inputs.file_lines), "feed": (inputs.feed_files, inputs.feed_lines)})
+
+
 def late_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deliveries that arrived after the same sender had already delivered a later month."""
     return deliveries.late_deliveries(load_inputs(spark, source_dir).winners)
@@ -156,6 +164,15 @@ def raw_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw.raw_query(spark, raw.LINES_PER_SENDER_SQL)
 
 
+def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the columnar bronze copy, then ask it with SQL what each delivered column holds."""
+    inputs = load_inputs(spark, source_dir)
+    ws = new_workspace(spark)
+    bronze.bronze_to_parquet(inputs.winners, inputs.file_lines, ws.bronze_root)
+    raw.register_bronze_view(spark, ws.bronze_root, inputs.column_aliases)
+    return raw.raw_query(spark, raw.COLUMN_PROFILE_SQL)
+
+
 # --- loads --------------------------------------------------------------------
 
 
@@ -165,6 +182,39 @@ def conform_silver_full_refresh(spark: SparkSession, source_dir: str) -> DataFra
     return silver
 
 
+def withdraw_delivery(spark: SparkSession, source_dir: str, file_ids: DataFrame | None = None) -> DataFrame:
+    """Full refresh, then take deliveries back out of silver; by default every
+    delivery that replaced an earlier one, and the latest of all."""
+    ws, _ = _refreshed(spark, source_dir)
+    inputs = load_inputs(spark, source_dir)
+    if file_ids is None:
+        replaced = landing.redelivery_report(inputs.landing_files).select(F.col("winner_file_id").alias("file_id"))
+        file_ids = replaced.union(inputs.winners.orderBy(F.desc("modified_at"), F.desc("file_id")).limit(1).select("file_id"))
+    return loads.withdraw(ws.store, file_ids, inputs.landing_files, inputs.file_lines, inputs.column_aliases)
+
+
+def add_silver_column(spark: SparkSession, source_dir: str, name: str = "discount_pct", dtype: str = "double", headers: tuple[str, ...] = ("Скидка, %",)) -> DataFrame:
+    """Full refresh, then add a column to silver and load the files that only
+    its headers had kept out."""
+    ws, _ = _refreshed(spark, source_dir)
+    inputs = load_inputs(spark, source_dir)
+    return loads.add_column(ws.store, name, dtype, headers, inputs.conformance)
+
+
+def silver_all_formats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild silver from the CSV and JSON deliveries of both landing folders,
+    the latest of each key, after checking all their headers and keys."""
+    inputs = load_inputs(spark, source_dir)
+    return formats.refresh_all_formats(new_workspace(spark).store, inputs.both_folders, inputs.column_aliases)
+
+
+def json_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys of JSON deliveries that map to no silver column, or share one with another key."""
+    inputs = load_inputs(spark, source_dir)
+    files, lines = inputs.both_folders
+    return jsonlines.key_problems(jsonlines.json_winners(files), lines, inputs.column_aliases)
+
+
 def silver_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh, then append every key's rows once more."""
     ws, _ = _refreshed(spark, source_dir)
@@ -175,16 +225,32 @@ def silver_append(spark: SparkSession, source_dir: str) -> DataFrame:
 def weekly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land deliveries in the lake, rebuild silver from the lake, rebuild the
     staging table and both marts; returns the stored product mart."""
-    inputs = load_inputs(spark, source_dir)
     ws = new_workspace(spark)
-    store = ws.store
-    store.replace("invalid_names", landing.invalid_csv_names(inputs.landing_files))
-    bronze.land_to_bronze(inputs.winners, inputs.file_lines, ws.lake_root)
-    lake = bronze.read_lake(spark, ws.lake_root)
-    stored = Conformance(bronze.lake_deliveries(lake), bronze.lake_lines(lake), inputs.column_aliases)
-    silver = loads.full_refresh(store, stored).silver
-    builds.build_marts(store, silver)
-    return store.read(builds.PRODUCT_MART)
+    _weekly_refresh(ws, load_inputs(spark, source_dir).landing_files, source_dir)
+    return ws.store.read(builds.PRODUCT_MART)
+
+
+def _weekly_refresh(ws: Workspace, landing_files: DataFrame, source_dir: str) -> None:
+    """Refresh the tables of a workspace, all or none, from the listed
+    deliveries but those withdrawn from it."""
+    inputs = load_inputs(ws.spark, source_dir)
+    winners = loads.deliveries_in_force(ws.store, landing_files)
+    bronze.land_to_bronze(winners, inputs.file_lines, ws.lake_root)
+    lake = bronze.read_lake(ws.spark, ws.lake_root)
+    in_force = bronze.lake_deliveries(lake).join(winners.select("file_id"), "file_id", "left_semi")
+    stored = Conformance(in_force, bronze.lake_lines(lake), inputs.column_aliases, files_probe=landing_files)
+    builds.refresh_tables(ws.store, stored, {"invalid_names": landing.invalid_csv_names(landing_files)})
+
+
+def refresh_restatements(spark: SparkSession, source_dir: str, cutoff: str = "2024-08-01 00:00:00+00:00") -> DataFrame:
+    """Refresh the tables with the deliveries made before ``cutoff``, then again
+    with all; the chains' months whose silver rows changed."""
+    ws = new_workspace(spark)
+    landing_files = load_inputs(spark, source_dir).landing_files
+    _weekly_refresh(ws, landing_files.where(F.col("modified_at") < F.lit(cutoff).cast("timestamp")), source_dir)
+    before = ws.store.current_version(loads.SILVER_TABLE)
+    _weekly_refresh(ws, landing_files, source_dir)
+    return restatements.restated_months(ws.store.staged(before, SILVER_NAMES), ws.store.read(loads.SILVER_TABLE))
 
 
 # --- staging and marts ---------------------------------------------------------

@@ -7,19 +7,25 @@ and listed in the ``quarantine`` report table), the rest are loaded.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shelfline.contract import PARTITION_COLUMNS, SILVER_SCHEMA
-from shelfline.operators.conform import SILVER_SQL, Conformance
+from shelfline.contract import PARTITION_COLUMNS, SILVER_NAMES, SILVER_SCHEMA
+from shelfline.operators.conform import LANDING_WINNERS_SQL, SILVER_SQL, Conformance
 from shelfline.operators.deliveries import load_candidates
+from shelfline.operators.joins import maybe_broadcast
 from shelfline.plans.store import TableStore
+from shelfline.sources.folder import read_csv_lake
+from shelfline.sources.landing import REDELIVERY_REPORT_SQL, land_winners
 
 SILVER_TABLE = "sales"
 QUARANTINE_TABLE = "quarantine"
 LEDGER_TABLE = "load_log"
+WITHDRAWN_TABLE = "withdrawn"
 BATCH_TABLE = "load_batch"
 
 
@@ -67,6 +73,13 @@ def full_refresh(store: TableStore, conformance: Conformance) -> LoadResult:
     return LoadResult(silver, quarantine)
 
 
+def conform_csv_lake(store: TableStore, root: str, aliases: DataFrame) -> LoadResult:
+    """Replace silver with the rows of an existing lake of CSV objects that lie
+    under year/month/sender below ``root``, read where they are."""
+    objects, lines = read_csv_lake(store.spark, root)
+    return full_refresh(store, Conformance(objects, lines, aliases))
+
+
 def append(store: TableStore, conformance: Conformance) -> LoadResult:
     """Append the conformed rows of the given deliveries, without removing
     anything: appending the same files twice doubles their rows."""
@@ -86,6 +99,63 @@ def replace_files(store: TableStore, conformance: Conformance) -> LoadResult:
     return LoadResult(silver, quarantine)
 
 
+def deliveries_in_force(store: TableStore, landing_files: DataFrame) -> DataFrame:
+    """Per key the latest delivery that has not been withdrawn."""
+    if store.current_version(WITHDRAWN_TABLE) is not None:
+        landing_files = landing_files.join(store.read(WITHDRAWN_TABLE), "file_id", "left_anti")
+    return land_winners(landing_files)
+
+
+def withdraw(store: TableStore, file_ids: DataFrame, landing_files: DataFrame, lines: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Take deliveries (one column, ``file_id``) back out of silver.
+
+    Each key whose delivery in force is withdrawn gets the rows of its latest
+    remaining one, or none.  Withdrawn deliveries are remembered, so that no
+    later load brings them back.  Silver is written as a new version and published
+    together with the list, so that its readers always find a whole table.
+    """
+    before = deliveries_in_force(store, landing_files).select("key", "file_id")
+    gone = file_ids.select("file_id").distinct()
+    if store.current_version(WITHDRAWN_TABLE) is not None:
+        gone = gone.union(store.read(WITHDRAWN_TABLE)).distinct()
+    remaining = land_winners(landing_files.join(gone, "file_id", "left_anti"))
+    changed = before.join(remaining.select("key", "file_id"), ["key", "file_id"], "left_anti").select("key")
+    restored = Conformance(remaining.join(changed, "key", "left_semi"), lines, aliases, files_probe=landing_files)
+    problems, checked = restored.header_problems(), changed.select(F.col("key").alias("source_file"))
+    problems = store.read(QUARANTINE_TABLE).join(checked, "source_file", "left_anti").unionByName(problems)
+    kept = store.read(SILVER_TABLE).join(maybe_broadcast(checked, landing_files), "source_file", "left_anti")
+    silver = kept.select(*SILVER_NAMES).unionByName(restored.silver)
+    store.publish({
+        QUARANTINE_TABLE: (store.stage(QUARANTINE_TABLE, problems), problems.columns),
+        SILVER_TABLE: (store.stage(SILVER_TABLE, silver, PARTITION_COLUMNS, cluster_by=("source_file",)), silver.columns),
+        WITHDRAWN_TABLE: (store.stage(WITHDRAWN_TABLE, gone), gone.columns),
+    })
+    return store.read(SILVER_TABLE)
+
+
+def add_column(store: TableStore, name: str, dtype: str, headers: Sequence[str], conformance: Conformance) -> DataFrame:
+    """Add a column (``string`` or ``double``) to silver and fill it.
+
+    Files with one of ``headers``, or the column's own name, were in quarantine,
+    as no column had that header.  Those without another problem are loaded now;
+    the rows of all other files stay where they are and have NULL in the column.
+    Repeating the call adds nothing twice.
+    """
+    known = conformance.aliases.withColumn("target_type", F.lit(dtype)).select("alias", "target", "target_type")
+    new = store.spark.createDataFrame([(header, name, dtype) for header in headers], known.schema)
+    more = {name: T.DoubleType() if dtype == "double" else T.StringType()}
+    extended = replace(conformance, aliases=known.unionByName(new), more={**conformance.more, **more})
+    version, columns = store.current_version(SILVER_TABLE), store.read(SILVER_TABLE).columns
+    if name not in store.staged(version, ["*"]).columns:
+        store.spark.sql(f"ALTER TABLE {store.qualified(version)} ADD COLUMNS (`{name}` {dtype})")
+    quarantined = store.read(QUARANTINE_TABLE).select(F.col("source_file").alias("key")).distinct()
+    held_back = replace(extended, deliveries=extended.deliveries.join(quarantined, "key", "left_semi"))
+    store.append(SILVER_TABLE, held_back.silver)
+    store.point(SILVER_TABLE, version, [*(c for c in columns if c != name), name])
+    store.replace(QUARANTINE_TABLE, held_back.header_problems())
+    return store.read(SILVER_TABLE)
+
+
 def ensure_ledger(store: TableStore, initial: DataFrame) -> None:
     """Create the ledger table from ``initial`` entries if it does not exist."""
     if store.current_version(LEDGER_TABLE) is None:
@@ -121,6 +191,8 @@ def incremental_load(store: TableStore, winners: DataFrame, lines: DataFrame, al
     it is tried again and loaded once its header is known.
     """
     ledger = store.read(LEDGER_TABLE)
+    if store.current_version(WITHDRAWN_TABLE) is not None:
+        winners = winners.join(store.read(WITHDRAWN_TABLE), "file_id", "left_anti")
     batch = store.replace(BATCH_TABLE, load_candidates(ledger, winners))
     try:
         loaded = replace_files(store, Conformance(batch, lines, aliases))
@@ -137,3 +209,11 @@ def incremental_load(store: TableStore, winners: DataFrame, lines: DataFrame, al
 # refresh holds the conformed rows once, an append of every key twice.
 FULL_REFRESH_SQL = SILVER_SQL
 APPEND_ALL_SQL = f"SELECT * FROM ({SILVER_SQL}) UNION ALL SELECT * FROM ({SILVER_SQL})"
+# Silver without the deliveries that a withdrawal takes back by default: those
+# that replaced an earlier one, and the latest of all.
+WITHDRAW_SQL = SILVER_SQL.replace(
+    "FROM landing_files",
+    f"""FROM (
+    SELECT * FROM landing_files WHERE file_id NOT IN (SELECT winner_file_id FROM ({REDELIVERY_REPORT_SQL}))
+    AND file_id <> (SELECT arg_max(file_id, (modified_at, file_id)) FROM ({LANDING_WINNERS_SQL})))""",
+)

@@ -3,7 +3,10 @@
 Each logical table is a view over a physical, versioned Parquet table.  A
 replacement writes a new version completely and only then repoints the view
 (one catalog operation), so readers see either the old rows or the new ones,
-and a failed write leaves the previous version readable.  Appends, and
+and a failed write leaves the previous version readable.  Tables that belong
+together are staged one by one and published together: what is to be published
+is noted first, in one catalog operation, and a publication that stopped after
+that is finished by the next one.  Appends, and
 replacements of the rows of a few files, go into the version the view
 currently points at, rewriting only the partitions they touch.  Old versions
 are left in place for readers that are still using them; clearing them is an
@@ -12,6 +15,7 @@ operational task.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +25,8 @@ from shelfline.operators.joins import has_at_most, maybe_broadcast
 from shelfline.session import unique_name
 
 VERSION_PROPERTY = "shelfline.version"
+STAGED_PROPERTY = "shelfline.staged."
+PENDING_VIEW = "_publishing"
 # Up to this many values to replace are matched with a literal IN list.
 MAX_LITERAL_VALUES = 10_000
 
@@ -43,15 +49,15 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
+    def properties(self, name: str) -> dict[str, str]:
+        """Properties of a view; none if it does not exist."""
+        if not self.exists(name):
+            return {}
+        return {row["key"]: row["value"] for row in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()}
+
     def current_version(self, name: str) -> str | None:
         """Physical table the view ``name`` points at, or None."""
-        if not self.exists(name):
-            return None
-        props = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
-        for row in props:
-            if row["key"] == VERSION_PROPERTY:
-                return row["value"]
-        return None
+        return self.properties(name).get(VERSION_PROPERTY)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
@@ -69,7 +75,20 @@ class TableStore:
         rebalance: bool = True,
         cluster_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Write ``df`` as a new version of ``name`` and repoint the view at it.
+        """Write ``df`` as a new version of ``name`` and repoint the view at it."""
+        self.point(name, self.stage(name, df, partition_by, rebalance, cluster_by), df.columns)
+        return self.read(name)
+
+    def stage(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        rebalance: bool = True,
+        cluster_by: Sequence[str] = (),
+    ) -> str:
+        """Write ``df`` as a new version of ``name`` that no view reads yet;
+        returns the version.
 
         With ``partition_by``, rows are rebalanced on the partition columns
         first: adaptive execution then splits hot partitions (a chain holding
@@ -80,7 +99,6 @@ class TableStore:
         """
         self.ensure_database()
         version = unique_name(f"{name}__v")
-        columns = df.columns
         out = df.hint("rebalance", *partition_by) if (partition_by and rebalance) else df
         if cluster_by:
             out = out.sortWithinPartitions(*partition_by, *cluster_by)
@@ -88,13 +106,43 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(version))
+        return version
+
+    def staged(self, version: str, columns: Sequence[str]) -> DataFrame:
+        """Rows of a version, whether or not a view reads it."""
+        return self.spark.table(self.qualified(version)).select(*columns)
+
+    def point(self, name: str, version: str, columns: Sequence[str]) -> None:
+        """Make the view ``name`` read these columns of a version."""
         select = ", ".join(f"`{c}`" for c in columns)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(name)} "
             f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}') "
             f"AS SELECT {select} FROM {self.qualified(version)}"
         )
-        return self.read(name)
+
+    def publish(self, staged: dict[str, tuple[str, Sequence[str]]]) -> None:
+        """Point several views at their staged versions, all or none.
+
+        ``staged`` maps names to version and columns.  The list is stored as
+        properties of one small view before any table's view changes.
+        """
+        self.finish_publishing()
+        notes = ", ".join(
+            f"{_sql_literal(STAGED_PROPERTY + name)} = {_sql_literal(json.dumps([version, list(columns)]))}"
+            for name, (version, columns) in staged.items()
+        )
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(PENDING_VIEW)} TBLPROPERTIES ({notes}) AS SELECT 1 AS pending")
+        self.finish_publishing()
+
+    def finish_publishing(self) -> None:
+        """Carry out what a publication has noted, if there is any."""
+        notes = self.properties(PENDING_VIEW)
+        for key, value in notes.items():
+            if key.startswith(STAGED_PROPERTY):
+                self.point(key.removeprefix(STAGED_PROPERTY), *json.loads(value))
+        if notes:
+            self.spark.sql(f"DROP VIEW {self.qualified(PENDING_VIEW)}")
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append ``df`` (matched by column name) to the current version."""
@@ -102,7 +150,9 @@ class TableStore:
         if version is None:
             raise ValueError(f"table {self.database}.{name} does not exist")
         target = self.spark.table(self.qualified(version))
-        df.select(*target.columns).write.insertInto(self.qualified(version), overwrite=False)
+        partitions = [c.name for c in self.spark.catalog.listColumns(self.qualified(version)) if c.isPartition]
+        rows = df.select(*target.columns)
+        (rows.hint("rebalance", *partitions) if partitions else rows).write.insertInto(self.qualified(version), overwrite=False)
         return self.read(name)
 
     def table_location(self, table: str) -> str:

@@ -133,8 +133,8 @@ def _header_plans(deliveries: DataFrame, lines: DataFrame, max_broadcast_rows: i
     position of its last occurrence (a later identical name wins)."""
     few = has_at_most(deliveries, max_broadcast_rows)
     files = deliveries.select("file_id", "key")
-    headers = file_headers(F.broadcast(files) if few else files, lines).select(
-        "file_id", F.col("key").alias("source_file"), csv_fields(F.col("header_line")).alias("header_cells")
+    headers = file_headers(files, lines, few).select(
+        "file_id", "header_no", F.col("key").alias("source_file"), csv_fields(F.col("header_line")).alias("header_cells")
     )
     names = header_names(F.col("header_cells"))
     size = F.size(names)
@@ -144,6 +144,7 @@ def _header_plans(deliveries: DataFrame, lines: DataFrame, max_broadcast_rows: i
     )
     plans = headers.select(
         "file_id",
+        "header_no",
         "source_file",
         "header_cells",
         F.transform(kept, lambda i: F.element_at(names, i + 1)).alias("kept_names"),
@@ -158,7 +159,7 @@ def data_cells(deliveries: DataFrame, lines: DataFrame, max_broadcast_rows: int
     the line's raw CSV fields."""
     plans, few = _header_plans(deliveries, lines, max_broadcast_rows)
     data = lines.where((F.col("line_no") > 1) & ~is_blank(F.col("text")))
-    return data.join(F.broadcast(plans) if few else plans, "file_id").select(
+    return data.join(F.broadcast(plans) if few else plans, "file_id").where("line_no > header_no").select(
         "source_file", "line_no", "header_cells", "kept_names", "kept_positions", csv_raw_fields(F.col("text")).alias("cells")
     )
 
@@ -254,7 +255,7 @@ CSV_CELLS_SQL = with_headers(
     f"""
 SELECT l.key AS source_file, l.line_no, h.position, h.header,
        nullif({sql_unquote('l.f[h.position + 1]')}, '') AS value
-FROM (SELECT *, {sql_fields('text')} AS f FROM lines WHERE line_no > 1 AND {sql_trim('text')} <> '') l
+FROM (SELECT *, {sql_fields('text')} AS f FROM lines WHERE line_no > header_no AND {sql_trim('text')} <> '') l
 JOIN header_cells h USING (file_id)
 """
 )
@@ -264,8 +265,8 @@ HEADER_LAYOUTS_SQL = with_headers(
 SELECT header_line, count(*) AS files, sum(data_lines)::BIGINT AS data_lines FROM (
     SELECT h.file_id, CASE WHEN starts_with(h.text, chr(65279)) THEN substr(h.text, 2) ELSE h.text END AS header_line,
            (SELECT count(*) FROM file_lines x
-            WHERE x.file_id = h.file_id AND x.line_no > 1 AND {sql_trim('x.text')} <> '') AS data_lines
-    FROM lines h WHERE h.line_no = 1
-) WHERE header_line <> '' GROUP BY 1
+            WHERE x.file_id = h.file_id AND x.line_no > h.header_no AND {sql_trim('x.text')} <> '') AS data_lines
+    FROM lines h WHERE h.line_no = h.header_no
+) GROUP BY 1
 """
 )

@@ -39,31 +39,68 @@ def plain_number(value: F.Column, text: F.Column) -> F.Column:
     """A JSON number that the parser wrote with an exponent (``1.0E7``), as plain
     decimal text; strings that look like that stay as written."""
     is_number = value.rlike(r"^-?[0-9]\.[0-9]+E-?[0-9]+$") & ~F.contains(text, F.concat(F.lit('"'), value, F.lit('"')))
-    digits = value.cast("double").cast("decimal(38,12)").cast("string")
+    digits = value.cast("double").try_cast("decimal(38,12)").cast("string")  # NULL where it does not fit
     short = F.regexp_replace(F.regexp_replace(digits, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
     return F.when(is_number & (value.cast("double") == short.cast("double")), short).otherwise(value)
 
 
-def json_to_silver(winners: DataFrame, file_lines: DataFrame, aliases: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Silver rows of the given JSON deliveries (``key, file_id``).
-
-    Values are read as text: strings as written, numbers as their JSON text,
-    so numbers keep their value in double columns.  ``year``/``month`` come
-    from the period when the object has a period key, else from the file key.
-    """
+def json_objects(winners: DataFrame, file_lines: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """(key, text, obj) for each line of the given deliveries that is one JSON
+    object, its values as text."""
     files = winners.select("file_id", "key")
     lines = file_lines.where(~is_blank(F.col("text"))).join(maybe_broadcast(files, max_rows=max_broadcast_rows), "file_id")
     text = trim_spaces(strip_bom(F.col("text")))
-    parsed = (
+    return (
         lines.select("key", text.alias("text"))
         .where(F.col("text").startswith("{") & F.col("text").endswith("}"))
-        .select("key", "text", F.from_json("text", "map<string,string>", {"mode": "PERMISSIVE"}).alias("obj"))
+        # as the only element of an array, a line with a second value is no object
+        .select("key", "text", F.from_json(F.concat(F.lit("["), "text", F.lit("]")), "array<map<string,string>>").alias("objects"))
+        .where(F.size("objects") == 1)
+        .select("key", "text", F.get("objects", F.lit(0)).alias("obj"))
         .where(F.col("obj").isNotNull())
     )
 
+
+def key_problems(winners: DataFrame, file_lines: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Keys of the given JSON deliveries that no silver column has, and keys
+    that share a column with another one of their delivery.
+
+    ``objects`` counts the objects that hold an unknown key, and for a shared
+    column those that hold another key of that column too.  Objects are
+    counted by the keys they have, and only these few combinations are compared.
+    """
+    sets = json_objects(winners, file_lines).groupBy(
+        F.col("key").alias("source_file"), F.array_sort(F.array_distinct(F.map_keys("obj"))).alias("keys")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    lookup = maybe_broadcast(alias_lookup(aliases), aliases, ALIAS_ROWS_BOUND)
+    keys = sets.select("source_file", "keys", "n", F.explode("keys").alias("json_key")).withColumn("norm", normalize_header(F.col("json_key")))
+    mapped = keys.join(lookup, "norm", "left")
+    in_object = mapped.where("target is not null").groupBy("source_file", "keys", "target").agg((F.count(F.lit(1)) > 1).alias("meets"))
+    counted = mapped.join(in_object, ["source_file", "keys", "target"], "left").groupBy("source_file", "json_key", "target").agg(
+        F.sum("n").alias("holding"), F.coalesce(F.sum(F.when(F.col("meets"), F.col("n"))), F.lit(0)).alias("meeting")
+    )
+    shared = counted.where("target is not null").groupBy("source_file", "target").agg(F.count(F.lit(1)).alias("names")).where("names > 1")
+    problems = counted.join(shared, ["source_file", "target"], "left").where("target is null or names is not null")
+    unknown = F.col("target").isNull()
+    return problems.select(
+        "source_file",
+        "json_key",
+        "target",
+        F.when(unknown, "unknown").otherwise("duplicate_target").alias("problem"),
+        F.when(unknown, F.col("holding")).otherwise(F.col("meeting")).alias("objects"),
+    )
+
+
+def json_to_silver(winners: DataFrame, file_lines: DataFrame, aliases: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Silver rows of the given JSON deliveries (``key, file_id``).
+
+    Values are read as text: strings as written, numbers as their JSON text,
+    so numbers keep their value in double columns.  ``year``/``month`` come
+    from the period when the object has a period key, else from the file key.
+    """
     lookup = alias_map(aliases)
     entries = F.map_entries("obj")
-    targeted = parsed.select(
+    targeted = json_objects(winners, file_lines, max_broadcast_rows).select(
         "key",
         F.transform(entries, lambda e: F.try_element_at(lookup, normalize_header(e["key"]))).alias("targets"),
         F.transform(entries, lambda e: plain_number(e["value"], F.col("text"))).alias("values"),
@@ -87,7 +124,8 @@ _JSON_RAW = ",\n        ".join(
     f"nullif(first(value ORDER BY idx) FILTER (WHERE target = '{c}'), '') AS {c}" for c in MAPPED_COLUMNS
 )
 
-JSON_TO_SILVER_SQL = f"""
+# JSON deliveries, their objects, and the keys of each with their silver column.
+JSON_KEYS_SQL = f"""
 WITH winners AS (
     SELECT * FROM (
         SELECT file_id, modified_at,
@@ -112,9 +150,13 @@ aliases AS (
     ) GROUP BY norm
 ),
 mapped AS (
-    SELECT e.file_id, e.line_no, e.idx, a.target, e.j ->> ('$."' || e.name || '"') AS value
+    SELECT e.file_id, e.line_no, e.idx, e.name, a.target, e.j ->> ('$."' || e.name || '"') AS value
     FROM entries e JOIN aliases a ON a.norm = lower({sql_trim('e.name')})
-),
+)
+"""
+
+JSON_TO_SILVER_SQL = f"""
+{JSON_KEYS_SQL},
 raw AS (
     SELECT o.key, {KEY_YEAR_SQL.format(k='o.key')} AS key_year, {KEY_MONTH_SQL.format(k='o.key')} AS key_month,
         coalesce(bool_or(m.target = 'period'), false) AS has_period,

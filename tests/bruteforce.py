@@ -24,7 +24,7 @@ SILVER = [
     "address", "distribution_center", "trade_point",
 ]
 MEASURES = ("sales_units", "sales_rub", "sales_tons", "cost_rub")
-NUMBER = re.compile(r"[+-]?(\d+(\.\d+)?|\.\d+)([eE][+-]?\d+)?", re.ASCII)
+NUMBER = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?", re.ASCII)
 
 
 def name_key(name: str, ext: str = ".csv"):
@@ -118,7 +118,9 @@ def conform(landing, lines, aliases):
     rows = []
     for key, f in winners(landing).items():
         flines = sorted(by_file.get(f["file_id"], []))
-        if not flines or flines[0][0] != 1:
+        while flines and flines[0][1].strip() == "":
+            flines.pop(0)
+        if not flines:
             continue
         header = flines[0][1].lstrip("﻿") if flines[0][1].startswith("﻿") else flines[0][1]
         targets = header_targets(header, amap)

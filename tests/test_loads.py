@@ -151,11 +151,12 @@ def test_delivery_without_lines_stays_in_the_lake(spark, tmp_path):
 
 def test_json_numbers_are_plain_text_in_string_columns(spark):
     lf, fl = landing(spark, {1: ("okey_may_2024.json", T0, [
-        '\ufeff{"Brand": 12345678.5, "Sales Units": 1e7}', '{"Brand": "1.0E7"}', '{"Brand": "A"} x', '[1]', 'text',
+        '\ufeff{"Brand": 12345678.5, "Sales Units": 1e7}', '{"Brand": "1.0E7"}', '{"Sales Units": 1e30, "Brand": "big"}', '{"Brand": "two"} {"Brand": "objects"}', '{"Brand": "A"} x', '[1]', 'text',
     ])})
     rows = jsonlines.json_to_silver(jsonlines.json_winners(lf), fl, aliases(spark)).collect()
-    assert sorted((r["brand"], r["sales_units"]) for r in rows if r["sales_units"]) == [("12345678.5", 1e7)]
-    assert sorted(r["brand"] for r in rows) == ["1.0E7", "12345678.5"]
+    assert sorted((r["brand"], r["sales_units"]) for r in rows if r["sales_units"]) == [("12345678.5", 1e7), ("big", 1e30)]
+    assert sorted(r["brand"] for r in rows) == ["1.0E7", "12345678.5", "big"]
+    assert {r["sales_units"] for r in rows if r["brand"] == "big"} == {1e30}
 
 
 def _deliveries(spark, files):
@@ -255,3 +256,20 @@ def test_approximate_reports_stay_within_their_error(spark):
             assert got in values
             ranks = [i for i, v in enumerate(values) if v == got]
             assert min(abs(i - exact_rank) for i in ranks) <= max(1, 0.01 * len(values))
+
+
+def test_header_is_the_first_line_that_is_not_blank(spark):
+    late = {
+        1: ("okey_september_2024.csv", T0, ["", "  ", ",Сеть,Бренд,Sales Units", "0,Окей,A,1.", "", "1,Окей,B,.5"]),
+        2: ("lenta_may_2024.csv", T0, ["﻿", "Сеть,Бренд", "Лента,C"]),
+        3: ("blank_may_2024.csv", T0, ["", " "]),
+    }
+    for few in (200_000, 0):
+        found = conformance(spark, late)
+        found.max_broadcast_rows = few
+        rows = {(r.source_file, r.brand): r.sales_units for r in found.silver.collect()}
+        assert rows == {("2024/september/okey", "A"): 1.0, ("2024/september/okey", "B"): 0.5, ("2024/may/lenta", "C"): None}
+        assert found.header_problems().count() == 0
+    lf, fl = landing(spark, late)
+    cells = bronze.csv_cells(land_winners(lf), fl).where("header = 'Бренд'").collect()
+    assert sorted((r.line_no, r.header, r.value) for r in cells) == [(3, "Бренд", "C"), (4, "Бренд", "A"), (6, "Бренд", "B")]
