@@ -79,6 +79,40 @@ def chain_year_over_year(sales: DataFrame) -> DataFrame:
     )
 
 
+def sales_change_drivers(sales: DataFrame) -> DataFrame:
+    """Each chain's revenue change against the same month a year earlier.
+
+    Products with units in both months change by volume, at the earlier price,
+    and by price, at the later volume; all others by assortment.  Each month
+    counts once as itself and once as the year before another, so both years of
+    a product meet in one aggregation.
+    """
+    units, rub = F.col("sales_units"), F.col("sales_rub")
+    finite = (F.abs(units) < float("inf")) & (F.abs(rub) < float("inf"))
+    monthly = _dated(sales).where(finite).groupBy("retail_chain", "year", "month", "product_name").agg(F.sum(units).alias("u"), F.sum(rub).alias("r"))
+    sides = F.array(*(F.struct((F.col("year") + years).alias("year"), F.lit(years == 0).alias("now")) for years in (0, 1)))
+    both = monthly.select("retail_chain", "month", "product_name", "u", "r", F.inline(sides))
+
+    def side(value: str, now: bool) -> F.Column:
+        return F.sum(F.when(F.col("now") == now, F.col(value))).alias(f"{value}{int(now)}")
+
+    products = both.groupBy("retail_chain", "year", "month", "product_name").agg(*(side(v, now) for v in ("u", "r") for now in (False, True)))
+    u0, u1, r0, r1 = (F.col(c) for c in ("u0", "u1", "r0", "r1"))
+    before, after = F.coalesce(r0, F.lit(0.0)), F.coalesce(r1, F.lit(0.0))
+    comparable = F.coalesce((u0 > 0) & (u1 > 0), F.lit(False))
+    return (
+        products.groupBy("retail_chain", "year", "month")
+        .agg(
+            F.sum(r0).alias("rub_before"),
+            F.sum(r1).alias("rub_after"),
+            F.sum(F.when(comparable, r1 - u1 * r0 / u0).otherwise(0.0)).alias("price_effect"),
+            F.sum(F.when(comparable, (u1 - u0) * r0 / u0).otherwise(0.0)).alias("volume_effect"),
+            F.sum(F.when(comparable, 0.0).otherwise(after - before)).alias("assortment_effect"),
+        )
+        .where("rub_before is not null and rub_after is not null")
+    )
+
+
 def rolling_three_month_sales(sales: DataFrame) -> DataFrame:
     """Chain revenue over this calendar month and the two before it."""
     monthly = _monthly_revenue(sales, "retail_chain")
@@ -406,3 +440,23 @@ FROM (
 ) GROUP BY chain, year, month
 """
 )
+
+SALES_CHANGE_DRIVERS_SQL = with_silver(
+    """,
+products AS (
+    SELECT retail_chain, year, month, product_name, sum(sales_units) AS u, sum(sales_rub) AS r FROM silver
+    WHERE year IS NOT NULL AND month IS NOT NULL AND isfinite(sales_units) AND isfinite(sales_rub) GROUP BY ALL
+),
+pairs AS (
+    SELECT coalesce(a.retail_chain, b.retail_chain) AS retail_chain, coalesce(a.year, b.year + 1) AS year, coalesce(a.month, b.month) AS month,
+           b.u AS u0, a.u AS u1, b.r AS r0, a.r AS r1, coalesce(b.u > 0 AND a.u > 0, false) AS comparable
+    FROM products a FULL JOIN products b ON a.retail_chain IS NOT DISTINCT FROM b.retail_chain AND a.year = b.year + 1
+         AND a.month = b.month AND a.product_name IS NOT DISTINCT FROM b.product_name
+)
+SELECT retail_chain, year, month, sum(r0) AS rub_before, sum(r1) AS rub_after,
+       coalesce(sum(r1 - u1 * r0 / u0) FILTER (WHERE comparable), 0) AS price_effect,
+       coalesce(sum((u1 - u0) * r0 / u0) FILTER (WHERE comparable), 0) AS volume_effect,
+       coalesce(sum(coalesce(r1, 0) - coalesce(r0, 0)) FILTER (WHERE NOT comparable), 0) AS assortment_effect
+FROM pairs GROUP BY ALL HAVING count(r0) > 0 AND count(r1) > 0
+"""
+)

@@ -66,6 +66,12 @@ def layout_cells(header_lines: DataFrame, aliases: DataFrame) -> DataFrame:
     """
     layouts = header_lines.select("header_line").distinct()
     cells = layouts.select("header_line", F.posexplode(csv_fields(F.col("header_line"))).alias("position", "header"))
+    return map_cells(cells, aliases)
+
+
+def map_cells(cells: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Header cells (header_line, position, header) with their target column.
+    ``header_line`` can be anything that tells layouts apart."""
     cells = cells.withColumn("norm", normalize_header(F.col("header")))
     lookup = maybe_broadcast(alias_lookup(aliases), aliases, ALIAS_ROWS_BOUND)
     joined = cells.join(lookup, "norm", "left")

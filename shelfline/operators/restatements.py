@@ -11,38 +11,31 @@ from shelfline.operators.conform import SILVER_SQL
 GROUP = ("retail_chain", "year", "month")
 
 
-def content_sums(columns: list[str]) -> list[F.Column]:
-    """Two sums that tell whether groups hold the same rows, in any order.
-
-    Each row counts with two 64-bit hashes of its values and of which of them
-    are NULL, so repeated rows count as often as they occur.  Sums combine
-    map-side, so no row travels.
-    """
-    values = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
-    return [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")).alias(f"content_{seed}") for seed in (1, 2)]
-
-
 def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
     """Chains' months whose silver rows differ between two versions, with the
-    rows and revenue of each; ``change`` is new, gone or restated."""
-
-    def summed(sales: DataFrame, side: str) -> DataFrame:
-        groups = sales.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("rows"), F.sum("sales_rub").alias("rub"), *content_sums(SILVER_NAMES))
-        return groups.select(*GROUP, F.struct("rows", "rub", "content_1", "content_2").alias(side))
+    rows and revenue of each; ``change`` is new, gone or restated.
 
-    old, new = summed(before, "old"), summed(after, "new")
-    same_group = [old[c].eqNullSafe(new[c]) for c in GROUP]
-    both = old.join(new, same_group, "full_outer")
-    changed = both.where(~F.struct("old.content_1", "old.content_2", "old.rows").eqNullSafe(F.struct("new.content_1", "new.content_2", "new.rows")))
-    change = F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "gone").otherwise("restated")
-    return changed.select(
-        *(F.when(F.col("new").isNull(), old[c]).otherwise(new[c]).alias(c) for c in GROUP),
-        F.coalesce("old.rows", F.lit(0)).alias("rows_before"),
-        F.coalesce("new.rows", F.lit(0)).alias("rows_after"),
-        F.col("old.rub").alias("rub_before"),
-        F.col("new.rub").alias("rub_after"),
-        change.alias("change"),
+    A row is two 64-bit hashes of its values and of which of them are NULL.
+    They are added for the later version and subtracted for the earlier one, so
+    that only months with the same rows, each as often, come to zero.  Sums
+    combine map-side: no row travels, however many a month has.
+    """
+    values = [F.col(c) for c in SILVER_NAMES] + [F.col(c).isNull() for c in SILVER_NAMES]
+
+    def signed(sales: DataFrame, sign: int) -> DataFrame:
+        hashes = [(sign * F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")).alias(f"hash{seed}") for seed in (1, 2)]
+        return sales.select(*GROUP, "sales_rub", F.lit(sign > 0).alias("later"), *hashes)
+
+    later = F.col("later")
+    months = signed(before, -1).unionByName(signed(after, 1)).groupBy(*GROUP).agg(
+        F.count_if(~later).alias("rows_before"),
+        F.count_if(later).alias("rows_after"),
+        F.sum(F.when(~later, F.col("sales_rub"))).alias("rub_before"),
+        F.sum(F.when(later, F.col("sales_rub"))).alias("rub_after"),
+        ((F.sum("hash1") != 0) | (F.sum("hash2") != 0)).alias("differs"),
     )
+    change = F.when(F.col("rows_before") == 0, "new").when(F.col("rows_after") == 0, "gone").otherwise("restated")
+    return months.where("differs or rows_before != rows_after").drop("differs").withColumn("change", change)
 
 
 def restatements_sql(cutoff: str) -> str:

@@ -60,8 +60,7 @@ def land_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = new_workspace(spark)
     ws.store.replace("invalid_names", landing.invalid_csv_names(inputs.landing_files))
     bronze.land_to_bronze(inputs.winners, inputs.file_lines, ws.lake_root)
-    stored = bronze.lake_deliveries(bronze.read_lake(spark, ws.lake_root))
-    return stored.select("key", "file_id", "file_name", "size_bytes", "modified_at")
+    return bronze.lake_deliveries(spark, ws.lake_root)
 
 
 def lake_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,7 +68,7 @@ def lake_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     inputs = load_inputs(spark, source_dir)
     ws = new_workspace(spark)
     bronze.land_to_bronze(inputs.winners, inputs.file_lines, ws.lake_root)
-    return bronze.lake_manifest(bronze.read_lake(spark, ws.lake_root))
+    return bronze.lake_manifest(spark, ws.lake_root)
 
 
 def key_period(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -134,7 +133,7 @@ def bronze_to_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
     inputs = load_inputs(spark, source_dir)
     ws = new_workspace(spark)
     bronze.bronze_to_parquet(inputs.winners, inputs.file_lines, ws.bronze_root)
-    return bronze.read_bronze(spark, ws.bronze_root)
+    return bronze.read_bronze(spark, ws.bronze_root).drop("header")
 
 
 def conform_from_bronze_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,6 +192,13 @@ def withdraw_delivery(spark: SparkSession, source_dir: str, file_ids: DataFrame
     return loads.withdraw(ws.store, file_ids, inputs.landing_files, inputs.file_lines, inputs.column_aliases)
 
 
+def audited_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check every delivery's content, then rebuild silver from each key's latest
+    accepted one; returns the stored report on all deliveries."""
+    inputs = load_inputs(spark, source_dir)
+    return loads.audited_refresh(new_workspace(spark).store, inputs.landing_files, inputs.file_lines, inputs.column_aliases)
+
+
 def add_silver_column(spark: SparkSession, source_dir: str, name: str = "discount_pct", dtype: str = "double", headers: tuple[str, ...] = ("Скидка, %",)) -> DataFrame:
     """Full refresh, then add a column to silver and load the files that only
     its headers had kept out."""
@@ -236,9 +242,9 @@ def _weekly_refresh(ws: Workspace, landing_files: DataFrame, source_dir: str) ->
     inputs = load_inputs(ws.spark, source_dir)
     winners = loads.deliveries_in_force(ws.store, landing_files)
     bronze.land_to_bronze(winners, inputs.file_lines, ws.lake_root)
-    lake = bronze.read_lake(ws.spark, ws.lake_root)
-    in_force = bronze.lake_deliveries(lake).join(winners.select("file_id"), "file_id", "left_semi")
-    stored = Conformance(in_force, bronze.lake_lines(lake), inputs.column_aliases, files_probe=landing_files)
+    lines = bronze.lake_lines(bronze.read_lake(ws.spark, ws.lake_root))
+    in_force = bronze.lake_deliveries(ws.spark, ws.lake_root).join(winners.select("file_id"), "file_id", "left_semi")
+    stored = Conformance(in_force, lines, inputs.column_aliases, files_probe=landing_files)
     builds.refresh_tables(ws.store, stored, {"invalid_names": landing.invalid_csv_names(landing_files)})
 
 
@@ -475,6 +481,11 @@ def chain_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.chain_year_over_year(_silver(spark, source_dir))
 
 
+def sales_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chain revenue change against a year earlier, by price, volume and assortment."""
+    return analytics.sales_change_drivers(_silver(spark, source_dir))
+
+
 def rolling_three_month_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chain revenue over each calendar month and the two before it."""
     return analytics.rolling_three_month_sales(_silver(spark, source_dir))

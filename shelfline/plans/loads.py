@@ -14,18 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfline.contract import PARTITION_COLUMNS, SILVER_NAMES, SILVER_SCHEMA
-from shelfline.operators.conform import LANDING_WINNERS_SQL, SILVER_SQL, Conformance
+from shelfline.contract import MEASURE_COLUMNS, PARTITION_COLUMNS, SILVER_NAMES, SILVER_SCHEMA
+from shelfline.operators.conform import LANDING_WINNERS_SQL, RAW_PREFIX, SILVER_SQL, Conformance
 from shelfline.operators.deliveries import load_candidates
 from shelfline.operators.joins import maybe_broadcast
+from shelfline.operators.quality import file_line_stats
 from shelfline.plans.store import TableStore
 from shelfline.sources.folder import read_csv_lake
-from shelfline.sources.landing import REDELIVERY_REPORT_SQL, land_winners
+from shelfline.sources.landing import REDELIVERY_REPORT_SQL, land_winners, valid_deliveries
 
 SILVER_TABLE = "sales"
 QUARANTINE_TABLE = "quarantine"
 LEDGER_TABLE = "load_log"
 WITHDRAWN_TABLE = "withdrawn"
+AUDIT_TABLE = "delivery_audit"
+MAX_LOST = 0.02  # share of a column's cells that a good delivery may lose
 BATCH_TABLE = "load_batch"
 
 
@@ -133,6 +136,54 @@ def withdraw(store: TableStore, file_ids: DataFrame, landing_files: DataFrame, l
     return store.read(SILVER_TABLE)
 
 
+def audit_deliveries(conformance: Conformance, max_lost: float = MAX_LOST) -> DataFrame:
+    """One row per delivery with its rows, the largest share of a column's cells
+    that conformance would lose, and a verdict: header, empty, lost_values or
+    accepted; ``in_force`` marks the latest accepted one of each key."""
+    lost_shares = [
+        F.try_divide(F.count_if(F.col(RAW_PREFIX + c).isNotNull() & F.col(c).isNull()), F.count(RAW_PREFIX + c))
+        for c in (*MEASURE_COLUMNS, "period")
+    ]
+    loaded = conformance.silver_with_raw().groupBy("file_id").agg(F.greatest(*lost_shares).alias("lost_share"))
+    stats = file_line_stats(conformance.lines).select("file_id", F.col("data_lines").alias("rows"))
+    held_back = conformance.quarantined_files().select("file_id", F.lit(True).alias("_bad"))
+    audited = conformance.deliveries.join(stats, "file_id", "left").join(loaded, "file_id", "left").join(held_back, "file_id", "left")
+    rows = F.coalesce("rows", F.lit(0))
+    verdict = (
+        F.when(F.col("_bad"), "header").when(rows == 0, "empty").when(F.col("lost_share") > max_lost, "lost_values").otherwise("accepted")
+    )
+    audited = audited.select("file_id", "key", "modified_at", rows.alias("rows"), "lost_share", verdict.alias("verdict"))
+    last = audited.where("verdict = 'accepted'").groupBy("key").agg(F.max(F.struct("modified_at", "file_id"))["file_id"].alias("_last"))
+    return audited.join(last, "key", "left").select(
+        "file_id",
+        F.col("key").alias("source_file"),
+        "rows",
+        "lost_share",
+        "verdict",
+        F.coalesce(F.col("file_id") == F.col("_last"), F.lit(False)).alias("in_force"),
+    )
+
+
+def audited_refresh(store: TableStore, landing_files: DataFrame, lines: DataFrame, aliases: DataFrame, max_lost: float = MAX_LOST) -> DataFrame:
+    """Replace silver with the latest delivery of each key that passes the audit.
+
+    All deliveries are audited, so that one held back leaves the last good one
+    in force.  The report is written first and decides what is loaded; it and
+    silver are published together.
+    """
+    deliveries = valid_deliveries(landing_files)
+    report = audit_deliveries(Conformance(deliveries, lines, aliases, files_probe=landing_files), max_lost)
+    store.ensure_database()
+    audit = store.stage(AUDIT_TABLE, report), report.columns
+    in_force = deliveries.join(store.staged(*audit).where("in_force").select("file_id"), "file_id", "left_semi")
+    silver = Conformance(in_force, lines, aliases, files_probe=landing_files).silver
+    store.publish({
+        AUDIT_TABLE: audit,
+        SILVER_TABLE: (store.stage(SILVER_TABLE, silver, PARTITION_COLUMNS, cluster_by=("source_file",)), silver.columns),
+    })
+    return store.read(AUDIT_TABLE)
+
+
 def add_column(store: TableStore, name: str, dtype: str, headers: Sequence[str], conformance: Conformance) -> DataFrame:
     """Add a column (``string`` or ``double``) to silver and fill it.
 

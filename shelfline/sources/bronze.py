@@ -2,10 +2,11 @@
 
 ``land_to_bronze`` stores each winning delivery's lines, uninterpreted, under
 ``<lake>/year_part=<y>/month_part=<m>/sender_part=<s>/`` as Parquet
-(``file_id, file_name, size_bytes, modified_at, line_no, text``).  Empty files
-are stored as one row without a line so the lake lists them too.  A rerun
+(``file_id, file_name, size_bytes, modified_at, line_no, text``).  A rerun
 overwrites only the keys it writes (dynamic partition overwrite), so a newer
-delivery of a key replaces the older one and other keys stay.
+delivery of a key replaces the older one and other keys stay.  What each landing
+stored is noted in a small index beside the lines, from which the lake is
+listed; it also has the deliveries without lines.
 
 ``bronze_to_parquet`` stores every data line as a map from header name to raw
 cell text, so silver can be rebuilt after a mapping change without parsing CSV
@@ -21,11 +22,12 @@ from pyspark.sql import types as T
 from shelfline.functions.text import cell_at_sql, csv_fields, csv_raw_fields, trim_spaces
 from shelfline.operators.conform import typed_sql_columns
 from shelfline.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most, maybe_broadcast
-from shelfline.operators.layout import ALIAS_ROWS_BOUND, alias_lookup, file_headers, is_blank, normalize_header
+from shelfline.operators.layout import file_headers, is_blank, layout_plans, layout_problems, map_cells
 from shelfline.contract import MAPPED_COLUMNS
 from shelfline.functions.keys import key_month_sql, key_year_sql
 from shelfline.operators.conform import sql_fields, sql_trim, sql_unquote, with_headers
 
+INDEX_FOLDER = "_objects"  # Spark leaves it out when it reads the lines
 KEY_PARTS = ("year_part", "month_part", "sender_part")
 
 LAKE_SCHEMA = T.StructType(
@@ -44,6 +46,7 @@ BRONZE_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
         T.StructField("line_no", T.IntegerType()),
+        T.StructField("header", T.ArrayType(T.StringType())),
         T.StructField("cells", T.MapType(T.StringType(), T.StringType())),
         *[T.StructField(p, T.StringType()) for p in KEY_PARTS],
     ]
@@ -73,7 +76,8 @@ def _overwrite_keys(df: DataFrame, path: str) -> None:
 def land_to_bronze(winners: DataFrame, file_lines: DataFrame, lake_root: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Store each winning delivery's lines under its key; returns the winners.
 
-    ``winners`` has one row per key (``key, file_id, file_name, size_bytes,
+    Lines are written before the index, so a landing that stopped half-way is
+    not listed and can be repeated.  ``winners`` has one row per key (``key, file_id, file_name, size_bytes,
     modified_at``).  The lines are joined to the winners (broadcast when the
     number of keys is proven small), so superseded deliveries are never read
     into the lake.
@@ -82,41 +86,34 @@ def land_to_bronze(winners: DataFrame, file_lines: DataFrame, lake_root: str, ma
     lines = file_lines.join(maybe_broadcast(meta, max_rows=max_broadcast_rows), "file_id").select(
         "file_id", "file_name", "size_bytes", "modified_at", "line_no", "text", *_key_parts(F.col("key"))
     )
-    # a delivery without lines gets one marker row, so that the lake lists it
-    with_lines = maybe_broadcast(file_lines.join(maybe_broadcast(meta, max_rows=max_broadcast_rows), "file_id", "left_semi").select("file_id").distinct())
-    empty = meta.join(with_lines, "file_id", "left_anti").select(
-        "file_id",
-        "file_name",
-        "size_bytes",
-        "modified_at",
-        F.lit(None).cast("int").alias("line_no"),
-        F.lit(None).cast("string").alias("text"),
-        *_key_parts(F.col("key")),
-    )
-    _overwrite_keys(lines.unionByName(empty), lake_root)
+    _overwrite_keys(lines, lake_root)
+    landed = meta.withColumn("landed_at", F.current_timestamp())
+    landed.coalesce(1).write.mode("append").parquet(f"{lake_root}/{INDEX_FOLDER}")
     return meta
 
 
 def read_lake(spark: SparkSession, lake_root: str) -> DataFrame:
-    """The stored objects' lines with their key (marker rows of empty files
-    have a NULL line_no)."""
+    """The stored objects' lines with their key.  After a delivery without lines
+    its key still has those of the one before, whose ``file_id`` is not listed."""
     return spark.read.schema(LAKE_SCHEMA).parquet(lake_root).withColumn("key", _key_of_parts())
 
 
-def lake_deliveries(lake: DataFrame) -> DataFrame:
-    """One row per stored object: key, file_id, file_name, size_bytes, modified_at."""
-    return lake.groupBy("key", "file_id", "file_name", "size_bytes", "modified_at").agg(F.count(F.lit(1)).alias("_n")).drop("_n")
+def lake_deliveries(spark: SparkSession, lake_root: str) -> DataFrame:
+    """One row per stored object, as last landed: key, file_id, file_name,
+    size_bytes, modified_at.  Reads no lines."""
+    landings = spark.read.parquet(f"{lake_root}/{INDEX_FOLDER}")
+    last = F.max_by(F.struct("file_id", "file_name", "size_bytes", "modified_at"), F.struct("landed_at", "modified_at", "file_id"))
+    return landings.groupBy("key").agg(last.alias("last")).select("key", "last.*")
 
 
-def lake_manifest(lake: DataFrame) -> DataFrame:
+def lake_manifest(spark: SparkSession, lake_root: str) -> DataFrame:
     """Every stored object with its key, size and the three key segments."""
-    objects = lake.groupBy(*KEY_PARTS, "size_bytes").agg(F.count(F.lit(1)).alias("_n"))
-    return objects.select(_key_of_parts().alias("key"), "size_bytes", *KEY_PARTS)
+    return lake_deliveries(spark, lake_root).select("key", "size_bytes", *_key_parts(F.col("key")))
 
 
 def lake_lines(lake: DataFrame) -> DataFrame:
     """The stored lines in the shape conformance reads (file_id, line_no, text)."""
-    return lake.where(F.col("line_no").isNotNull()).select("file_id", "line_no", "text")
+    return lake.select("file_id", "line_no", "text")
 
 
 def header_names(cells: F.Column) -> F.Column:
@@ -180,11 +177,12 @@ def csv_cells(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def bronze_rows(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
-    """(source_file, line_no, cells map) per data line; of two identical
-    header cells the later one wins; extra cells are dropped."""
+    """(source_file, line_no, header, cells map) per data line: the file's header
+    cells as written, and the line's cells by header; of two identical header
+    cells the later one wins; extra cells are dropped."""
     rows = data_cells(deliveries, lines)
     values = F.expr(f"transform(kept_positions, p -> {cell_at_sql('cells', 'p')})")
-    return rows.select("source_file", "line_no", F.map_from_arrays("kept_names", values).alias("cells"))
+    return rows.select("source_file", "line_no", F.col("header_cells").alias("header"), F.map_from_arrays("kept_names", values).alias("cells"))
 
 
 def bronze_to_parquet(deliveries: DataFrame, lines: DataFrame, bronze_root: str) -> None:
@@ -195,8 +193,8 @@ def bronze_to_parquet(deliveries: DataFrame, lines: DataFrame, bronze_root: str)
 
 
 def read_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
-    """The columnar bronze rows (source_file, line_no, cells) stored under ``bronze_root``."""
-    return spark.read.schema(BRONZE_SCHEMA).parquet(bronze_root).select("source_file", "line_no", "cells")
+    """The columnar bronze rows (source_file, line_no, header, cells) stored under ``bronze_root``."""
+    return spark.read.schema(BRONZE_SCHEMA).parquet(bronze_root).drop(*KEY_PARTS)
 
 
 def conform_bronze(
@@ -205,48 +203,29 @@ def conform_bronze(
     files: DataFrame | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> tuple[DataFrame, DataFrame]:
-    """Silver rows and header problems from bronze rows.
-
-    A file's header is the set of its cells' map keys; it is checked and
-    mapped once per distinct key set, exactly like a CSV header, and each
-    silver column reads the map entry of the header that maps to it.  When
-    ``files`` (one row per stored file, e.g. the lake listing) proves the
-    number of files small, the per-file plan is broadcast; otherwise the
-    rows are shuffled to it.
+    """Silver rows and header problems from bronze rows (with their ``header``).
+
+    Headers are checked and mapped once per distinct one, exactly like those of
+    CSV files, and each silver column reads the map entry of the header that maps
+    to it.  When ``files`` (one row per stored file, e.g. the lake listing)
+    proves the number of files small, the per-file plan is broadcast;
+    otherwise the rows are shuffled to it.
     """
-    layouts = bronze.groupBy("source_file").agg(F.min(F.array_sort(F.map_keys("cells"))).alias("names"))
-    distinct = layouts.select("names").distinct()
-    cells = distinct.select("names", F.explode("names").alias("header")).withColumn(
-        "norm", normalize_header(F.col("header"))
-    )
-    lookup = maybe_broadcast(alias_lookup(aliases), aliases, ALIAS_ROWS_BOUND)
-    mapped = cells.join(lookup, "norm", "left")
-    counts = mapped.where(F.col("target").isNotNull()).groupBy("names", "target").agg(F.count(F.lit(1)).alias("n"))
-    checked = mapped.join(counts, ["names", "target"], "left")
-    problem = F.when(F.col("target").isNull(), F.lit("unknown")).when(F.col("n") > 1, F.lit("duplicate_target"))
-    checked = checked.withColumn("problem", problem)
-    plans = checked.groupBy("names").agg(
-        F.count_if(F.col("problem").isNotNull()).alias("problems"),
-        F.max(F.col("target") == "period").alias("has_period"),
-        F.expr(
-            "named_struct(" + ", ".join(f"'{c}', max(CASE WHEN target = '{c}' THEN header END)" for c in MAPPED_COLUMNS) + ")"
-        ).alias("sources"),
-    )
-    file_plans = layouts.join(plans, "names")
-    problems = layouts.join(checked.where(F.col("problem").isNotNull()), "names").select(
-        "source_file", "header", "target", "problem"
-    )
-    good = file_plans.where(F.col("problems") == 0).select(
+    layouts = bronze.select("source_file", F.col("header").alias("header_line")).distinct()
+    cells = layouts.select("header_line").distinct().select("header_line", F.posexplode("header_line").alias("position", "header"))
+    mapped = map_cells(cells, aliases)
+    problems = layouts.join(layout_problems(mapped), "header_line").select("source_file", "header", "target", "problem")
+    good = layouts.join(layout_plans(mapped).where("ok"), "header_line").select(
         "source_file",
         "has_period",
-        "sources",
+        "positions",
+        header_names(F.col("header_line")).alias("names"),
         F.expr(key_year_sql("source_file")).alias("key_year"),
         F.expr(key_month_sql("source_file")).alias("key_month"),
     )
     plan = maybe_broadcast(good, files, max_broadcast_rows) if files is not None else good
-    joined = bronze.join(plan, "source_file")
-    raw = {c: f"nullif(try_element_at(cells, sources.{c}), '')" for c in MAPPED_COLUMNS}
-    silver = joined.select(*typed_sql_columns(raw, "has_period", "key_year", "key_month", "source_file"))
+    raw = {c: f"nullif(try_element_at(cells, try_element_at(names, positions.{c} + 1)), '')" for c in MAPPED_COLUMNS}
+    silver = bronze.join(plan, "source_file").select(*typed_sql_columns(raw, "has_period", "key_year", "key_month", "source_file"))
     return silver, problems
 
 

@@ -145,7 +145,7 @@ def test_quarantine_report_keeps_files_outside_the_batch(spark):
 def test_delivery_without_lines_stays_in_the_lake(spark, tmp_path):
     lf, fl = landing(spark)
     bronze.land_to_bronze(land_winners(lf), fl.where("file_id != 1"), str(tmp_path / "lake"))
-    manifest = {r["key"]: r["size_bytes"] for r in bronze.lake_manifest(bronze.read_lake(spark, str(tmp_path / "lake"))).collect()}
+    manifest = {r["key"]: r["size_bytes"] for r in bronze.lake_manifest(spark, str(tmp_path / "lake")).collect()}
     assert manifest["2024/september/okey"] > 0 and manifest["2024/may/empty"] == 0
 
 
