@@ -392,11 +392,10 @@ def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the star schema, then query it through its dimensions."""
+    """Build the fact table and the two dimensions that the query needs, then run it."""
     ws, silver = _refreshed(spark, source_dir)
-    store = ws.store
-    builds.build_star_schema(store, silver, verify=False)
-    return star.star_query(store.read("fact_sales"), store.read("dim_product"), store.read("dim_date"))
+    tables = {"fact_sales": star.fact_sales, "dim_product": star.dim_product, "dim_date": star.dim_date}
+    return star.star_query(*(ws.store.replace(name, build(silver)) for name, build in tables.items()))
 
 
 # --- quality and lineage ----------------------------------------------------------
