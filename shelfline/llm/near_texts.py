@@ -42,6 +42,7 @@ MAX_DISTANCE = 1 - MIN_PERCENT / 100
 # How many frequent shingles are put last.  Results are the same for any
 # number; more of them make smaller regions and a larger table in each task.
 FREQUENT_SHINGLES = 200_000
+BROADCAST_IDS = 2_000_000  # single numbers, about 50 MB in each executor
 COUNTED_AT_ONCE = 4_000_000  # shingles that a task counts together
 ROUNDING = 1e-9
 
@@ -126,7 +127,11 @@ def sign(texts: DataFrame) -> DataFrame:
                 rows.append((len(shingles), set_key(shingles), first[:n_first]))
             yield pd.DataFrame(rows, columns=["n_shingles", "set_key", "first"])
 
-    return texts.select("doc_id", signed("text").alias("_s")).select("doc_id", "_s.*")
+    # Texts without words are copies of nothing, so each gets a key of its own.
+    own = F.encode(F.col("doc_id").cast("string"), "utf-8")
+    return texts.select("doc_id", signed("text").alias("_s")).select(
+        "doc_id", "_s.n_shingles", F.when(F.col("_s.n_shingles") > 0, F.col("_s.set_key")).otherwise(own).alias("set_key"), "_s.first"
+    )
 
 
 def distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -134,7 +139,7 @@ def distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     texts in a pair are cut into shingles and shuffled."""
     pairs = checkpointed(pairs)
     wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    sets = shingle_table(texts.join(maybe_broadcast(checkpointed(wanted)), "doc_id"))
+    sets = shingle_table(texts.join(maybe_broadcast(checkpointed(wanted), max_rows=BROADCAST_IDS), "doc_id"))
     ends = [sets.select(F.col("id").alias(c), F.col("shingles").alias(f"_{c}")) for c in ("a", "b")]
     common = F.size(F.array_intersect("_a", "_b"))
     either = F.size("_a") + F.size("_b") - F.col("_common")
@@ -165,7 +170,7 @@ def link_texts(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     Of texts with equal sets only the lowest id takes part."""
     signed = signatures.where("n_shingles > 0 and doc_id is not null")
     lowest = signed.groupBy("set_key").agg(F.min("doc_id").alias("_low"), F.max("doc_id").alias("_high")).where("_low != _high")
-    copies = checkpointed(signed.select("doc_id", "set_key").join(lowest, "set_key").where("doc_id != _low").select("doc_id", "set_key"))
+    copies = checkpointed(signed.select("doc_id", "set_key").join(maybe_broadcast(checkpointed(lowest)), "set_key").where("doc_id != _low").select("doc_id", "set_key"))
     sole = signed.join(maybe_broadcast(copies), ["doc_id", "set_key"], "left_anti")
     entries = sole.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.explode("first").alias("region"))
     # Plain numbers, so that the many regions with one text cost little.
@@ -202,14 +207,14 @@ def link_texts(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     apart = F.greatest("least_a", "least_b") / F.least("most_a", "most_b")
     meets = pairs_in_regions(by_cell, (F.col("cell_a") < F.col("cell_b")) & (1 - 1 / apart <= MAX_DISTANCE + ROUNDING))
     meets = meets.groupBy(F.col("cell_a").alias("a"), F.col("cell_b").alias("b")).agg(
-        F.max(F.col("radius_a") + F.col("radius_b")).alias("room"), F.max("radius_b").alias("room_b"), F.count("*").alias("shared"),
+        F.max(F.col("radius_a") + F.col("radius_b")).alias("room"), F.count("*").alias("shared"),
         F.max("most_a").alias("size_a"), F.max("most_b").alias("size_b"),
     )
     # A cell without radius is one text, so what two of them share is known.
-    meets = meets.where((F.col("room") > 0) | (F.col("shared") >= least_shared(F.col("size_a"), F.col("size_b")))).select("a", "b", "room", "room_b")
+    meets = meets.where((F.col("room") > 0) | (F.col("shared") >= least_shared(F.col("size_a"), F.col("size_b")))).select("a", "b", "room")
     between = checkpointed(distances(meets, texts).where(F.col("linked") | ((F.col("room") > 0) & (F.col("distance") <= F.col("room") + MAX_DISTANCE + ROUNDING))))
     links = links.union(between.where("linked").select("a", "b"))
-    open_cells = between.where(~F.col("linked")).select(F.col("a").alias("cell_a"), F.col("b").alias("cell_b"), "distance", F.col("room_b").alias("room"))
+    open_cells = between.where(~F.col("linked")).select(F.col("a").alias("cell_a"), F.col("b").alias("cell_b"), "distance")
     if not open_cells.isEmpty():
         groups = connected_components(links).withColumnRenamed("node", "id")
         # All texts of a cell are in the group of its pivot.
@@ -220,16 +225,17 @@ def link_texts(texts: DataFrame, signatures: DataFrame) -> DataFrame:
         members = cells.groupBy("id", "size", "cell", "radius").agg(F.collect_set("region").alias("regions"))
         members = checkpointed(members.join(maybe_broadcast(groups), "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"))
         sides = [members.select(*(F.col(c).alias(f"{c}_{side}") for c in members.columns)) for side in "ab"]
-        # Start from the smaller cell of each pair, so that a large one is only
-        # joined where its texts can be near.
-        counts = checkpointed(members.groupBy("cell").agg(F.count("*").alias("n")))
+        # Start from the smaller cell of each pair, with those of its texts that
+        # the farthest text of the other cell leaves room for.
+        extents = checkpointed(members.groupBy("cell").agg(F.struct(F.count("*").alias("n"), "cell", F.max("radius").alias("reach")).alias("extent")))
         for side in "ab":
-            open_cells = open_cells.join(maybe_broadcast(counts.select(F.col("cell").alias(f"cell_{side}"), F.col("n").alias(f"n_{side}"))), f"cell_{side}")
-        first, second = (F.when(F.col("n_a") <= F.col("n_b"), F.col(x)).otherwise(F.col(y)) for x, y in (("cell_a", "cell_b"), ("cell_b", "cell_a")))
-        open_cells = open_cells.select(first.alias("cell_a"), second.alias("cell_b"), "distance")
+            open_cells = open_cells.join(maybe_broadcast(extents.select(F.col("cell").alias(f"cell_{side}"), F.col("extent").alias(f"_{side}"))), f"cell_{side}")
+        smaller, larger = F.least("_a", "_b"), F.greatest("_a", "_b")
+        open_cells = open_cells.select(smaller["cell"].alias("cell_a"), larger["cell"].alias("cell_b"), larger["reach"].alias("reach_b"), "distance")
         # One row for each pair of texts, however many regions they share.
         boundary = (
             open_cells.join(sides[0], "cell_a")
+            .where(F.col("distance") <= MAX_DISTANCE + F.col("radius_a") + F.col("reach_b") + ROUNDING)
             .join(sides[1], "cell_b")
             .where((F.col("group_a") != F.col("group_b")) & may_be_within(F.col("size_a"), F.col("size_b"), MAX_DISTANCE))
             .where(F.col("distance") <= MAX_DISTANCE + F.col("radius_a") + F.col("radius_b") + ROUNDING)
@@ -262,8 +268,11 @@ def near_duplicate_texts(docs: DataFrame) -> DataFrame:
     texts = in_small_batches(docs.select("doc_id", "text"))
     signatures = checkpointed(sign(texts))
     groups = link_texts(texts, signatures)
-    copies = signatures.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
-    known = copies.join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
+    copies = signatures.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("_high"))
+    # Only sets that lead to another text; stored, so that Spark can split the
+    # rows of one that very many texts have.
+    known = copies.join(groups, "node", "left").where("component is not null or node != _high")
+    known = maybe_broadcast(checkpointed(known.select("set_key", F.coalesce("component", "node").alias("component_id"))))
     return signatures.select("doc_id", "n_shingles", "set_key").join(known, "set_key", "left").select(
         "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),

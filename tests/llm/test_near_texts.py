@@ -48,6 +48,28 @@ def made_up_rows():
     return rows
 
 
+def close_clusters(n):
+    """Two groups of near copies whose originals are a little too far apart to
+    be linked; a few texts of each are not, if they were changed alike."""
+    draw = random.Random(8)
+    original = [f"w{i}" for i in range(120)]
+    other = original[:50] + [f"v{i}" for i in range(24)] + original[74:]
+    rows = []
+    for i in range(2 * n):
+        words = list(other if i % 2 else original)
+        for _ in range(2):
+            words[draw.choice([*range(10), *range(110, 120)])] = f"x{draw.randrange(40)}"
+        rows.append((i, " ".join(words), 0, "r"))
+    return rows
+
+
+def test_close_clusters_equal_all_pairs(spark):
+    rows = close_clusters(150) + [(-1 - i, t.replace("v7 ", "w57 "), 0, "r") for i, t, *_ in close_clusters(20)]
+    want = expected(rows)
+    got = near_texts.near_duplicate_texts(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+
+
 def test_groups_equal_all_pairs(spark):
     rows = made_up_rows()
     want = expected(rows)
