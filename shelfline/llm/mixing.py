@@ -7,9 +7,10 @@ its maximum.
 
 A source's target is then met by repetitions of its documents: all of them as
 many whole times as fit, and once more the documents at the head of a seeded
-order until the target is reached.  The one document that would overshoot is
-taken in part.  The head of that order is found from sums over bins of the hash
-that orders it, so no task ever sees all documents of a source.
+order as long as they fit the target.  What then is still open goes to the one
+further document whose size comes nearest to it, if that is nearer than none.
+Documents are only taken whole.  The head of the order is found from sums over
+bins of the hash that orders it, so no task ever sees all documents of a source.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.text import WORD, word_count
+from shelfline.llm.text import word_count
 from shelfline.operators.joins import maybe_broadcast
 from shelfline.session import checkpointed
 
@@ -57,8 +58,7 @@ def plan_mix(sized: DataFrame, seed_order: str = "_order", **targets: float) ->
     """One row per source that says how often to take its documents.
 
     ``sized`` has source, size and a seeded 64-bit order.  All documents are
-    taken ``whole`` times, those before ``cut`` once more, and of those at
-    ``cut`` the share ``part``.
+    taken ``whole`` times, and those before ``cut`` and at ``last`` once more.
     """
     totals = checkpointed(weights_by_name(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
     sources = fill_targets(totals, **targets).withColumn(
@@ -86,19 +86,26 @@ def plan_mix(sized: DataFrame, seed_order: str = "_order", **targets: float) ->
     )
     places = in_bin.groupBy("source", seed_order).agg(F.sum("size").alias("size"))
     cut = crossing(places, seed_order, bin_of.select("_source", "_more"))
-    cut = cut.select(F.col("source").alias("_source"), F.col(seed_order).alias("cut"), (F.col("_more") / F.col("size")).alias("part"))
+    cut = checkpointed(cut.select(F.col("source").alias("_source"), F.col(seed_order).alias("cut"), "_more"))
+    # Equal rows have the same place in the order and are taken together.
+    fitting = sized.join(F.broadcast(cut) if few else cut, sized["source"].eqNullSafe(cut["_source"])).where(
+        (F.col(seed_order) >= F.col("cut")) & (F.col("size") > 0) & (F.col("size") < 2 * F.col("_more"))
+    )
+    fitting = fitting.groupBy("_source", "_more", F.col(seed_order).alias("last")).agg(F.sum("size").alias("size"))
+    last = fitting.where("size < 2 * _more").groupBy(F.col("_source").alias("_of")).agg(
+        F.min_by("last", F.struct(F.abs(F.col("size") - F.col("_more")), "last")).alias("last")
+    )
+    cut = cut.join(last, cut["_source"].eqNullSafe(last["_of"]), "left")
     return checkpointed(
         sources.join(cut, sources["source"].eqNullSafe(cut["_source"]), "left").select(
-            F.col("source").alias("_source"), "source_size", "target", "whole", "cut", "part"
+            F.col("source").alias("_source"), "source_size", "target", "whole", "cut", "last"
         )
     )
 
 
 def with_taken(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """Add source_size, target, whole and taken (words, repeats counted)."""
-    more = F.when(F.col("_order") < F.col("cut"), F.col("size")).when(
-        F.col("_order") == F.col("cut"), F.round(F.col("size") * F.col("part")).cast("long")
-    )
+    more = F.when((F.col("_order") < F.col("cut")) | (F.col("_order") == F.col("last")), F.col("size"))
     return sized.join(maybe_broadcast(plan), sized["source"].eqNullSafe(plan["_source"])).withColumn(
         "taken", F.col("whole") * F.col("size") + F.coalesce(more, F.lit(0))
     )
@@ -110,26 +117,17 @@ def seeded_order(seed: int = SEED) -> Column:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: each document as often as it is taken.
+    """The mix itself: each document as often as it is taken, always whole.
 
-    A whole repetition is a row as it was; the partial one, of at most one
-    document per source, holds the document's first words.  Documents without
-    words, null texts included, add nothing to a mix and are left out.
+    Documents without words, null texts included, add nothing to a mix and are
+    left out.
     """
     sized = docs.select(
         F.struct("*").alias("row"), "source", word_count(F.col("text")).alias("size"), seeded_order().alias("_order")
     )
-    taken = with_taken(sized, plan_mix(sized.select("source", "size", "_order")))
-    rest = (F.col("taken") % F.col("size")).cast("int")
-    parts = F.concat(
-        F.array_repeat(F.lit(-1), F.floor(F.col("taken") / F.col("size")).cast("int")),
-        F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<int>")),
-    )
-    rows = taken.where("taken > 0").select("row", F.explode(parts).alias("_words"))
-    first_words = F.concat(F.lit(rf"^(?:[\x20\x09-\x0D]*+{WORD}+){{"), F.greatest("_words", F.lit(0)), F.lit("}+"))
-    head = F.call_function("regexp_extract", F.col("row.text"), first_words, F.lit(0))
-    text = F.when(F.col("_words") < 0, F.col("row.text")).otherwise(head)
-    return rows.select(*(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
+    taken = with_taken(sized, plan_mix(checkpointed(sized.select("source", "size", "_order")))).where("taken > 0")
+    times = F.array_repeat(F.lit(0), (F.col("taken") / F.col("size")).cast("int"))
+    return taken.select("row", F.explode(times)).select(*(F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,6 +39,8 @@ def test_mix_meets_its_targets(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     mix = mixing.mix_documents(docs)
     assert mix.columns == docs.columns
+    whole = {r[:2] for r in rows}
+    assert all((r.doc_id, r.text) in whole for r in mix.collect())
     taken = {r.source: r.n for r in mix.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("n")).collect()}
     for source, target in targets(sizes).items():
         assert abs(taken.get(source, 0) - target) <= 3
