@@ -31,6 +31,7 @@ MAX_SAMPLE = 20_000  # vectors that the codebooks are fitted to
 VECTORS_PER_CELL = 500
 MAX_CODEWORDS = 256
 BLOCK = 2048  # vectors on either side of a block of comparisons
+FOUND = "id long, links long, root long"
 
 
 def unit_rows(vectors: pd.Series) -> np.ndarray:
@@ -136,28 +137,9 @@ def linked_pairs(block: pd.DataFrame) -> pd.DataFrame:
     return out[np.r_[near.any(axis=1), near.any(axis=0)]]
 
 
-def link_vectors(vectors: DataFrame) -> DataFrame:
-    """Links and components of vectors: vec_id, n_links, component_id, kept.
-
-    ``vectors`` has vec_id and embedding.  Two different ids are linked if the
-    cosine of their vectors is at least MIN_COSINE.  Vectors that are null,
-    zero, of another length than most, or with null, NaN or infinite parts are
-    linked with nothing, and so is a row without vec_id, which has a null
-    component and is kept.  Equal rows count as one vector and each get a row.
-    """
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    sound = vectors.where("vec_id is not null and embedding is not null").where(
-        finite & F.exists("embedding", lambda x: x != 0)
-    )
-    copies = checkpointed(
-        sound.select("vec_id", "embedding").distinct().groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    )
-    lengths = copies.groupBy(F.size("embedding").alias("size")).agg(F.sum("copies").alias("n")).orderBy(F.desc("n"), "size").first()
-    single = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if lengths is None:
-        return single
-    usable = copies.where(F.size("embedding") == lengths.size)
-    n = usable.count()
+def find_links(usable: DataFrame, n: int) -> DataFrame:
+    """Links among ``n`` different vectors of one length (id, copies, embedding),
+    as id, links and root, by blocks."""
     drawn = F.pmod(F.xxhash64("embedding"), F.lit(1_000_000)) < max(1, int(1_000_000 * min(1.0, MAX_SAMPLE / n)))
     sample = usable.where(drawn).select("embedding").toPandas()
     index = fit_index(unit_rows(sample["embedding"] if len(sample) else usable.limit(1).toPandas()["embedding"]), n)
@@ -189,9 +171,30 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
         )
 
     pairs = spread(filed, "_filed", "_visiting").unionByName(spread(visiting, "_visiting", "_filed"))
-    found = checkpointed(
-        pairs.groupBy("cell", "_filed", "_visiting").applyInPandas(linked_pairs, "id long, links long, root long")
+    return checkpointed(pairs.groupBy("cell", "_filed", "_visiting").applyInPandas(linked_pairs, FOUND))
+
+
+def link_vectors(vectors: DataFrame) -> DataFrame:
+    """Links and components of vectors: vec_id, n_links, component_id, kept.
+
+    ``vectors`` has vec_id and embedding.  Two different ids are linked if their
+    vectors have the same length and a cosine of at least MIN_COSINE.  Vectors
+    that are null, zero, or with null, NaN or infinite parts are linked with
+    nothing, and so is a row without vec_id, which has a null component and is
+    kept.  Equal rows count as one vector and each get a row.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    sound = vectors.where("vec_id is not null and embedding is not null").where(
+        finite & F.exists("embedding", lambda x: x != 0)
+    )
+    copies = checkpointed(
+        sound.select("vec_id", "embedding").distinct().groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     )
+    # Each length has an index of its own; a single vector needs none.
+    lengths = copies.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n")).where("n > 1").collect()
+    found = vectors.sparkSession.createDataFrame([], FOUND)
+    for size, n in sorted(lengths):
+        found = found.union(find_links(copies.where(F.size("embedding") == size), n))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("id", "root"))
     known = copies.join(links, "id", "left").join(components.withColumnRenamed("node", "id"), "id", "left").select(

@@ -11,11 +11,11 @@ SCHEMA = "vec_id long, embedding array<float>, label string, id string"
 def expected(rows):
     """vec_id -> (links, lowest id reachable) for sound vectors."""
     sound = {i: np.array(v, dtype=np.float32).astype(float) for i, v, *_ in rows if i is not None and v and None not in v}
-    sound = {i: v for i, v in sound.items() if np.isfinite(v).all() and v.any() and len(v) == 8}
+    sound = {i: v for i, v in sound.items() if np.isfinite(v).all() and v.any()}
     links = {i: set() for i in sound}
     for i, a in sound.items():
         for j, b in sound.items():
-            if i != j and a @ b / np.linalg.norm(a) / np.linalg.norm(b) >= 0.9:
+            if i != j and len(a) == len(b) and a @ b / np.linalg.norm(a) / np.linalg.norm(b) >= 0.9:
                 links[i].add(j)
     found = {}
     for i in links:
@@ -36,6 +36,7 @@ def test_links_equal_all_cosines(spark):
     rows += [rows[5], rows[5]]  # a repeated row
     odd = [(500, None), (501, []), (502, [0.0] * 8), (503, [float("nan")] * 8), (504, [None] + [1.0] * 7), (505, [1.0, 2.0]), (506, [float("inf")] * 8)]
     rows += [(i, v, None, None) for i, v in odd] + [(None, rows[0][1], None, None)]
+    rows += [(600 + i, [1.0, i % 3 - 1.0, 0.01 * i], None, None) for i in range(30)]  # vectors of another length
     got = near_vectors.link_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
     assert len(got) == len(rows)
     want = expected(rows)
