@@ -9,6 +9,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from table_helpers import bag, data_dir
@@ -19,7 +20,7 @@ from shelfline.plans.inputs import load_inputs
 from shelfline.plans.workspace import new_workspace
 from shelfline.sources import bronze, jsonlines
 from shelfline.sources.landing import land_winners
-from shelfline.streaming.deliveries import DELIVERY_SCHEMA, TOTALS_TABLE, DeliveryBatchWriter
+from shelfline.streaming.deliveries import DELIVERY_SCHEMA, TOTALS_TABLE, DeliveryBatchWriter, incomplete_deliveries
 
 T0 = dt.datetime(2024, 10, 1, 12, 0, 0)
 
@@ -193,6 +194,14 @@ def test_stream_rejects_a_delivery_split_across_batches(spark):
         writer(part, 0)
 
 
+def test_stream_accepts_any_line_ending(spark):
+    lines = _deliveries(spark, FILES).where("line_no is not null")
+    last = F.max("line_no").over(Window.partitionBy("file_id"))
+    for added in (F.lit(0), F.lit(-1), last, last - 2):  # LF or CRLF, with and without a final one
+        assert incomplete_deliveries(lines.withColumn("size_bytes", F.col("size_bytes") + added)).isEmpty()
+    assert incomplete_deliveries(lines.where("line_no > 1")).count() == lines.select("file_id").distinct().count()
+
+
 def test_bronze_round_trip_equals_direct_conformance(spark, tmp_path):
     lf, fl = landing(spark)
     winners = land_winners(lf)
