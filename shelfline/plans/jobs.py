@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.contract import SILVER_NAMES
-from shelfline.operators import analytics, deliveries, gold, marts, quality, restatements, star
+from shelfline.operators import analytics, deliveries, gold, marts, products, quality, restatements, star
 from shelfline.operators.conform import Conformance
 from shelfline.operators.layout import header_layouts as layouts_of
 from shelfline.plans import builds, formats, loads
@@ -543,3 +543,20 @@ def product_mart_by_pack_weight(spark: SparkSession, source_dir: str) -> DataFra
 def sales_by_normalized_chain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly totals per chain name with spelling variants merged."""
     return analytics.sales_by_normalized_chain(_silver(spark, source_dir))
+
+
+def fill_product_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh silver and store what its rows say about each product, then fill in the descriptions that are missing."""
+    ws, silver = _refreshed(spark, source_dir)
+    attributes = ws.store.replace("product_attributes", products.product_attributes(silver))
+    return products.fill_product_attributes(silver, attributes)
+
+
+def product_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """In what share of a chain's shops each product sells, by month."""
+    return products.product_distribution(fill_product_attributes(spark, source_dir))
+
+
+def chain_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chains' monthly price levels on the products they share."""
+    return products.chain_price_index(fill_product_attributes(spark, source_dir))
