@@ -17,7 +17,7 @@ from shelfline.contract import SILVER_NAMES
 from shelfline.operators import analytics, deliveries, gold, marts, products, quality, restatements, star
 from shelfline.operators.conform import Conformance
 from shelfline.operators.layout import header_layouts as layouts_of
-from shelfline.plans import builds, formats, loads
+from shelfline.plans import builds, formats, loads, star_updates
 from shelfline.plans.inputs import load_inputs
 from shelfline.plans.workspace import Workspace, new_workspace
 from shelfline.sources import bronze, jsonlines, landing, raw
@@ -398,6 +398,15 @@ def star_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.star_query(*(ws.store.replace(name, build(silver)) for name, build in tables.items()))
 
 
+def update_star_schema(spark: SparkSession, source_dir: str, cutoff: str = "2024-08-01 00:00:00+00:00") -> DataFrame:
+    """Load the deliveries made before ``cutoff`` into the star schema, then bring it up to date with all others; what changed per table."""
+    store = new_workspace(spark).store
+    inputs = load_inputs(spark, source_dir)
+    first = landing.land_winners(inputs.landing_files.where(F.col("modified_at") < F.lit(cutoff).cast("timestamp")))
+    star_updates.update_star_schema(store, Conformance(first, inputs.file_lines, inputs.column_aliases, files_probe=inputs.landing_files))
+    return star_updates.update_star_schema(store, inputs.conformance)
+
+
 # --- quality and lineage ----------------------------------------------------------
 
 
