@@ -17,6 +17,7 @@ from shelfline.contract import SILVER_NAMES
 from shelfline.operators.conform import Conformance
 from shelfline.plans import loads
 from shelfline.plans.inputs import load_inputs
+from shelfline.plans.store import any_of
 from shelfline.plans.workspace import new_workspace
 from shelfline.sources import bronze, jsonlines
 from shelfline.sources.landing import land_winners
@@ -282,3 +283,8 @@ def test_header_is_the_first_line_that_is_not_blank(spark):
     lf, fl = landing(spark, late)
     cells = bronze.csv_cells(land_winners(lf), fl).where("header = 'Бренд'").collect()
     assert sorted((r.line_no, r.header, r.value) for r in cells) == [(3, "Бренд", "C"), (4, "Бренд", "A"), (6, "Бренд", "B")]
+
+
+def test_a_thousand_conditions_can_be_planned(spark):
+    wanted = any_of([F.col("id").eqNullSafe(F.lit(i)) & (F.col("id") >= 0) for i in range(1000)])
+    assert spark.range(1500).where(wanted).count() == 1000
