@@ -288,3 +288,13 @@ def test_header_is_the_first_line_that_is_not_blank(spark):
 def test_a_thousand_conditions_can_be_planned(spark):
     wanted = any_of([F.col("id").eqNullSafe(F.lit(i)) & (F.col("id") >= 0) for i in range(1000)])
     assert spark.range(1500).where(wanted).count() == 1000
+
+
+@pytest.mark.parametrize("condition", ["year IS NOT NULL AND month IS NOT NULL"])
+def test_filters_on_silver_do_not_split_lines_again(spark, condition):
+    silver = conformance(spark).silver
+
+    def splits(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all")
+
+    assert splits(silver.where(condition)) == splits(silver)
