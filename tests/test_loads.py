@@ -290,7 +290,7 @@ def test_a_thousand_conditions_can_be_planned(spark):
     assert spark.range(1500).where(wanted).count() == 1000
 
 
-@pytest.mark.parametrize("condition", ["year IS NOT NULL AND month IS NOT NULL"])
+@pytest.mark.parametrize("condition", ["sales_units IS NOT NULL AND sales_rub IS NOT NULL", "year IS NOT NULL AND month IS NOT NULL"])
 def test_filters_on_silver_do_not_split_lines_again(spark, condition):
     silver = conformance(spark).silver
 
