@@ -21,7 +21,12 @@ from shelfline.plans.store import any_of
 from shelfline.plans.workspace import new_workspace
 from shelfline.sources import bronze, jsonlines
 from shelfline.sources.landing import land_winners
-from shelfline.streaming.deliveries import DELIVERY_SCHEMA, TOTALS_TABLE, DeliveryBatchWriter, incomplete_deliveries
+from shelfline.streaming.deliveries import (
+    DELIVERY_SCHEMA,
+    TOTALS_TABLE,
+    DeliveryBatchWriter,
+    incomplete_deliveries,
+)
 
 T0 = dt.datetime(2024, 10, 1, 12, 0, 0)
 
@@ -186,6 +191,24 @@ def test_stream_batches_replace_by_key_and_replays_add_nothing(spark):
     assert totals == {("Окей", 2024, 9): (2.0, 1), ("Окей", 2024, 8): (1.0, 1), ("Лента", 2024, 9): (4.0, 2)}
 
 
+def test_new_files_are_added_without_rewriting_their_partitions(spark):
+    store, other = new_workspace(spark).store, spark.newSession()  # streams write from a session of their own
+    schema = "source_file string, value int, chain string, year int"
+
+    def replace(rows):
+        rows = other.createDataFrame(rows, schema)
+        store.replace_rows_of("t", "source_file", rows.select("source_file"), rows, ("chain", "year"))
+        return set(store.read("t").inputFiles())
+
+    store.create_if_absent("t", spark.createDataFrame([], schema), ("chain", "year"))
+    first = replace([("a", 1, "X", 2024), ("a", 2, None, None), ("b", 3, "X", None)])
+    assert first < replace([("c", 4, "X", 2024), ("c", 5, None, None)])
+    # replaced rows leave partitions with other files' rows, and partitions of their own
+    replace([("a", 6, "Y", None), ("a", 7, "X", 2024), ("b", 8, "Y", 2023)])
+    expected = {("c", 4, "X", 2024), ("c", 5, None, None), ("a", 6, "Y", None), ("a", 7, "X", 2024), ("b", 8, "Y", 2023)}
+    assert bag(store.read("t").collect()) == bag(expected)
+
+
 def test_stream_rejects_a_delivery_split_across_batches(spark):
     store = new_workspace(spark).store
     writer = DeliveryBatchWriter(store, aliases(spark))
