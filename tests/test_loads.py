@@ -22,6 +22,7 @@ from shelfline.plans.workspace import new_workspace
 from shelfline.sources import bronze, jsonlines
 from shelfline.sources.landing import land_winners
 from shelfline.streaming.deliveries import (
+    CONTRIBUTIONS_TABLE,
     DELIVERY_SCHEMA,
     TOTALS_TABLE,
     DeliveryBatchWriter,
@@ -209,6 +210,22 @@ def test_new_files_are_added_without_rewriting_their_partitions(spark):
     assert bag(store.read("t").collect()) == bag(expected)
 
 
+def test_stream_splits_the_lines_of_a_batch_once(spark, monkeypatch):
+    store = new_workspace(spark).store
+    writer = DeliveryBatchWriter(store, aliases(spark))
+    writer.prepare()
+    sources = {}
+
+    def replace_rows_of(name, column, values, rows, *args):
+        leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
+        sources[name] = [leaves.apply(i).nodeName() for i in range(leaves.size())]
+
+    monkeypatch.setattr(store, "replace_rows_of", replace_rows_of)
+    writer(_deliveries(spark, FILES), 0)
+    # the parsed rows, kept once, are all that silver and the totals are made from
+    assert sources[loads.SILVER_TABLE] == sources[CONTRIBUTIONS_TABLE] == ["InMemoryRelation"]
+
+
 def test_stream_rejects_a_delivery_split_across_batches(spark):
     store = new_workspace(spark).store
     writer = DeliveryBatchWriter(store, aliases(spark))
