@@ -51,6 +51,10 @@ NUMBERS = {
     "inf": math.inf,
     "-inf": -math.inf,
     "+Infinity": math.inf,
+    "\u00a07\t": 7.0,
+    "7\u2028": None,
+    "+nan": None,
+    "": None,
 }
 
 
