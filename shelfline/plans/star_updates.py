@@ -58,6 +58,7 @@ def update_star_schema(store: TableStore, conformance: Conformance) -> DataFrame
     loaded = store.staged(store.current_version(LOADED_TABLE), ["key", "file_id"])
     unchanged = loaded.join(given, ["key", "file_id"], "left_semi")
     changed = replace(conformance, deliveries=conformance.deliveries.join(unchanged, ["key", "file_id"], "left_anti"))
+    changed.resolve_headers()
     batch = store.staged(store.stage(BATCH_TABLE, changed.silver), SILVER_NAMES)
 
     keys = maybe_broadcast(unchanged.select(F.col("key").alias("source_file")), loaded)

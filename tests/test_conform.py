@@ -36,3 +36,11 @@ def test_parsing_code_is_small_enough_to_compile(spark):
     stages = debug.codegenStringSeq(plan)
     sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
     assert 0 < max(sizes) <= JIT_LIMIT
+
+
+def test_rows_are_copied_once_for_parsing(spark):
+    given = load_inputs(spark, data_dir("sf0.001")).conformance
+    given.resolve_headers()
+    plan = given.silver.where("month = 5 and sales_rub > 0")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate ") == 1
+    assert plan.count("regexp_extract_all") == 1
