@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +21,18 @@ def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
     A row is two 64-bit hashes of its values and of which of them are NULL.
     They are added for the later version and subtracted for the earlier one, so
     that only months with the same rows, each as often, come to zero.  Sums
-    combine map-side: no row travels, however many a month has.
+    combine map-side: no row travels, however many a month has.  The halves of
+    a hash are added apart, as whole numbers that four billion rows of a month
+    do not overflow.
     """
-    values = [F.col(c) for c in SILVER_NAMES] + [F.col(c).isNull() for c in SILVER_NAMES]
+    nulls = F.expr(" + ".join(f"IF({c} IS NULL, {1 << i}, 0)" for i, c in enumerate(SILVER_NAMES)))
+    halves = [f"{half}{seed}" for seed in (1, 2) for half in ("high", "low")]
 
     def signed(sales: DataFrame, sign: int) -> DataFrame:
-        hashes = [(sign * F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")).alias(f"hash{seed}") for seed in (1, 2)]
-        return sales.select(*GROUP, "sales_rub", F.lit(sign > 0).alias("later"), *hashes)
+        hashes = [F.xxhash64(F.lit(seed), nulls, *SILVER_NAMES).alias(f"hash{seed}") for seed in (1, 2)]
+        hashed = sales.select(*GROUP, "sales_rub", F.lit(sign > 0).alias("later"), *hashes)
+        parts = [part for seed in (1, 2) for part in (F.shiftright(f"hash{seed}", 32), F.col(f"hash{seed}").bitwiseAND(0xFFFFFFFF) - (1 << 31))]
+        return hashed.select(*GROUP, "sales_rub", "later", *[(sign * part).alias(name) for part, name in zip(parts, halves)])
 
     later = F.col("later")
     months = signed(before, -1).unionByName(signed(after, 1)).groupBy(*GROUP).agg(
@@ -32,7 +40,7 @@ def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
         F.count_if(later).alias("rows_after"),
         F.sum(F.when(~later, F.col("sales_rub"))).alias("rub_before"),
         F.sum(F.when(later, F.col("sales_rub"))).alias("rub_after"),
-        ((F.sum("hash1") != 0) | (F.sum("hash2") != 0)).alias("differs"),
+        reduce(operator.or_, [F.sum(half) != 0 for half in halves]).alias("differs"),
     )
     change = F.when(F.col("rows_before") == 0, "new").when(F.col("rows_after") == 0, "gone").otherwise("restated")
     return months.where("differs or rows_before != rows_after").drop("differs").withColumn("change", change)

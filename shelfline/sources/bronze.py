@@ -26,6 +26,7 @@ from shelfline.operators.layout import file_headers, is_blank, layout_plans, lay
 from shelfline.contract import MAPPED_COLUMNS
 from shelfline.functions.keys import key_month_sql, key_year_sql
 from shelfline.operators.conform import sql_fields, sql_trim, sql_unquote, with_headers
+from shelfline.session import checkpointed
 
 INDEX_FOLDER = "_objects"  # Spark leaves it out when it reads the lines
 KEY_PARTS = ("year_part", "month_part", "sender_part")
@@ -73,17 +74,29 @@ def _overwrite_keys(df: DataFrame, path: str) -> None:
     )
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def land_to_bronze(winners: DataFrame, file_lines: DataFrame, lake_root: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Store each winning delivery's lines under its key; returns the winners.
 
-    Lines are written before the index, so a landing that stopped half-way is
-    not listed and can be repeated.  ``winners`` has one row per key (``key, file_id, file_name, size_bytes,
+    Deliveries whose lines the lake holds already are left as they are, so that
+    landing again costs as much as what is new.  Lines are written before the
+    index, so a landing that stopped half-way is not listed and can be repeated.
+    ``winners`` has one row per key (``key, file_id, file_name, size_bytes,
     modified_at``).  The lines are joined to the winners (broadcast when the
     number of keys is proven small), so superseded deliveries are never read
     into the lake.
     """
     meta = winners.select("key", "file_id", "file_name", "size_bytes", "modified_at")
-    lines = file_lines.join(maybe_broadcast(meta, max_rows=max_broadcast_rows), "file_id").select(
+    new = meta
+    if _has_files(meta.sparkSession, lake_root):
+        stored = read_lake(meta.sparkSession, lake_root).select(*meta.columns).distinct()
+        # fixed before the lake changes
+        new = checkpointed(meta.join(stored, meta.columns, "left_anti"))
+    lines = file_lines.join(maybe_broadcast(new, max_rows=max_broadcast_rows), "file_id").select(
         "file_id", "file_name", "size_bytes", "modified_at", "line_no", "text", *_key_parts(F.col("key"))
     )
     _overwrite_keys(lines, lake_root)

@@ -157,6 +157,21 @@ def test_delivery_without_lines_stays_in_the_lake(spark, tmp_path):
     assert manifest["2024/september/okey"] > 0 and manifest["2024/may/empty"] == 0
 
 
+def test_landing_again_leaves_stored_deliveries_alone(spark, tmp_path):
+    lake = str(tmp_path / "lake")
+    corrected = {**FILES, 7: ("okey_september_2024.csv", T0 + dt.timedelta(days=1), FILES[1][2][:2])}
+
+    def land(files):
+        lf, fl = landing(spark, files)
+        bronze.land_to_bronze(land_winners(lf), fl, lake)
+        stored = bronze.read_lake(spark, lake)
+        assert bag(stored.select("file_id", "line_no", "text").collect()) == bag(fl.join(land_winners(lf), "file_id").select("file_id", "line_no", "text").collect())
+        return {(r.key, r.file) for r in stored.select("key", F.input_file_name().alias("file")).distinct().collect()}
+
+    first, second, third = land(FILES), land(corrected), land(FILES)
+    assert {key for key, _ in first - second} == {key for key, _ in second - third} == {"2024/september/okey"}
+
+
 def test_json_numbers_are_plain_text_in_string_columns(spark):
     lf, fl = landing(spark, {1: ("okey_may_2024.json", T0, [
         '\ufeff{"Brand": 12345678.5, "Sales Units": 1e7}', '{"Brand": "1.0E7"}', '{"Sales Units": 1e30, "Brand": "big"}', '{"Brand": "two"} {"Brand": "objects"}', '{"Brand": "A"} x', '[1]', 'text',
